@@ -1,7 +1,207 @@
-"""Reference SQL (DuckDB) for the jobs whose result plain SQL can state."""
+"""Reference SQL (DuckDB) for the jobs whose result plain SQL can state.
+
+Each statement runs over the stored tables registered as views under their
+table names. They spell the jobs out literally - join then aggregate, every
+pair produced - so they check the Spark plans (which aggregate before
+joining and skip needless de-duplication) independently. The decode step is
+written once per feed, from the feed's declared schema, and used as a CTE.
+"""
 
 from __future__ import annotations
 
+from farewatch.sources.decode import FEEDS, FeedSpec
+
+NUMBER_TEXT = r"[+-]?[0-9]+(\.[0-9]+)?"
+INT_RANGE = {"int": (-2147483648, 2147483647), "bigint": (-9223372036854775808, 9223372036854775807)}
+
+
+def _field(name: str, type_name: str) -> tuple[str, str]:
+    """(value expression, bad-value expression) for one declared field."""
+    path = f"'$.\"{name}\"'"
+    t = f"json_type(j, {path})"
+    s = f"json_extract_string(j, {path})"
+    absent = f"({t} IS NULL OR {t} = 'NULL')"
+    if type_name in INT_RANGE:
+        lo, hi = INT_RANGE[type_name]
+        v = (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({s} AS HUGEINT) "
+             f"WHEN {t} = 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST({s} AS DOUBLE)) AS HUGEINT) "
+             f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '{NUMBER_TEXT}') "
+             f"THEN TRY_CAST(regexp_extract({s}, '^[+-]?[0-9]+') AS HUGEINT) END")
+        bad = f"(NOT {absent} AND coalesce(NOT (({v}) BETWEEN {lo} AND {hi}), true))"
+        cast = "INTEGER" if type_name == "int" else "BIGINT"
+        return f"CASE WHEN NOT {bad} THEN CAST(({v}) AS {cast}) END", bad
+    if type_name == "double":
+        v = (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({s} AS DOUBLE) "
+             f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '{NUMBER_TEXT}') THEN TRY_CAST({s} AS DOUBLE) END")
+        return v, f"(NOT {absent} AND ({v}) IS NULL)"
+    if type_name == "boolean":
+        v = (f"CASE WHEN {absent} THEN NULL WHEN {t} = 'BOOLEAN' THEN {s} = 'true' "
+             f"WHEN {t} = 'VARCHAR' THEN regexp_full_match({s}, '\\s*true\\s*', 'i') ELSE false END")
+        return v, "false"
+    v = (f"CASE WHEN {absent} THEN NULL WHEN {t} = 'VARCHAR' THEN {s} "
+         f"ELSE CAST(json_extract(j, {path}) AS VARCHAR) END")
+    return v, "false"
+
+
+def parsed_sql(spec: FeedSpec) -> str:
+    """Every distinct record of a feed with its outcome and typed fields."""
+    fields = [_field(n, t) for n, t in spec.fields]
+    # j is the payload when it is one JSON object, else NULL (the JSON
+    # functions are only ever applied to valid text)
+    j = ("CASE WHEN json_valid(payload) THEN "
+         "(CASE WHEN json_type(payload) = 'OBJECT' THEN payload END) END")
+    bad_any = " OR ".join(f"({b})" for _, b in fields)
+    cols = ", ".join(f"{v} AS {n}" for (v, _), (n, _t) in zip(fields, spec.fields))
+    outcome = (f"CASE WHEN j IS NULL THEN 'not_object' "
+               f"WHEN {bad_any} THEN 'bad_value' ELSE 'decoded' END")
+    return (f"SELECT topic_partition, record_offset, record_ts, payload, {cols}, {outcome} AS outcome "
+            f"FROM (SELECT *, {j} AS j FROM (SELECT DISTINCT * FROM {spec.table}))")
+
+
+def decoded_sql(spec: FeedSpec) -> str:
+    names = ", ".join(spec.field_names)
+    return (f"SELECT topic_partition, record_offset, record_ts, {names} "
+            f"FROM ({parsed_sql(spec)}) WHERE outcome = 'decoded'")
+
+
+def _with_feeds(body: str, *feeds: str) -> str:
+    ctes = ", ".join(f"{f} AS ({decoded_sql(FEEDS[f])})" for f in feeds)
+    return f"WITH {ctes} {body}"
+
+
+HOTEL_CITY = "string_split(nullif(name_rating_city_country, ''), '_')"
+
+
+def _part(i: int) -> str:
+    return f"{HOTEL_CITY}[{i + 1}]"
+
+
+DECODE_FLIGHT_USD_SQL = _with_feeds("SELECT topic_partition, record_offset, FLIGHTTIME, DEPARTURE, ARRIVAL, "
+                                    "PRICE_USD, CURRENCY FROM flight_usd", "flight_usd")
+DECODE_HOTEL_USD_SQL = _with_feeds("SELECT topic_partition, record_offset, CITY, PRICE_USD, CURRENCY "
+                                   "FROM hotel_usd", "hotel_usd")
+DECODE_FLIGHT_QUOTES_SQL = _with_feeds("SELECT topic_partition, record_offset, airline, flightno, departure, "
+                                       "arrival, price, currency, update_timestamp FROM flight_quotes",
+                                       "flight_quotes")
+DECODE_HOTEL_QUOTES_SQL = _with_feeds("SELECT topic_partition, record_offset, name_rating_city_country, price, "
+                                      "breakfast_included, update_timestamp FROM hotel_quotes", "hotel_quotes")
+
+QUARANTINE_SQL = " UNION ALL ".join(
+    f"SELECT '{s.table}' AS topic, topic_partition, record_offset, outcome AS reason, payload "
+    f"FROM ({parsed_sql(s)}) WHERE outcome <> 'decoded'" for s in FEEDS.values())
+
+FEED_QUALITY_SQL = " UNION ALL ".join(
+    f"SELECT '{s.table}' AS topic, (SELECT count(*) FROM {s.table}) AS table_rows, count(*) AS messages, "
+    f"count(*) FILTER (WHERE outcome = 'decoded') AS decoded, "
+    f"count(*) FILTER (WHERE outcome = 'not_object') AS not_object, "
+    f"count(*) FILTER (WHERE outcome = 'bad_value') AS bad_value, "
+    f"count(payload) - count(DISTINCT payload) AS resent FROM ({parsed_sql(s)})" for s in FEEDS.values())
+
+QUOTE_LISTING_SQL = _with_feeds("SELECT airline, departure, arrival, flightno, price, currency FROM flight_quotes",
+                                "flight_quotes")
+
+AVG_FARE_SQL = _with_feeds(
+    "SELECT DEPARTURE, ARRIVAL, CAST(trunc(avg(PRICE_USD)) AS INTEGER) AS AVERAGE_PRICE, CURRENCY "
+    "FROM flight_usd GROUP BY DEPARTURE, ARRIVAL, CURRENCY", "flight_usd")
+
+CHEAPEST_TRIP_SQL = _with_feeds(
+    "SELECT f.DEPARTURE, f.ARRIVAL, CAST(min(f.PRICE_USD + h.PRICE_USD) AS INTEGER) AS TOTAL_PRICE, f.CURRENCY "
+    "FROM flight_usd f JOIN hotel_usd h ON h.CITY = f.ARRIVAL GROUP BY f.DEPARTURE, f.ARRIVAL, f.CURRENCY",
+    "flight_usd", "hotel_usd")
+
+TRIP_PAIRS_SQL = _with_feeds(
+    "SELECT f.topic_partition AS flight_partition, f.record_offset AS flight_offset, "
+    "h.topic_partition AS hotel_partition, h.record_offset AS hotel_offset, f.DEPARTURE, f.ARRIVAL, f.CURRENCY, "
+    "f.PRICE_USD AS flight_price, h.PRICE_USD AS hotel_price, f.PRICE_USD + h.PRICE_USD AS TRIP_PRICE "
+    "FROM flight_usd f JOIN hotel_usd h ON h.CITY = f.ARRIVAL", "flight_usd", "hotel_usd")
+
+TRIP_PAIR_COUNTS_SQL = _with_feeds(
+    "SELECT f.DEPARTURE, f.ARRIVAL, f.CURRENCY, count(*) AS pairs, "
+    "count(*) FILTER (WHERE f.PRICE_USD IS NOT NULL AND h.PRICE_USD IS NOT NULL) AS priced_pairs "
+    "FROM flight_usd f JOIN hotel_usd h ON h.CITY = f.ARRIVAL GROUP BY f.DEPARTURE, f.ARRIVAL, f.CURRENCY",
+    "flight_usd", "hotel_usd")
+
+DAILY_TRIP_AVG_SQL = _with_feeds(
+    f"SELECT avg(f.price + h.price) AS TOTAL_PRICE, f.departure AS DEPARTURE, f.arrival AS ARRIVAL, "
+    f"CAST(epoch_ms(f.update_timestamp // 1000 * 1000) AS DATE) AS ARRIVAL_DATE "
+    f"FROM flight_quotes f JOIN hotel_quotes h ON {_part(2)} = f.arrival "
+    f"GROUP BY f.departure, f.arrival, ARRIVAL_DATE", "flight_quotes", "hotel_quotes")
+
+HOTEL_ATTRIBUTES_SQL = _with_feeds(
+    f"SELECT topic_partition, record_offset, {_part(0)} AS hotel_name, {_part(1)} AS rating, "
+    f"{_part(2)} AS city, {_part(3)} AS country FROM hotel_quotes", "hotel_quotes")
+
+QUOTE_DATES_SQL = _with_feeds(
+    "SELECT topic_partition, record_offset, update_timestamp, update_timestamp // 1000 AS quote_second, "
+    "strftime(epoch_ms(update_timestamp // 1000 * 1000), '%Y-%m-%d %H:%M:%S') AS quote_time, "
+    "CAST(epoch_ms(update_timestamp // 1000 * 1000) AS DATE) AS quote_date FROM flight_quotes", "flight_quotes")
+
+ROUTE_FARE_STATS_SQL = _with_feeds(
+    "SELECT departure, arrival, currency, count(*) AS quotes, count(price) AS priced, min(price) AS min_price, "
+    "max(price) AS max_price, avg(price) AS avg_price, stddev_samp(price) AS stddev_price, "
+    "count(DISTINCT (airline, flightno)) FILTER (WHERE airline IS NOT NULL AND flightno IS NOT NULL) AS flights "
+    "FROM flight_quotes GROUP BY departure, arrival, currency", "flight_quotes")
+
+CURRENCY_MIX_SQL = _with_feeds(
+    "SELECT departure, arrival, currency, count(*) AS quotes, "
+    "count(*) / sum(count(*)) OVER (PARTITION BY departure, arrival) AS share "
+    "FROM flight_quotes GROUP BY departure, arrival, currency", "flight_quotes")
+
+FARE_HISTOGRAM_SQL = _with_feeds(
+    "SELECT currency, CAST(floor(price / 50) * 50 AS INTEGER) AS bucket_low, count(*) AS quotes "
+    "FROM flight_quotes WHERE price IS NOT NULL GROUP BY currency, bucket_low", "flight_quotes")
+
+DAILY_ROUTE_FARES_SQL = _with_feeds(
+    "SELECT departure, arrival, currency, CAST(epoch_ms(update_timestamp // 1000 * 1000) AS DATE) AS quote_date, "
+    "count(*) AS quotes, min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price "
+    "FROM flight_quotes GROUP BY departure, arrival, currency, quote_date", "flight_quotes")
+
+LATEST_QUOTE_SQL = _with_feeds(
+    "SELECT airline, flightno, departure, arrival, price, currency, update_timestamp FROM flight_quotes "
+    "WHERE update_timestamp IS NOT NULL QUALIFY row_number() OVER (PARTITION BY airline, flightno, departure, "
+    "arrival ORDER BY update_timestamp DESC, record_ts DESC, topic_partition DESC, record_offset DESC) = 1",
+    "flight_quotes")
+
+UPSERT_LATEST_SQL = (
+    "WITH last AS (SELECT msg_key, payload FROM (SELECT DISTINCT * FROM trip_upsert_log) "
+    "WHERE msg_key IS NOT NULL QUALIFY row_number() OVER (PARTITION BY msg_key "
+    "ORDER BY record_ts DESC, topic_partition DESC, record_offset DESC) = 1), "
+    "obj AS (SELECT msg_key, CASE WHEN json_valid(payload) THEN (CASE WHEN json_type(payload) = 'OBJECT' "
+    "THEN payload END) END AS j FROM last WHERE payload IS NOT NULL) "
+    "SELECT msg_key, json_extract_string(j, '$.DEPARTURE') AS DEPARTURE, "
+    "json_extract_string(j, '$.ARRIVAL') AS ARRIVAL, "
+    "TRY_CAST(json_extract_string(j, '$.ARRIVAL_DATE') AS DATE) AS ARRIVAL_DATE, "
+    "TRY_CAST(json_extract_string(j, '$.TOTAL_PRICE') AS DOUBLE) AS TOTAL_PRICE FROM obj")
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    """Job name -> DuckDB statement."""
+    return {
+        "decode_flight_usd": DECODE_FLIGHT_USD_SQL,
+        "decode_hotel_usd": DECODE_HOTEL_USD_SQL,
+        "decode_flight_quotes": DECODE_FLIGHT_QUOTES_SQL,
+        "decode_hotel_quotes": DECODE_HOTEL_QUOTES_SQL,
+        "quarantine_messages": QUARANTINE_SQL,
+        "feed_quality_report": FEED_QUALITY_SQL,
+        "quote_listing": QUOTE_LISTING_SQL,
+        "stream_quote_listing": QUOTE_LISTING_SQL,
+        "avg_fare": AVG_FARE_SQL,
+        "stream_avg_fare": AVG_FARE_SQL,
+        "cheapest_trip": CHEAPEST_TRIP_SQL,
+        "stream_cheapest_trip": CHEAPEST_TRIP_SQL,
+        "trip_pairs": TRIP_PAIRS_SQL,
+        "stream_trip_pairs": TRIP_PAIRS_SQL,
+        "trip_pair_counts": TRIP_PAIR_COUNTS_SQL,
+        "daily_trip_avg": DAILY_TRIP_AVG_SQL,
+        "stream_daily_trip_avg": DAILY_TRIP_AVG_SQL,
+        "hotel_attributes": HOTEL_ATTRIBUTES_SQL,
+        "quote_dates": QUOTE_DATES_SQL,
+        "route_fare_stats": ROUTE_FARE_STATS_SQL,
+        "currency_mix_per_route": CURRENCY_MIX_SQL,
+        "fare_histogram": FARE_HISTOGRAM_SQL,
+        "daily_route_fares": DAILY_ROUTE_FARES_SQL,
+        "latest_quote_per_flight": LATEST_QUOTE_SQL,
+        "stream_latest_quote_per_flight": LATEST_QUOTE_SQL,
+        "upsert_latest": UPSERT_LATEST_SQL,
+        "stream_upsert_latest": UPSERT_LATEST_SQL,
+    }
