@@ -171,13 +171,13 @@ def hourly_avg_fare(flights: DataFrame) -> DataFrame:
 def quote_sessions(flights: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     """Bursts of quotes per flight, split where consecutive quotes are more than ``gap_ms`` apart.
 
-    Spark's session windows close a session when the next event is at least
-    the gap after the previous one, so the gap is given one millisecond more
-    to keep quotes exactly ``gap_ms`` apart in one session.
+    Spark's session windows keep an event in the session when it starts no
+    later than the previous event plus the gap, so quotes exactly ``gap_ms``
+    apart share a session.
     """
     q = flights.filter(F.col("update_timestamp").isNotNull()).withColumn(
         "_t", epoch_ms_ts("update_timestamp"))
-    s = q.groupBy(*FLIGHT, F.session_window("_t", f"{gap_ms + 1} milliseconds")).agg(
+    s = q.groupBy(*FLIGHT, F.session_window("_t", f"{gap_ms} milliseconds")).agg(
         F.min("update_timestamp").alias("first_update"), F.max("update_timestamp").alias("last_update"),
         F.count(F.lit(1)).alias("quotes"), F.min("price").alias("min_price"),
         F.max("price").alias("max_price"))
