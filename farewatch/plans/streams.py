@@ -38,8 +38,26 @@ def _latest_batch(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return df.join(last, df["batch_id"] == last["_last"]).drop("batch_id", "_last")
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds at least one data file (empty batches write none)."""
+    if not path_exists(spark, path):
+        return False
+    p, fs = _fs(spark, path)
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        if it.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.parquet(path) if _has_files(spark, path) else spark.createDataFrame([], schema)
 
 
 QUOTE_SCHEMA = ("airline string, flightno int, departure string, arrival string, price int, currency string, "
@@ -187,7 +205,7 @@ def land_quote_feeds(spark, data_dir, out=None, checkpoint=None, max_files_per_t
     for spec in FEEDS.values():
         for kind, col in (("typed", "landed"), ("quarantine", "quarantined")):
             path = f"{out}/{kind}/{spec.name}"
-            if path_exists(spark, path):
+            if _has_files(spark, path):
                 df = spark.read.parquet(path)
                 counts.append(df.groupBy("record_date").agg(F.count(F.lit(1)).alias("n"))
                               .select(F.lit(spec.table).alias("topic"), "record_date",
