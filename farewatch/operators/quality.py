@@ -19,11 +19,10 @@ def message_outcomes(records: DataFrame, spec: FeedSpec) -> DataFrame:
     """
     parsed = parse_messages(records, spec, keep=[*RECORD_ID, "record_ts", "payload"])
     digest = F.unhex(F.md5(F.col("payload")))
+    # copies are whole-row equal, so grouping by every column is one hash aggregate
     return (parsed.select(*RECORD_ID, "record_ts", "outcome", digest.alias("digest"))
-            .groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies"),
-                                     F.first("outcome").alias("outcome"),
-                                     F.first("digest").alias("digest"),
-                                     F.first("record_ts").alias("record_ts")))
+            .groupBy(*RECORD_ID, "record_ts", "outcome", "digest")
+            .agg(F.count(F.lit(1)).alias("copies")))
 
 
 def quality_report(records: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -45,8 +44,7 @@ def quality_report(records: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def hourly_volume(records: DataFrame, topic: str) -> DataFrame:
     """Distinct records and stored rows per UTC hour of arrival."""
-    per = records.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies"),
-                                          F.first("record_ts").alias("record_ts"))
+    per = records.groupBy(*RECORD_ID, "record_ts").agg(F.count(F.lit(1)).alias("copies"))
     return (per.groupBy(hour_floor("record_ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"), F.sum("copies").alias("table_rows"))
             .select(F.lit(topic).alias("topic"), "hour", "records", "table_rows"))

@@ -142,6 +142,8 @@ def decode_records(records: DataFrame, spec: FeedSpec, extra: tuple[str, ...] =
     and the declared fields. With ``dedup`` the export copies of a record
     collapse to one row; the de-duplication runs after decoding and projection,
     so the shuffle carries only the decoded columns, never the raw payload.
+    Copies are whole-row equal, so a hash ``distinct`` over the projected
+    columns suffices (no sort-based first-value aggregate).
     Jobs whose result is unchanged by repeated rows (min, max, latest, ...)
     pass ``dedup=False`` and skip that shuffle.
     """
@@ -149,7 +151,7 @@ def decode_records(records: DataFrame, spec: FeedSpec, extra: tuple[str, ...] =
     good = (parse_messages(records, spec, keep=keep)
             .filter(F.col("outcome") == DECODED)
             .select(*keep, *spec.field_names))
-    return good.dropDuplicates(RECORD_ID) if dedup else good
+    return good.distinct() if dedup else good
 
 
 def bad_messages(records: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -158,4 +160,4 @@ def bad_messages(records: DataFrame, spec: FeedSpec) -> DataFrame:
     return (parsed.filter(F.col("outcome") != DECODED)
             .select(F.lit(spec.table).alias("topic"), *RECORD_ID,
                     F.col("outcome").alias("reason"), "payload")
-            .dropDuplicates(RECORD_ID))
+            .distinct())
