@@ -9,8 +9,8 @@ count), and the small summaries are joined (eager aggregation). For MIN,
 the quotes, hot cities cost nothing extra (partial aggregation absorbs them
 before the shuffle) and adaptive execution broadcasts the summaries once
 their measured size is small. Only the pair-listing jobs, whose output *is*
-the pairs, run the equi-join on the raw messages; a hot city there is split
-by the skew-join handling of adaptive execution.
+the pairs, run the equi-join on the raw messages; a hot city there is
+salted across tasks (``farewatch.operators.skew``).
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from farewatch.functions.columns import pair_mean, truncated_avg, utc_date_of_ms
 from farewatch.operators.hotels import KEY, with_attributes
+from farewatch.operators.skew import salted_pair_join
 
 ROUTE_USD = ["DEPARTURE", "ARRIVAL", "CURRENCY"]
 
@@ -66,15 +67,23 @@ def cheapest_trip(flights: DataFrame, hotels: DataFrame) -> DataFrame:
     return cheapest_trip_from_summaries(flight_usd_min(flights), hotel_usd_min(hotels))
 
 
-def trip_pairs(flights: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Every pairing of a USD flight fare with a hotel price in its arrival city."""
+def trip_pairs(flights: DataFrame, hotels: DataFrame, salt_hot_keys: bool = True) -> DataFrame:
+    """Every pairing of a USD flight fare with a hotel price in its arrival city.
+
+    ``salt_hot_keys`` spreads hot cities over tasks (batch); a streaming join
+    keeps both sides in its state store instead and passes False.
+    """
     f = flights.filter(F.col("ARRIVAL").isNotNull()).select(
         F.col("topic_partition").alias("flight_partition"), F.col("record_offset").alias("flight_offset"),
         "DEPARTURE", "ARRIVAL", "CURRENCY", F.col("PRICE_USD").alias("flight_price"))
     h = hotels.filter(F.col("CITY").isNotNull()).select(
         F.col("topic_partition").alias("hotel_partition"), F.col("record_offset").alias("hotel_offset"),
         "CITY", F.col("PRICE_USD").alias("hotel_price"))
-    return f.join(h, f["ARRIVAL"] == h["CITY"], "inner").select(
+    if salt_hot_keys:
+        pairs = salted_pair_join(f, h, "ARRIVAL", "CITY", F.xxhash64("flight_partition", "flight_offset"))
+    else:
+        pairs = f.join(h, f["ARRIVAL"] == h["CITY"], "inner")
+    return pairs.select(
         "flight_partition", "flight_offset", "hotel_partition", "hotel_offset", "DEPARTURE", "ARRIVAL",
         "CURRENCY", "flight_price", "hotel_price",
         (F.col("flight_price") + F.col("hotel_price")).alias("TRIP_PRICE"))
@@ -156,7 +165,8 @@ def trip_pairs_packed_key(flights: DataFrame, hotels: DataFrame) -> DataFrame:
     h = hotel_cities(hotels).select(
         F.col("topic_partition").alias("hotel_partition"), F.col("record_offset").alias("hotel_offset"),
         "city", F.col(KEY).alias("hotel_key"), F.col("price").alias("h_price"))
-    return f.join(h, f["arrival"] == h["city"], "inner").select(
+    spread = F.xxhash64("flight_partition", "flight_offset")
+    return salted_pair_join(f, h, "arrival", "city", spread).select(
         "flight_partition", "flight_offset", "hotel_partition", "hotel_offset", "departure", "arrival",
         "hotel_key", (F.col("f_price").cast("double") + F.col("h_price")).alias("trip_price"))
 

@@ -172,7 +172,8 @@ def start_trip_pairs(flight_records: DataFrame, hotel_records: DataFrame, out: s
     """Append each flight-hotel pair once both messages have arrived (both sides kept, no expiry)."""
     f = decoded_stream(flight_records, FLIGHT_USD, dedup=dedup)
     h = decoded_stream(hotel_records, HOTEL_USD, dedup=dedup)
-    return _start(pricing.trip_pairs(f, h), "trip_pairs", checkpoint, trigger, path=f"{out}/pairs")
+    return _start(pricing.trip_pairs(f, h, salt_hot_keys=False), "trip_pairs", checkpoint, trigger,
+                  path=f"{out}/pairs")
 
 
 def start_upsert_latest(log_records: DataFrame, out: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
