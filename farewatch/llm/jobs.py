@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from farewatch.llm.mixing import mix_sources
 from farewatch.llm.packing import pack_documents
+from farewatch.llm.token_files import read_token_files, write_token_files
 from farewatch.llm.tokens import vocabulary_path
+from farewatch.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +27,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(_table(spark, data_dir, "documents"), vocabulary_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written as token files under the checkpoint folder and read back: one row per document."""
+    path = run_folder(spark, "tokens")
+    write_token_files(_table(spark, data_dir, "documents"), path, vocabulary_path(), end_id=2)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

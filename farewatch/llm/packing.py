@@ -4,7 +4,8 @@ Tokens of one partition form a stream. Cuts are chosen by dynamic programming ov
 allowed: after a document (free), after a sentence (small penalty), and at every 32nd token (larger penalty, so that
 no sentence is too long and little is padded). The cost of a cut at ``j`` whose sequence began at ``i`` is the
 padding ``size - (j - i)`` plus the penalty. Since ``j`` enters it only as a constant, the best ``i`` in reach is the
-minimum of a sliding window, kept in a monotone queue. A sequence whose length is a power of two isn't padded.
+minimum of a sliding window, kept in a monotone queue. A sequence whose length is a power of two isn't padded; the
+end of each stream is split that way where it saves padding.
 """
 
 from __future__ import annotations
@@ -31,12 +32,13 @@ BLOCK = 1 << 18
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, size: int, last: bool) -> list[int]:
     """Cuts of the stream at some of ``places`` (ascending, the first is 0) with the least padding plus penalties.
 
-    No two neighbouring places are more than ``size`` apart. The stream is cut at its end if ``last``, else at the
-    best of the places within ``size`` tokens of the end.
+    No two neighbouring places are more than ``size`` apart. With ``last`` the stream is cut at its end, and
+    sequences whose length is a power of two cost no padding; else it is cut at the best of the places within
+    ``size`` tokens of the end.
     """
     n = len(places)
     exact: dict[int, list[int]] = {}
-    length = size // 2
+    length = size // 2 if last else 0
     while length:
         before = np.searchsorted(places, places - length)
         for j in np.flatnonzero((places >= length) & (places[before] == places - length)).tolist():

@@ -12,13 +12,15 @@ import os
 import re
 import unicodedata
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 _LATIN = 0x250
-# Pieces kept in memory at most; the table is emptied beyond that and fills again.
-CACHE_SIZE = 600_000
+# Pieces kept in memory at most; beyond that the later half goes, since frequent pieces are met early.
+CACHE_SIZE = 800_000
 
 
 def _members(kind: str) -> str:
@@ -39,6 +41,10 @@ class Encoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Takes pieces as they are, without cutting them again.
+        self._by_piece = Tokenizer.from_file(path)
+        self._by_piece.encode_special_tokens = True
+        self._by_piece.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._pieces: dict[str, bytes] = {}
 
     def sentence_ends(self) -> np.ndarray:
@@ -49,11 +55,9 @@ class Encoder:
         return ends
 
     def _learn(self, pieces: list[str]) -> None:
-        if len(self._pieces) + len(pieces) > CACHE_SIZE:
-            self._pieces.clear()
         for i in range(0, len(pieces), 4096):
             part = pieces[i:i + 4096]
-            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            found = self._by_piece.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, dtype="<u4").tobytes()
             ends = np.searchsorted(np.array(found.word_ids), np.arange(len(part)), side="right") * 4
             a = 0
@@ -64,11 +68,9 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null counts as an empty text."""
         cut = [None if t and _OTHER.search(t) else _PIECE.findall(t or "") for t in texts]
-        wanted = set().union(*(c for c in cut if c))
-        if new := [p for p in wanted if p not in self._pieces]:
-            self._learn(new)
-            if len(new) < len(wanted) and (new := [p for p in wanted if p not in self._pieces]):
-                self._learn(new)
+        if len(self._pieces) > CACHE_SIZE:
+            self._pieces = dict(islice(self._pieces.items(), CACHE_SIZE // 2))
+        self._learn(list(set().union(*(c for c in cut if c)).difference(self._pieces)))
         look = self._pieces.__getitem__
         whole = iter(self.tokenizer.encode_batch([t for t, c in zip(texts, cut) if c is None],
                                                  add_special_tokens=False))
