@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farewatch.llm.mixing import mix_sources
 from farewatch.llm.packing import pack_documents
+from farewatch.llm.repeated_lines import remove_repeated_lines
 from farewatch.llm.token_files import read_token_files, write_token_files
 from farewatch.llm.tokens import vocabulary_path
 from farewatch.session import run_folder
@@ -35,3 +36,9 @@ def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(_table(spark, data_dir, "documents"), path, vocabulary_path(), end_id=2)
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages of several lines that an earlier document has."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs).select("doc_id", "removed_lines", "text")

@@ -51,7 +51,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
-def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of ``values[start:end]`` for each span, equal for equal spans wherever they stand."""
     up, down = _POWERS.upto(len(values) + 1)
     total = np.zeros(len(values) + 1, dtype=np.uint64)
@@ -60,33 +60,43 @@ def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 
 @dataclass
-class Words:
-    """Words of several texts: their hashes, byte positions in ``data``, and where each text's words begin."""
+class Spans:
+    """Words or lines of several texts: their hashes, byte positions in ``data``, where each text's spans begin
+    (``offsets``) and where its bytes begin (``bounds``)."""
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
     data: np.ndarray
+    bounds: np.ndarray
+
+    def text_of(self) -> np.ndarray:
+        """For each span, the number of its text."""
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of every run of ``size`` words within one text, and the index of its first word."""
+        """Hash of every run of ``size`` spans within one text, and the index of its first span."""
         n = len(self.hashes)
         if n < size:
             return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-        first = np.arange(n - size + 1)
-        text = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
-        first = first[text[:n - size + 1] == text[size - 1:]]
-        return _span_hashes(self.hashes, first, first + size), first
+        text = self.text_of()
+        first = np.flatnonzero(text[:n - size + 1] == text[size - 1:])
+        return span_hashes(self.hashes, first, first + size), first
 
 
-def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words of ``texts`` (nulls have none); ``fold_case`` treats A-Z as a-z."""
+def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts (null: none), and where each begins and the last ends."""
     texts = texts.cast(pa.large_string()).fill_null("")
-    buffer = texts.buffers()[2]
     bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, dtype=np.uint8)[bounds[0]:bounds[-1]] if buffer else np.zeros(0, np.uint8)
-    bounds = bounds - bounds[0]
+    return data, bounds - bounds[0]
+
+
+def hash_words(texts: pa.Array, fold_case: bool = False) -> Spans:
+    """Words of ``texts`` (nulls have none); ``fold_case`` treats A-Z as a-z."""
+    data, bounds = _text_bytes(texts)
     inside = ~_SPACE[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -95,8 +105,20 @@ def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
     begins[edge] |= inside[edge]
     ends[edge - 1] |= inside[edge - 1]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    hashes = _span_hashes((_FOLDED if fold_case else _BYTE)[data], starts, stops)
-    return Words(hashes, starts, stops, np.searchsorted(starts, bounds), data)
+    hashes = span_hashes((_FOLDED if fold_case else _BYTE)[data], starts, stops)
+    return Spans(hashes, starts, stops, np.searchsorted(starts, bounds), data, bounds)
+
+
+def hash_lines(texts: pa.Array) -> tuple[Spans, np.ndarray]:
+    """Lines of ``texts``, without their line feeds (an empty or null text has one empty line), and whether each has
+    more than white space."""
+    data, bounds = _text_bytes(texts)
+    feeds = np.flatnonzero(data == 0x0A)
+    starts, stops = np.sort(np.concatenate([bounds[:-1], feeds + 1])), np.sort(np.concatenate([feeds, bounds[1:]]))
+    offsets = np.searchsorted(feeds, bounds) + np.arange(len(bounds))
+    filled = np.concatenate([[0], np.cumsum(~_SPACE[data])])
+    return (Spans(span_hashes(_BYTE[data], starts, stops), starts, stops, offsets, data, bounds),
+            filled[stops] > filled[starts])
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
