@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewatch.llm.mixing import mix_sources
+from farewatch.llm.near_duplicates import near_duplicates
 from farewatch.llm.packing import pack_documents
 from farewatch.llm.repeated_lines import remove_repeated_lines
 from farewatch.llm.token_files import read_token_files, write_token_files
@@ -42,3 +43,8 @@ def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages of several lines that an earlier document has."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs).select("doc_id", "removed_lines", "text")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word runs are at least 80% alike."""
+    return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
