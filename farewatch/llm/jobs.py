@@ -9,6 +9,7 @@ from farewatch.llm.mixing import mix_sources
 from farewatch.llm.near_duplicates import near_duplicates
 from farewatch.llm.packing import pack_documents
 from farewatch.llm.repeated_lines import remove_repeated_lines
+from farewatch.llm.repeated_passages import remove_repeated_passages
 from farewatch.llm.token_files import read_token_files, write_token_files
 from farewatch.llm.tokens import vocabulary_path
 from farewatch.session import run_folder
@@ -48,3 +49,9 @@ def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word runs are at least 80% alike."""
     return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 20 words that occur earlier in the corpus."""
+    left = remove_repeated_passages(_table(spark, data_dir, "documents"), window=20)
+    return left.select("doc_id", "n_words", "n_removed", "kept_sha256")
