@@ -24,6 +24,8 @@ _FOLDED[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _BASE = int(_rng.integers(2**61, 2**62)) * 2 + 1
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# ASCII characters that aren't letters.
+_NO_LETTER = np.array([c < 128 and not chr(c).isalpha() for c in range(256)])
 
 
 class _Powers:
@@ -94,10 +96,11 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def hash_words(texts: pa.Array, fold_case: bool = False) -> Spans:
-    """Words of ``texts`` (nulls have none); ``fold_case`` treats A-Z as a-z."""
+def hash_words(texts: pa.Array, fold_case: bool = False, letters_only: bool = False) -> Spans:
+    """Words of ``texts`` (nulls have none); ``fold_case`` treats A-Z as a-z, and ``letters_only`` takes every ASCII
+    character that isn't a letter for white space."""
     data, bounds = _text_bytes(texts)
-    inside = ~_SPACE[data]
+    inside = ~(_NO_LETTER if letters_only else _SPACE)[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -109,6 +112,11 @@ def hash_words(texts: pa.Array, fold_case: bool = False) -> Spans:
     return Spans(hashes, starts, stops, np.searchsorted(starts, bounds), data, bounds)
 
 
+def hash_beginnings(words: Spans, size: int) -> np.ndarray:
+    """Hash of the first ``size`` bytes of each word, A-Z as a-z."""
+    return span_hashes(_FOLDED[words.data], words.starts, np.minimum(words.starts + size, words.ends))
+
+
 def hash_lines(texts: pa.Array) -> tuple[Spans, np.ndarray]:
     """Lines of ``texts``, without their line feeds (an empty or null text has one empty line), and whether each has
     more than white space."""
