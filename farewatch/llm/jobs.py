@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farewatch.llm.mixing import mix_sources
 from farewatch.llm.near_duplicates import near_duplicates
+from farewatch.llm.nearest_vectors import quantized, top_inner_products
 from farewatch.llm.packing import pack_documents
 from farewatch.llm.repeated_lines import remove_repeated_lines
 from farewatch.llm.repeated_passages import remove_repeated_passages
@@ -65,3 +66,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_on_sample(docs, _table(spark, data_dir, "labels").filter(~held_out))
     scored = score_documents(docs.select("doc_id", "text", "lang"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five other vectors with the highest inner product for every fiftieth vector, in steps of 1/256."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("embedding"))
+    found = top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))

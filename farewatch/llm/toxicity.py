@@ -31,10 +31,15 @@ class Features:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Features:
-        words = hash_words(texts, fold_case=True, letters_only=True)
         shift = np.uint64(64 - BUCKETS.bit_length() + 1)
-        return cls(tuple((h >> shift).astype(np.int64) for h in (words.hashes, hash_beginnings(words, 4))),
-                   words.offsets)
+        whole, beginnings, counts = [], [], [[0]]
+        for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
+            words = hash_words(part.column(0), fold_case=True, letters_only=True)
+            whole.append((words.hashes >> shift).astype(np.int32))
+            beginnings.append((hash_beginnings(words, 4) >> shift).astype(np.int32))
+            counts.append(np.diff(words.offsets))
+        none = [np.zeros(0, np.int32)]
+        return cls((np.concatenate(whole or none), np.concatenate(beginnings or none)), np.cumsum(np.concatenate(counts)))
 
     def pick(self, texts: np.ndarray) -> Features:
         rows = np.concatenate([np.arange(self.offsets[t], self.offsets[t + 1]) for t in texts.tolist()])
@@ -89,7 +94,7 @@ def _start(features: Features, toxic: np.ndarray, rng: np.random.Generator) -> T
     text = np.repeat(np.arange(len(toxic)), np.diff(features.offsets))
     embeddings = []
     for buckets in features.buckets:
-        once = np.unique(text * BUCKETS + buckets)
+        once = np.unique(text * BUCKETS + buckets)  # a bucket counts once in a text
         in_toxic = np.bincount(once % BUCKETS, weights=toxic[once // BUCKETS], minlength=BUCKETS)
         in_clean = np.bincount(once % BUCKETS, weights=1.0 - toxic[once // BUCKETS], minlength=BUCKETS)
         vectors = rng.normal(0, 0.05, (BUCKETS, DIMENSIONS))
@@ -192,8 +197,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel, text_column: str = "t
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
-        return pa.array(np.concatenate([[], *(shared.value.score(part.column(0)) for part in slices(batch, "text"))]))
+        parts = slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text")
+        return pa.array(np.concatenate([[], *(shared.value.score(part.column(0)) for part in parts)]))
 
     threshold = F.lit(0.5)
     for language, value in model.thresholds.items():
