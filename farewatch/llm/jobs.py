@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farewatch.llm.fingerprints import edit_fingerprints
 from farewatch.llm.mixing import mix_sources
 from farewatch.llm.near_duplicates import near_duplicates
 from farewatch.llm.nearest_vectors import quantized, top_inner_products
@@ -73,3 +74,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = _table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("embedding"))
     found = top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, each compared with an edited version and with the next document."""
+    return edit_fingerprints(_table(spark, data_dir, "documents"))
