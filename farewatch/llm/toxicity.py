@@ -115,7 +115,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, rate: float = 0.05
     for epoch in range(epochs):
         step = rate / (1 + epoch / 3)
         order = rng.permutation(len(toxic))
-        for batch in np.array_split(order, max(1, len(order) // 64)):
+        for batch in np.array_split(order, len(order) // 64 + 1) if len(order) else []:
             some = features.pick(batch)
             whole, begin = some.buckets
             vectors = model.words[whole] + model.beginnings[begin]
