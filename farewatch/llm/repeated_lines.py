@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,9 +94,10 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
                .groupBy("_doc").agg(F.collect_list(F.struct("_start", "_length")).alias("_spans"),
                                     F.sum("_lines").alias("removed_lines")))
 
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else _cut_out(t, s) for t, s in zip(texts, spans)], dtype=object)
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([None if t is None else _cut_out(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())],
+                        pa.string())
 
     changed = F.col("_spans").isNotNull()
     text = F.when(changed, without(F.when(changed, F.col("_text")), "_spans")).otherwise(F.col("_text"))

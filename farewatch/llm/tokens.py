@@ -41,10 +41,9 @@ class Encoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self._cut = self.tokenizer.pre_tokenizer
         # Takes pieces as they are, without cutting them again.
-        self._by_piece = Tokenizer.from_file(path)
-        self._by_piece.encode_special_tokens = True
-        self._by_piece.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._no_cut = ByteLevel(add_prefix_space=False, use_regex=False)
         self._pieces: dict[str, bytes] = {}
 
     def sentence_ends(self) -> np.ndarray:
@@ -55,15 +54,17 @@ class Encoder:
         return ends
 
     def _learn(self, pieces: list[str]) -> None:
+        self.tokenizer.pre_tokenizer = self._no_cut
         for i in range(0, len(pieces), 4096):
             part = pieces[i:i + 4096]
-            found = self._by_piece.encode(part, is_pretokenized=True, add_special_tokens=False)
+            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, dtype="<u4").tobytes()
             ends = np.searchsorted(np.array(found.word_ids), np.arange(len(part)), side="right") * 4
             a = 0
             for piece, b in zip(part, ends.tolist()):
                 self._pieces[piece] = ids[a:b]
                 a = b
+        self.tokenizer.pre_tokenizer = self._cut
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null counts as an empty text."""

@@ -11,8 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -158,15 +158,17 @@ def calibrate(model: ToxicityModel, texts: pa.Array, toxic: np.ndarray, language
               least: int = 20) -> None:
     """Set the threshold of each language with ``least`` texts of either class: the middle of the range of scores
     that separates the classes with the fewest errors."""
-    table = pd.DataFrame({"score": model.score(texts), "toxic": np.asarray(toxic, dtype=int), "language": languages})
-    for language, rows in table.groupby("language"):
-        rows = rows.sort_values("score")
-        if min(rows.toxic.sum(), (1 - rows.toxic).sum()) >= least:
-            missed = np.concatenate([[0], np.cumsum(rows.toxic)])
-            errors = missed + np.concatenate([np.cumsum((1 - rows.toxic)[::-1])[::-1], [0]])
-            edges = np.concatenate([[0.0], rows.score, [1.0]])
+    scores, toxic = model.score(texts), np.asarray(toxic, dtype=int)
+    for language in {x for x in languages if x is not None}:
+        own = np.flatnonzero([x == language for x in languages])
+        own = own[np.argsort(scores[own], kind="stable")]
+        bad = toxic[own]
+        if min(bad.sum(), len(bad) - bad.sum()) >= least:
+            missed = np.concatenate([[0], np.cumsum(bad)])
+            errors = missed + np.concatenate([np.cumsum((1 - bad)[::-1])[::-1], [0]])
+            edges = np.concatenate([[0.0], scores[own], [1.0]])
             best = np.flatnonzero(errors == errors.min())
-            model.thresholds[str(language)] = float((edges[best[0]] + edges[best[-1] + 1]) / 2)
+            model.thresholds[language] = float((edges[best[0]] + edges[best[-1] + 1]) / 2)
 
 
 def train_on_sample(docs: DataFrame, labels: DataFrame, sample: int = 4000, id_column: str = "doc_id",
@@ -180,11 +182,11 @@ def train_on_sample(docs: DataFrame, labels: DataFrame, sample: int = 4000, id_c
     rows = (docs.select(id_column, text_column, language_column).filter(F.col(text_column).isNotNull())
             .join(F.broadcast(chosen[0].union(chosen[1])), id_column)
             .select(key.alias("_key"), F.col(text_column).alias("_text"), F.col(language_column).alias("_language"),
-                    "_toxic").toPandas().sort_values(["_key", "_text"], ignore_index=True))
-    apart = np.arange(len(rows)) % 5 == 0
-    rest = rows[~apart]
-    model = fit(pa.array(rest._text, pa.string()), rest._toxic.to_numpy())
-    calibrate(model, pa.array(rows._text[apart], pa.string()), rows._toxic[apart].to_numpy(), rows._language[apart].tolist())
+                    "_toxic").toArrow().sort_by([("_key", "ascending"), ("_text", "ascending")]).combine_chunks())
+    apart = pa.array(np.arange(rows.num_rows) % 5 == 0)
+    known, unseen = rows.filter(pc.invert(apart)), rows.filter(apart)
+    model = fit(known["_text"].combine_chunks(), known["_toxic"].to_numpy())
+    calibrate(model, unseen["_text"].combine_chunks(), unseen["_toxic"].to_numpy(), unseen["_language"].to_pylist())
     return model
 
 
