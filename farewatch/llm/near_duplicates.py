@@ -171,7 +171,7 @@ def exact_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
         shared = np.bincount(column)[column] > 1
         row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
         common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-        width = 4096
+        width = 1024
         for start in range(0, int(column.max(initial=-1)) + 1, width):
             a, b = np.searchsorted(column, [start, start + width])
             has = np.zeros((len(sets), width), dtype=np.float32)

@@ -36,7 +36,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 1 << 20)
+            size = max(n, 1 << 18)
             up, down = np.full(size, _U64(_BASE)), np.full(size, _U64(pow(_BASE, -1, 2**64)))
             up[0] = down[0] = 1
             self.up, self.down = np.multiply.accumulate(up), np.multiply.accumulate(down)
@@ -129,7 +129,7 @@ def hash_lines(texts: pa.Array) -> tuple[Spans, np.ndarray]:
             filled[stops] > filled[starts])
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Cut a batch into row ranges of about ``size`` characters of ``column``, at least one row each."""
     lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
     group = np.cumsum(lengths) // size
