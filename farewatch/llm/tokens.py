@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 _LATIN = 0x250
 # Pieces kept in memory at most; beyond that the later half goes, since frequent pieces are met early.
-CACHE_SIZE = 800_000
+CACHE_SIZE = 400_000
 
 
 def _members(kind: str) -> str:
