@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 MS_PER_DAY = 86_400_000
 SECONDS_PER_DAY = 86_400
+# 0001-01-01 and 9999-12-31 as days from 1970-01-01.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 
 
 def col_(c: Column | str) -> Column:
@@ -36,8 +38,7 @@ def split_part0(text: Column | str, index: int, sep: str = "_") -> Column:
 def int_div(a: Column, b: Column) -> Column:
     """``a div b`` for integers, truncated toward zero; NULL when ``b`` is 0."""
     a, b = a.cast("long"), b.cast("long")
-    exact = (a - a % b).cast("decimal(38,0)") / b.cast("decimal(38,0)")
-    return F.when(b != 0, exact.cast("long"))
+    return F.when(b != 0, F.call_function("div", a, b))
 
 
 def truncated_avg(total: Column, count: Column) -> Column:
@@ -67,8 +68,9 @@ def quote_second(ms: Column | str) -> Column:
 
 
 def utc_date_of_seconds(seconds: Column) -> Column:
-    """UTC calendar date of epoch seconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(SECONDS_PER_DAY)).cast("int"))
+    """UTC calendar date of epoch seconds, independent of the session time zone; NULL outside the years 1 to 9999."""
+    days = F.floor(seconds / F.lit(SECONDS_PER_DAY))
+    return F.when(days.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(days.try_cast("int")))
 
 
 def utc_date_of_ms(ms: Column | str) -> Column:
@@ -97,8 +99,9 @@ def hour_floor(ts: Column | str) -> Column:
 
 
 def epoch_ms_ts(ms: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp."""
-    return F.timestamp_millis(col_(ms))
+    """Epoch milliseconds as a timestamp; NULL outside the years 1 to 9999."""
+    ms = col_(ms)
+    return F.when(ms.between(FIRST_DAY * MS_PER_DAY, (LAST_DAY + 1) * MS_PER_DAY - 1), F.timestamp_millis(ms))
 
 
 def json_object(*names: str, **exprs: Column) -> Column:

@@ -24,16 +24,16 @@ def fare_forecast(flights: DataFrame, start: str = "2026-03-18", end: str = "202
     """Predicted daily average price for each busy route and each day from ``start`` to ``end``.
 
     Training uses the quotes dated before ``start``; a route is busy with at
-    least ``min_quotes`` training quotes.
+    least ``min_quotes`` training quotes. Prices below 1 count as 1.
     """
     start_d, end_d = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     q = (flights.filter(F.col("price").isNotNull() & F.col("update_timestamp").isNotNull()
                         & F.col("departure").isNotNull() & F.col("arrival").isNotNull()
                         & F.col("currency").isNotNull())
          .withColumn("quote_date", utc_date_of_ms("update_timestamp"))
-         .filter((F.col("quote_date") < F.lit(start_d)) & (F.col("price") > 0))
+         .filter(F.col("quote_date") < F.lit(start_d))
          .select(*ROUTE, F.unix_date("quote_date").cast("double").alias("x"),
-                 F.log(F.col("price").cast("double")).alias("y")))
+                 F.log(F.greatest("price", F.lit(1)).cast("double")).alias("y")))
     per = q.groupBy(*ROUTE).agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
         (F.sum(F.col("x") * F.col("y")) - F.sum("x") * F.sum("y") / F.count(F.lit(1))).alias("sxy"),

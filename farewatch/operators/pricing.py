@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewatch.functions.columns import pair_mean, truncated_avg, utc_date_of_ms
+from farewatch.functions.columns import pair_mean, truncated_avg, utc_date_of_ms, utc_date_of_ts
 from farewatch.operators.hotels import KEY, with_attributes
 from farewatch.operators.skew import salted_pair_join
 
@@ -190,3 +190,17 @@ def cheapest_trip_details(flights: DataFrame, hotels: DataFrame) -> DataFrame:
     return f.join(h, f["arrival"] == h["city"], "inner").select(
         "departure", "arrival", "airline", "flightno", KEY,
         (F.col("f_price").cast("double") + F.col("h_price")).alias("trip_price"))
+
+
+def fare_by_days_ahead(flights: DataFrame) -> DataFrame:
+    """Fares per route, currency and number of days between the message and the flight.
+
+    The days are NULL unless FLIGHTTIME is a real date and time. It is local time, of which only the date counts.
+    """
+    real = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
+    day = F.when(F.col("FLIGHTTIME").rlike(real),
+                 F.try_to_timestamp(F.substring("FLIGHTTIME", 1, 10), F.lit("yyyy-MM-dd")).cast("date"))
+    return (flights.withColumn("days_ahead", F.datediff(day, utc_date_of_ts("record_ts")))
+            .groupBy(*ROUTE_USD, "days_ahead").agg(
+                F.count(F.lit(1)).alias("quotes"), F.min("PRICE_USD").alias("low_price"),
+                truncated_avg(F.sum("PRICE_USD"), F.count("PRICE_USD")).alias("AVERAGE_PRICE")))

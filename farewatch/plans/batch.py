@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farewatch.operators import hotels as hotel_ops
-from farewatch.operators import pricing, quality, quotes, routes, transforms, upserts
+from farewatch.operators import pricing, quality, quotes, routes, transforms, trip_table, upserts
 from farewatch.operators.forecast import fare_forecast as _fare_forecast
 from farewatch.session import run_folder
 from farewatch.sinks.messages import encode_appends, encode_upserts, read_messages, write_messages
@@ -23,11 +23,14 @@ from farewatch.sources.decode import (FEEDS, FLIGHT_QUOTES, FLIGHT_USD, HOTEL_QU
 from farewatch.sources.tables import QUOTE_TABLES, UPSERT_TABLE, WORDS_SCHEMA, read_records, read_table
 
 
+ROUTE_PRICE = ("departure", "arrival", "currency", "price")
+
+
 def decoded(spark: SparkSession, data_dir: str, feed: str, extra: tuple[str, ...] = (),
-            dedup: bool = True) -> DataFrame:
+            dedup: bool = True, fields: tuple[str, ...] | None = None) -> DataFrame:
     """A decoded feed (``flight_usd``, ``hotel_usd``, ``flight_quotes`` or ``hotel_quotes``)."""
     spec = FEEDS[feed]
-    return decode_records(read_records(spark, data_dir, spec.table), spec, extra=extra, dedup=dedup)
+    return decode_records(read_records(spark, data_dir, spec.table), spec, extra, dedup, fields)
 
 
 def _union(dfs: list[DataFrame]) -> DataFrame:
@@ -36,20 +39,27 @@ def _union(dfs: list[DataFrame]) -> DataFrame:
 
 # ---- decoding and feed health ----------------------------------------------------------
 
-def decode_flight_usd(spark, data_dir):
-    return decoded(spark, data_dir, "flight_usd")
+def _decode_feed(spark: SparkSession, data_dir: str, feed: str, quarantine: str | None) -> DataFrame:
+    """A decoded feed; with ``quarantine``, its bad messages are written to that new folder with their reasons."""
+    if quarantine:
+        bad_messages(read_records(spark, data_dir, FEEDS[feed].table), FEEDS[feed]).write.parquet(quarantine)
+    return decoded(spark, data_dir, feed)
+
 
+def decode_flight_usd(spark, data_dir, quarantine: str | None = None):
+    return _decode_feed(spark, data_dir, "flight_usd", quarantine)
 
-def decode_hotel_usd(spark, data_dir):
-    return decoded(spark, data_dir, "hotel_usd")
 
+def decode_hotel_usd(spark, data_dir, quarantine: str | None = None):
+    return _decode_feed(spark, data_dir, "hotel_usd", quarantine)
 
-def decode_flight_quotes(spark, data_dir):
-    return decoded(spark, data_dir, "flight_quotes")
 
+def decode_flight_quotes(spark, data_dir, quarantine: str | None = None):
+    return _decode_feed(spark, data_dir, "flight_quotes", quarantine)
 
-def decode_hotel_quotes(spark, data_dir):
-    return decoded(spark, data_dir, "hotel_quotes")
+
+def decode_hotel_quotes(spark, data_dir, quarantine: str | None = None):
+    return _decode_feed(spark, data_dir, "hotel_quotes", quarantine)
 
 
 def quarantine_messages(spark, data_dir):
@@ -130,7 +140,12 @@ def user_function_even_upper(spark, data_dir, predicate=transforms.even_id, mapp
 # ---- USD topics --------------------------------------------------------------------------
 
 def avg_fare(spark, data_dir):
-    return pricing.avg_fare(decoded(spark, data_dir, "flight_usd"))
+    return pricing.avg_fare(decoded(spark, data_dir, "flight_usd",
+                                    fields=("DEPARTURE", "ARRIVAL", "CURRENCY", "PRICE_USD")))
+
+
+def fare_by_days_ahead(spark, data_dir):
+    return pricing.fare_by_days_ahead(decoded(spark, data_dir, "flight_usd", extra=("record_ts",)))
 
 
 def cheapest_trip(spark, data_dir):
@@ -180,7 +195,7 @@ def quote_dates(spark, data_dir):
 
 
 def route_fare_stats(spark, data_dir):
-    return quotes.route_fare_stats(decoded(spark, data_dir, "flight_quotes"))
+    return quotes.route_fare_stats(decoded(spark, data_dir, "flight_quotes", fields=("airline", "flightno", *ROUTE_PRICE)))
 
 
 def cheapest_flight_per_route(spark, data_dir):
@@ -197,7 +212,7 @@ def dedup_flight_quotes(spark, data_dir):
 
 
 def currency_mix_per_route(spark, data_dir):
-    return quotes.currency_mix(decoded(spark, data_dir, "flight_quotes"))
+    return quotes.currency_mix(decoded(spark, data_dir, "flight_quotes", fields=ROUTE_PRICE))
 
 
 def fare_rollup(spark, data_dir):
@@ -209,7 +224,7 @@ def reopened_days(spark, data_dir):
 
 
 def fare_histogram(spark, data_dir):
-    return quotes.fare_histogram(decoded(spark, data_dir, "flight_quotes"))
+    return quotes.fare_histogram(decoded(spark, data_dir, "flight_quotes", fields=("currency", "price")))
 
 
 def airline_fare_summary(spark, data_dir):
@@ -238,7 +253,7 @@ def flight_quote_sessions(spark, data_dir):
 
 
 def approx_fare_quantiles(spark, data_dir):
-    return quotes.approx_fare_quantiles(decoded(spark, data_dir, "flight_quotes"))
+    return quotes.approx_fare_quantiles(decoded(spark, data_dir, "flight_quotes", fields=ROUTE_PRICE))
 
 
 def approx_distinct_flights(spark, data_dir):
@@ -326,6 +341,18 @@ def upsert_latest(spark, data_dir):
     return upserts.upsert_table(upsert_log(spark, data_dir))
 
 
+def trip_price_table(spark, data_dir, table: str | None = None):
+    """The stored table of daily trip prices in the folder ``table`` after merging the upsert topic into it."""
+    table = table or run_folder(spark, "trip_price_table")
+    trip_table.merge_load(spark, table, upsert_log(spark, data_dir))
+    return trip_table.read_table(spark, table)
+
+
+def trip_topic_audit(spark, data_dir):
+    """Published daily trip prices against those computed from the quotes."""
+    return trip_table.audit(trip_price_table(spark, data_dir), daily_trip_avg(spark, data_dir))
+
+
 def upsert_as_of(spark, data_dir, moment: str | datetime = "2026-02-15 00:00:00"):
     return upserts.upsert_table_as_of(upsert_log(spark, data_dir), moment)
 

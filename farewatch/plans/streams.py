@@ -15,11 +15,12 @@ from pyspark.sql import types as T
 
 from farewatch.operators.upserts import latest_per_key, parse_trip_value
 from farewatch.session import path_exists, run_folder
-from farewatch.sources.decode import FEEDS
+from farewatch.sources.decode import FEEDS, FeedSpec
 from farewatch.sources.tables import QUOTE_TABLES, UPSERT_TABLE
 from farewatch.streaming import jobs
 from farewatch.streaming.publish import upsert_view
 from farewatch.streaming.sources import table_stream
+from farewatch.streaming.sql import register_stream, start_statement
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -29,7 +30,7 @@ def _folders(spark: SparkSession, name: str, out: str | None, checkpoint: str |
     return out or f"{base}/out", checkpoint or f"{base}/checkpoint"
 
 
-def _latest_batch(spark: SparkSession, root: str, schema: str) -> DataFrame:
+def _latest_batch(spark: SparkSession, root: str, schema: str | T.StructType) -> DataFrame:
     """The rows written by the newest batch under ``root`` (empty when none)."""
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
@@ -66,7 +67,7 @@ LISTING_SCHEMA = "airline string, departure string, arrival string, flightno int
 
 
 def stream_quote_listing(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None,
-                         timeout_s=600):
+                         timeout_s=None):
     out, checkpoint = _folders(spark, "stream_quote_listing", out, checkpoint)
     rec = table_stream(spark, data_dir, "flight_quote_feed", max_files_per_trigger)
     jobs.await_all(jobs.start_quote_listing(rec, out, checkpoint, AVAILABLE_NOW), timeout_s)
@@ -93,14 +94,14 @@ HOURLY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
                               T.StructField("avg_price", T.DoubleType())])
 
 
-def stream_avg_fare(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=600):
+def stream_avg_fare(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=None):
     out, checkpoint = _folders(spark, "stream_avg_fare", out, checkpoint)
     rec = table_stream(spark, data_dir, "flight_usd_feed", max_files_per_trigger)
     jobs.await_all(jobs.start_avg_fare(rec, out, checkpoint, AVAILABLE_NOW), timeout_s)
     return upsert_view(spark, f"{out}/messages", AVG_FARE_SCHEMA)
 
 
-def avg_fare_changelog(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=600,
+def avg_fare_changelog(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=None,
                        show=False):
     out, checkpoint = _folders(spark, "avg_fare_changelog", out, checkpoint)
     rec = table_stream(spark, data_dir, "flight_usd_feed", max_files_per_trigger)
@@ -109,7 +110,7 @@ def avg_fare_changelog(spark, data_dir, out=None, checkpoint=None, max_files_per
                                                      "AVERAGE_PRICE int, CURRENCY string, batch_id bigint")
 
 
-def stream_cheapest_trip(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=600):
+def stream_cheapest_trip(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=None):
     out, checkpoint = _folders(spark, "stream_cheapest_trip", out, checkpoint)
     f = table_stream(spark, data_dir, "flight_usd_feed", max_files_per_trigger)
     h = table_stream(spark, data_dir, "hotel_usd_feed", max_files_per_trigger)
@@ -118,7 +119,7 @@ def stream_cheapest_trip(spark, data_dir, out=None, checkpoint=None, max_files_p
 
 
 def stream_daily_trip_avg(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None,
-                          timeout_s=600):
+                          timeout_s=None):
     out, checkpoint = _folders(spark, "stream_daily_trip_avg", out, checkpoint)
     f = table_stream(spark, data_dir, "flight_quote_feed", max_files_per_trigger)
     h = table_stream(spark, data_dir, "hotel_quote_feed", max_files_per_trigger)
@@ -131,7 +132,7 @@ PAIRS_SCHEMA = ("flight_partition int, flight_offset bigint, hotel_partition int
                 "TRIP_PRICE int")
 
 
-def stream_trip_pairs(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=600):
+def stream_trip_pairs(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=None):
     out, checkpoint = _folders(spark, "stream_trip_pairs", out, checkpoint)
     f = table_stream(spark, data_dir, "flight_usd_feed", max_files_per_trigger)
     h = table_stream(spark, data_dir, "hotel_usd_feed", max_files_per_trigger)
@@ -140,7 +141,7 @@ def stream_trip_pairs(spark, data_dir, out=None, checkpoint=None, max_files_per_
 
 
 def stream_upsert_latest(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None,
-                         timeout_s=600):
+                         timeout_s=None):
     out, checkpoint = _folders(spark, "stream_upsert_latest", out, checkpoint)
     log = table_stream(spark, data_dir, UPSERT_TABLE, max_files_per_trigger)
     jobs.await_all([jobs.start_upsert_latest(log, out, checkpoint, AVAILABLE_NOW)], timeout_s)
@@ -150,7 +151,7 @@ def stream_upsert_latest(spark, data_dir, out=None, checkpoint=None, max_files_p
 
 
 def stream_dedup_flight_quotes(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None,
-                               timeout_s=600):
+                               timeout_s=None):
     out, checkpoint = _folders(spark, "stream_dedup_flight_quotes", out, checkpoint)
     rec = table_stream(spark, data_dir, "flight_quote_feed", max_files_per_trigger)
     jobs.await_all([jobs.start_dedup_quotes(rec, out, checkpoint, AVAILABLE_NOW)], timeout_s)
@@ -158,7 +159,7 @@ def stream_dedup_flight_quotes(spark, data_dir, out=None, checkpoint=None, max_f
 
 
 def stream_latest_quote_per_flight(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None,
-                                   timeout_s=600):
+                                   timeout_s=None):
     out, checkpoint = _folders(spark, "stream_latest_quote_per_flight", out, checkpoint)
     rec = table_stream(spark, data_dir, "flight_quote_feed", max_files_per_trigger)
     jobs.await_all([jobs.start_latest_quote(rec, out, checkpoint, AVAILABLE_NOW)], timeout_s)
@@ -166,25 +167,26 @@ def stream_latest_quote_per_flight(spark, data_dir, out=None, checkpoint=None, m
 
 
 def hourly_avg_fare_window(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None,
-                           timeout_s=600):
+                           timeout_s=None):
     out, checkpoint = _folders(spark, "hourly_avg_fare_window", out, checkpoint)
     rec = table_stream(spark, data_dir, "flight_quote_feed", max_files_per_trigger)
     jobs.await_all([jobs.start_hourly_avg(rec, out, checkpoint, AVAILABLE_NOW)], timeout_s)
     return upsert_view(spark, f"{out}/messages", HOURLY_SCHEMA)
 
 
-def late_quote_drop(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=600,
+def late_quote_drop(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=None,
                     delay="2 hours"):
     out, checkpoint = _folders(spark, "late_quote_drop", out, checkpoint)
     rec = table_stream(spark, data_dir, "flight_quote_feed", max_files_per_trigger)
-    jobs.await_all([jobs.start_late_quote_windows(rec, out, checkpoint, AVAILABLE_NOW, delay)], timeout_s)
-    return _read_or_empty(spark, f"{out}/windows", HOURLY_SCHEMA)
+    # Stored files aren't in the order of arrival, so no window may close before all are read.
+    jobs.await_all([jobs.start_late_quote_windows(rec, out, checkpoint, AVAILABLE_NOW, delay, "3650 days")], timeout_s)
+    return upsert_view(spark, f"{out}/messages", HOURLY_SCHEMA)
 
 
 QUALITY_COLUMNS = ["topic", "table_rows", "messages", "decoded", "not_object", "bad_value", "resent"]
 
 
-def stream_feed_quality(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=600):
+def stream_feed_quality(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=None):
     out, checkpoint = _folders(spark, "stream_feed_quality", out, checkpoint)
     streams = {t: table_stream(spark, data_dir, t, max_files_per_trigger) for t in QUOTE_TABLES}
     jobs.await_all(jobs.start_feed_quality(streams, out, checkpoint, AVAILABLE_NOW), timeout_s)
@@ -197,7 +199,7 @@ def stream_feed_quality(spark, data_dir, out=None, checkpoint=None, max_files_pe
                     (F.col("with_payload") - F.coalesce("distinct_payloads", F.lit(0))).alias("resent"))
 
 
-def land_quote_feeds(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=600):
+def land_quote_feeds(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=None):
     out, checkpoint = _folders(spark, "land_quote_feeds", out, checkpoint)
     streams = {t: table_stream(spark, data_dir, t, max_files_per_trigger) for t in QUOTE_TABLES}
     jobs.await_all(jobs.start_landing(streams, out, checkpoint, AVAILABLE_NOW), timeout_s)
@@ -219,3 +221,19 @@ def land_quote_feeds(spark, data_dir, out=None, checkpoint=None, max_files_per_t
         F.sum(F.when(F.col("kind") == "landed", F.col("n")).otherwise(0)).alias("landed"),
         F.sum(F.when(F.col("kind") == "quarantined", F.col("n")).otherwise(0)).alias("quarantined")))
 
+
+
+CABIN_QUOTES = FeedSpec("cabin_quotes", "flight_quote_feed",
+                        (("airline", "string"), ("cabin", "string"), ("update_timestamp", "bigint")))
+CABIN_SQL = ("SELECT airline, cabin, COUNT(*) AS quotes, MAX(update_timestamp) AS last_update "
+             "FROM cabin_quotes GROUP BY airline, cabin")
+
+
+def declared_feed_sql(spark, data_dir, feed: FeedSpec = CABIN_QUOTES, statement: str = CABIN_SQL, out=None,
+                      checkpoint=None, max_files_per_trigger=None, timeout_s=None):
+    """The result of an aggregating statement over a feed declared by the caller, read as a stream."""
+    out, checkpoint = _folders(spark, "declared_feed_sql", out, checkpoint)
+    register_stream(table_stream(spark, data_dir, feed.table, max_files_per_trigger), feed)
+    result = spark.sql(statement)
+    jobs.await_all([start_statement(result, feed.name, f"{out}/result", checkpoint, AVAILABLE_NOW)], timeout_s)
+    return _latest_batch(spark, f"{out}/result", T.StructType([*result.schema, T.StructField("batch_id", T.LongType())]))

@@ -83,6 +83,19 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    p, fs = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the folders ``version=N`` under ``path`` that were written to the end, ascending."""
+    p, fs = _fs_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    numbers = sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
+    return [n for n in numbers if path_exists(spark, f"{path}/version={n}/_SUCCESS")]
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -9,7 +9,7 @@ via ``spark.jars.packages``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +20,17 @@ class BusSecurity:
     """SASL credentials and client settings given at run time."""
 
     username: str
-    password: str
+    password: str = field(repr=False)
     protocol: str = "SASL_SSL"
     mechanism: str = "PLAIN"
     dns_lookup: str | None = "use_all_dns_ips"
 
     def options(self) -> dict[str, str]:
+        def quoted(text: str) -> str:
+            return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
+
         jaas = ("org.apache.kafka.common.security.plain.PlainLoginModule required "
-                f'username="{self.username}" password="{self.password}";')
+                f"username={quoted(self.username)} password={quoted(self.password)};")
         opts = {"kafka.security.protocol": self.protocol, "kafka.sasl.mechanism": self.mechanism,
                 "kafka.sasl.jaas.config": jaas}
         if self.dns_lookup:

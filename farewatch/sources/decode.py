@@ -14,9 +14,7 @@ value.
 Every message has exactly one outcome: ``decoded``, ``not_object`` or
 ``bad_value``. Bad messages are routed to a quarantine instead of failing the
 job. Parsing is one ``from_json`` call per message, reading every declared
-field as text; the typed conversions are native column expressions, so the
-whole decode stays inside whole-stage code generation and Catalyst prunes the
-fields a query does not use.
+field as text; the typed conversions are native column expressions.
 """
 
 from __future__ import annotations
@@ -34,20 +32,15 @@ NOT_OBJECT = "not_object"
 BAD_VALUE = "bad_value"
 
 # A number written in plain decimal notation.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # How the JSON parser renders a JSON number of very large or small magnitude
 # when it is read as text (Java's Double.toString form, e.g. 1.7672256E12).
-RENDERED_FLOAT = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
+RENDERED_FLOAT = r"^-?[0-9]\.[0-9]+E-?[0-9]+\z"
 TRUE_TEXT = r"(?i)^\s*true\s*$"
-JSON_SPACE = " \t\n\r"
-
-_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
-          "double": T.DoubleType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType()}
 
 # Strict JSON for from_json: reject what the JSON standard rejects.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -68,9 +61,6 @@ class FeedSpec:
     def field_names(self) -> list[str]:
         return [f for f, _ in self.fields]
 
-    def schema(self) -> T.StructType:
-        return T.StructType([T.StructField(f, _TYPES[t]) for f, t in self.fields])
-
 
 # The four quote feeds and their declared message schemas.
 FLIGHT_USD = FeedSpec("flight_usd", "flight_usd_feed", (
@@ -89,20 +79,25 @@ FEEDS = {s.name: s for s in (FLIGHT_USD, HOTEL_USD, FLIGHT_QUOTES, HOTEL_QUOTES)
 FEEDS_BY_TABLE = {s.table: s for s in FEEDS.values()}
 
 
-def _integral(raw: Column, type_name: str) -> Column:
+def _is_rendered(raw: Column, payload: Column) -> Column:
+    """Whether ``raw`` is a JSON number as the parser writes it, and not text that stands quoted in the message."""
+    return raw.rlike(RENDERED_FLOAT) & ~F.contains(payload, F.concat(F.lit('"'), raw, F.lit('"')))
+
+
+def _integral(raw: Column, type_name: str, payload: Column) -> Column:
     """Truncate a numeric text toward zero; NULL when it is not a number or overflows."""
     plain = F.regexp_extract(raw, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
     rendered = raw.try_cast("double").try_cast("bigint")
-    value = F.when(raw.rlike(PLAIN_NUMBER), plain).when(raw.rlike(RENDERED_FLOAT), rendered)
+    value = F.when(raw.rlike(PLAIN_NUMBER), plain).when(_is_rendered(raw, payload), rendered)
     return value.try_cast("int") if type_name == "int" else value
 
 
-def _typed(raw: Column, type_name: str) -> tuple[Column, Column]:
+def _typed(raw: Column, type_name: str, payload: Column) -> tuple[Column, Column]:
     """(typed value, is-bad flag) for one field read as text."""
     if type_name in ("int", "bigint"):
-        value = _integral(raw, type_name)
+        value = _integral(raw, type_name, payload)
     elif type_name == "double":
-        value = F.when(raw.rlike(PLAIN_NUMBER) | raw.rlike(RENDERED_FLOAT), raw.try_cast("double"))
+        value = F.when(raw.rlike(PLAIN_NUMBER) | _is_rendered(raw, payload), raw.try_cast("double"))
     elif type_name == "boolean":
         return F.when(raw.isNotNull(), raw.rlike(TRUE_TEXT)), F.lit(False)
     else:
@@ -117,15 +112,17 @@ def parse_messages(records: DataFrame, spec: FeedSpec, keep: list[str] | None =
     of ``spec`` and ``outcome``. Rows are not de-duplicated here.
     """
     keep = list(records.columns) if keep is None else keep
-    text_schema = T.StructType([T.StructField(f, T.StringType()) for f in spec.field_names]
-                               + [T.StructField("_corrupt", T.StringType())])
-    parsed = records.select(*keep, F.from_json("payload", text_schema, _JSON_OPTIONS).alias("_j"),
-                            F.btrim(F.col("payload"), F.lit(JSON_SPACE)).alias("_body"))
-    is_object = (F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
-                 & F.col("_body").startswith("{") & F.col("_body").endswith("}"))
+    # The message is read as the first of two array elements. Only if it is exactly one JSON object does the array
+    # have two elements with the marker last. ``explode`` keeps later filters from parsing the message again.
+    element = T.StructType([T.StructField(f, T.StringType()) for f in (*spec.field_names, "_end")])
+    array = F.concat(F.lit("["), F.col("payload"), F.lit(',{"_end":"1"}]'))
+    parsed = records.select(*keep, F.col("payload").alias("_text"),
+                            F.explode(F.array(F.from_json(array, T.ArrayType(element), _JSON_OPTIONS))).alias("_a"))
+    message = F.get("_a", F.lit(0))
+    is_object = (F.size("_a") == 2) & message.isNotNull() & (F.get("_a", F.lit(1)).getField("_end") == "1")
     typed, bad_flags = [], []
     for name, type_name in spec.fields:
-        value, bad = _typed(F.col("_j").getField(name), type_name)
+        value, bad = _typed(message.getField(name), type_name, F.col("_text"))
         typed.append(value.alias(name))
         bad_flags.append(bad)
     any_bad = F.greatest(*bad_flags) if len(bad_flags) > 1 else bad_flags[0]
@@ -134,23 +131,19 @@ def parse_messages(records: DataFrame, spec: FeedSpec, keep: list[str] | None =
     return parsed.select(*keep, *typed, outcome.alias("outcome"))
 
 
-def decode_records(records: DataFrame, spec: FeedSpec, extra: tuple[str, ...] = (),
-                   dedup: bool = True) -> DataFrame:
+def decode_records(records: DataFrame, spec: FeedSpec, extra: tuple[str, ...] = (), dedup: bool = True,
+                   fields: tuple[str, ...] | None = None) -> DataFrame:
     """Typed rows of the good messages in ``records``.
 
-    Columns: ``topic_partition``, ``record_offset``, ``extra`` record columns
-    and the declared fields. With ``dedup`` the export copies of a record
-    collapse to one row; the de-duplication runs after decoding and projection,
-    so the shuffle carries only the decoded columns, never the raw payload.
-    Copies are whole-row equal, so a hash ``distinct`` over the projected
-    columns suffices (no sort-based first-value aggregate).
-    Jobs whose result is unchanged by repeated rows (min, max, latest, ...)
-    pass ``dedup=False`` and skip that shuffle.
+    Columns: ``topic_partition``, ``record_offset``, ``extra`` record columns and the declared fields, or only
+    ``fields`` of them. With ``dedup`` the export copies of a record collapse to one row. Copies are whole-row equal,
+    so that a hash ``distinct`` over the chosen columns does it, and the shuffle carries only those. Jobs whose result
+    is unchanged by repeated rows (min, max, latest, ...) pass ``dedup=False`` and skip that shuffle.
     """
     keep = [*RECORD_ID, *extra]
     good = (parse_messages(records, spec, keep=keep)
             .filter(F.col("outcome") == DECODED)
-            .select(*keep, *spec.field_names))
+            .select(*keep, *(fields or spec.field_names)))
     return good.distinct() if dedup else good
 
 

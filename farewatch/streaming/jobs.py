@@ -19,6 +19,9 @@ Design notes
 
 from __future__ import annotations
 
+import time
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,10 +54,10 @@ def _start(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, mode: st
 def start_quarantine(records: DataFrame, spec: FeedSpec, out: str, checkpoint: str,
                      trigger: Trigger, dedup: bool = True) -> StreamingQuery:
     """Append every undecodable message of a stream, with its reason, to ``out``."""
-    parsed = parse_messages(records, spec, keep=[*RECORD_ID, "record_ts", "payload"])
-    if dedup:
-        parsed = parsed.dropDuplicates(RECORD_ID)
-    bad = parsed.filter(F.col("outcome") != DECODED).select(
+    bad = parse_messages(records, spec, keep=[*RECORD_ID, "payload"]).filter(F.col("outcome") != DECODED)
+    if dedup:  # the state holds bad messages only
+        bad = bad.dropDuplicates(RECORD_ID)
+    bad = bad.select(
         F.lit(spec.table).alias("topic"), *RECORD_ID, F.col("outcome").alias("reason"), "payload")
     return _start(bad, f"quarantine_{spec.name}", checkpoint, trigger, path=out)
 
@@ -114,10 +117,11 @@ def start_cheapest_trip(flight_records: DataFrame, hotel_records: DataFrame, out
 
     One streaming aggregate keeps the minimum per flight route and per hotel
     city; each trigger joins the two summaries and publishes changed routes.
+    Repeated records don't change a minimum and need no state of their own.
     """
-    f = decoded_stream(flight_records, FLIGHT_USD, dedup=dedup).select(
+    f = decoded_stream(flight_records, FLIGHT_USD, dedup=False).select(
         F.lit("f").alias("side"), "DEPARTURE", "ARRIVAL", "CURRENCY", F.col("PRICE_USD").alias("price"))
-    h = decoded_stream(hotel_records, HOTEL_USD, dedup=dedup).filter(F.col("CITY").isNotNull()).select(
+    h = decoded_stream(hotel_records, HOTEL_USD, dedup=False).filter(F.col("CITY").isNotNull()).select(
         F.lit("h").alias("side"), F.col("CITY").alias("ARRIVAL"), F.col("PRICE_USD").alias("price"))
     summary = (_tagged_union(f, h).groupBy("side", "DEPARTURE", "ARRIVAL", "CURRENCY")
                .agg(F.min("price").alias("low")))
@@ -220,22 +224,25 @@ def start_hourly_avg(records: DataFrame, out: str, checkpoint: str, trigger: Tri
     return _start(state, "hourly_avg", checkpoint, trigger, "update", handler)
 
 
-def start_late_quote_windows(records: DataFrame, out: str, checkpoint: str, trigger: Trigger,
-                             delay: str = "2 hours") -> StreamingQuery:
-    """Hourly fare windows with bounded state.
+def start_late_quote_windows(records: DataFrame, out: str, checkpoint: str, trigger: Trigger, delay: str = "2 hours",
+                             disorder: str = "1 day") -> StreamingQuery:
+    """Hourly fare windows without late quotes, with bounded state.
 
-    A watermark trails the newest quote time by ``delay``; quotes older than
-    the watermark are dropped and a window is emitted once, when the
-    watermark passes its end, after which its state is freed.
+    A quote is late if its record arrived more than ``delay`` after the quote's own time, whatever else has arrived.
+    Windows are published as upserts while they change. Their state is freed when the newest quote is ``delay`` plus
+    ``disorder`` past their end; ``disorder`` is how far records may be read out of the order of their arrival.
     """
-    d = decoded_stream(records, FLIGHT_QUOTES, extra=("record_ts",), dedup=False).filter(
-        F.col("update_timestamp").isNotNull()).withColumn("_t", epoch_ms_ts("update_timestamp"))
-    d = d.withWatermark("_t", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+    d = decoded_stream(records, FLIGHT_QUOTES, extra=("record_ts",), dedup=False).withColumn(
+        "_t", epoch_ms_ts("update_timestamp"))
+    d = d.filter(F.col("_t") >= F.col("record_ts") - F.expr(f"INTERVAL {delay}"))
+    d = d.withWatermark("_t", f"{delay} {disorder}").dropDuplicatesWithinWatermark(RECORD_ID)
     agg = (d.groupBy(F.window("_t", "1 hour").alias("w"), *quotes.ROUTE)
            .agg(F.count(F.lit(1)).alias("quotes"), F.avg("price").alias("avg_price"))
            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    *quotes.ROUTE, "quotes", "avg_price"))
-    return _start(agg, "late_quote_windows", checkpoint, trigger, path=f"{out}/windows")
+    handler = UpsertPublisher(out, ["window_start", *quotes.ROUTE],
+                              ["window_start", "window_end", *quotes.ROUTE, "quotes", "avg_price"])
+    return _start(agg, "late_quote_windows", checkpoint, trigger, "update", handler)
 
 
 def _outcomes(records: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -304,25 +311,31 @@ def start_landing(records_by_table: dict[str, DataFrame], out: str, checkpoint:
             bad = batch.filter(F.col("outcome") != DECODED).select(
                 F.lit(spec.table).alias("topic"), *RECORD_ID, "record_ts",
                 F.col("outcome").alias("reason"), "payload", "record_date", "batch_id")
+            batch.persist(StorageLevel.DISK_ONLY)  # both writes come from one run of the stateful plan
             for df, path in ((good, f"{out}/typed/{spec.name}"), (bad, f"{out}/quarantine/{spec.name}")):
                 (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("record_date", "batch_id").parquet(path))
+            batch.unpersist()
 
         queries.append(_start(parsed, f"land_{spec.name}", checkpoint, trigger, "append", handler))
     return queries
 
 
-def await_all(queries: list[StreamingQuery], timeout_s: float = 600) -> None:
-    """Wait for finite (available-now) runs to end; stop and fail if one does not."""
-    import time
-
-    deadline = time.monotonic() + timeout_s
-    for q in queries:
-        remaining = max(1.0, deadline - time.monotonic())
-        done = q.awaitTermination(remaining)
-        if not done:
-            for other in queries:
-                other.stop()
-            raise TimeoutError(f"streaming query {q.name} did not finish in {timeout_s}s")
-        if q.exception() is not None:
-            raise q.exception()
+def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
+    """Wait until all queries have ended. If one fails, or after ``timeout_s`` seconds (default: no limit), the others
+    are stopped and the error is raised."""
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
+    try:
+        while running := [q for q in queries if q.isActive]:
+            if deadline is not None and time.monotonic() > deadline:
+                raise TimeoutError(f"{running[0].name} did not finish in {timeout_s} s")
+            if any(q.exception() is not None for q in queries if q not in running):
+                break
+            running[0].awaitTermination(0.2)
+        for q in queries:
+            if not q.isActive and (error := q.exception()) is not None:
+                raise error
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()

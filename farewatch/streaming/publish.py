@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farewatch.operators.upserts import latest_per_key
-from farewatch.session import path_exists
+from farewatch.session import delete_folder, path_exists
 from farewatch.sinks.messages import encode_upserts, write_messages
 
 
@@ -72,6 +72,7 @@ class SnapshotPublisher(UpsertPublisher):
                  combine: Callable[[DataFrame], DataFrame], **kw):
         super().__init__(out, key, value, **kw)
         self.combine = combine
+        self._written: dict[int, list[str]] = {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -83,6 +84,11 @@ class SnapshotPublisher(UpsertPublisher):
         prev_path = batch_path(f"{self.out}/result", batch_id - 1)
         changed = current.subtract(spark.read.parquet(prev_path)) if path_exists(spark, prev_path) else current
         self.publish(changed, batch_id)
+        self._written[batch_id] = [state_path, result_path]
+        # A retried batch needs the result before it; older ones that this run wrote can go.
+        for old in [b for b in self._written if b < batch_id - 1]:
+            for path in self._written.pop(old):
+                delete_folder(spark, path)
 
 
 def changelog_rows(current: DataFrame, previous: DataFrame | None, key: list[str]) -> DataFrame:
