@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from farewatch.llm.components import components
 from farewatch.llm.groups import roots, runs
-from farewatch.llm.storage import store
+from farewatch.llm.storage import prepare_workers, store
 from farewatch.llm.words import hash_words, mix, slices
-from farewatch.session import ship_package
 
 BAND, BANDS = 4, 24
 REGISTERS = BAND * BANDS
@@ -190,7 +189,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     ``kept`` marks the rows that have it. Texts without words and null texts are linked with nothing. Rows that share
     an id count as one document and are kept or not together; rows without an id are kept and linked with nothing.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("_id"), F.col(text_column).alias("_text"))
     signed = store(_signatures(texts, shingle_words), "signatures")
     usable = signed.filter("_id is not null and n_shingles > 0")

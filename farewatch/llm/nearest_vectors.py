@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.llm.groups import runs
-from farewatch.llm.storage import store
-from farewatch.session import ship_package
+from farewatch.llm.storage import prepare_workers, store
 
 SHARD, QUERY_BLOCK, LEAF = 8192, 4096, 128
 
@@ -105,7 +104,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     Scores are exact for whole-number components while sums stay below 2^53. Every row is compared or excluded by its
     bound: queries travel in blocks to every shard.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
 
     def table(rows: DataFrame, name: str) -> DataFrame:
         return store(rows.filter(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull())

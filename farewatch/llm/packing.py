@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from farewatch.llm.storage import prepare_workers
 from farewatch.llm.tokens import encoder
 from farewatch.llm.words import slices
-from farewatch.session import ship_package
 
 AFTER_SENTENCE, INSIDE_SENTENCE = 4.0, 16.0
 STRIDE = 32
@@ -98,7 +98,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: i
     own sequences, so nothing is shuffled. Null and empty texts give the end token alone; repeated rows are packed
     each; other columns are ignored. ``vocabulary`` is a file that every executor can read.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     id_type = docs.schema[id_column].dataType
     schema = T.StructType([
         T.StructField(id_column, id_type), T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
@@ -140,7 +140,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: i
 
         for batch in batches:
             name_type = batch.schema.field(0).type
-            for part in slices(batch, text_column):
+            for part in slices(batch, text_column, 1 << 20):
                 for name, ids in zip(part.column(0).to_pylist(), encode.encode(part.column(1).to_pylist())):
                     names.append(name)
                     sizes.append(len(ids) // 4 + 1)

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farewatch.llm.storage import store
+from farewatch.llm.storage import prepare_workers, store
 from farewatch.llm.words import Spans, hash_lines, slices, span_hashes
-from farewatch.session import ship_package
 
 
 def chunk_lines(lines: Spans) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +74,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     whole are treated alike and don't count as repeats of each other; ids may repeat with other texts. All other
     columns are kept as they are; a column named ``removed_lines`` is replaced. An empty table gives an empty result.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     keyed = docs.drop("removed_lines").withColumns({
         "_doc": F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash")),
         "_text": F.col(text_column)})

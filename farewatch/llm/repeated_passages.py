@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewatch.llm.storage import store
+from farewatch.llm.storage import prepare_workers, store
 from farewatch.llm.words import WORD_PATTERN, hash_words, mix, slices, span_hashes
-from farewatch.session import ship_package
 
 ANCHOR_WORDS = 5
 _WORD = re.compile(WORD_PATTERN.encode())
@@ -136,7 +135,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str =
     without an id come before all others; rows that repeat as a whole are treated alike and don't count as repeats of
     each other; other texts of the same id count as separate documents in a fixed order.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     no_id = -2**63
     texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(no_id)).alias("_id"),
                         F.col(text_column).alias("_text"))

@@ -1,10 +1,20 @@
-"""Intermediate tables in the shared checkpoint folder."""
+"""Intermediate tables in the shared checkpoint folder, and settings for Python workers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from farewatch.session import run_folder
+from farewatch.session import run_folder, ship_package
+
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable on executors. Documents are long, so unless the session sets another size, Python
+    gets 2,000 rows at a time instead of Spark's default of 10,000."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH) == "10000":
+        spark.conf.set(_BATCH, "2000")
 
 
 def store(rows: DataFrame, name: str) -> DataFrame:

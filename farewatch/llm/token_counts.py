@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farewatch.llm.storage import prepare_workers
 from farewatch.llm.tokens import Encoder, encoder
 from farewatch.llm.words import slices
-from farewatch.session import ship_package
 
 SEGMENT = 1000
 _CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -108,7 +108,7 @@ def count_tokens(docs: DataFrame, edits: DataFrame, vocabulary: str, id_column:
     take no part, a null length is 0 and a null replacement is empty. Rows that share an id get the same edits. Other
     columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     step = F.struct(F.col("position").cast("long").alias("position"), F.col("start").cast("long").alias("start"),
                     F.coalesce("length", F.lit(0)).cast("long").alias("length"),
                     F.coalesce("replacement", F.lit("")).alias("replacement"))

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farewatch.llm.storage import prepare_workers
 from farewatch.llm.tokens import encoder
 from farewatch.llm.words import slices
-from farewatch.session import ship_package
 
 BLOCK = 1 << 22
 _BYTES = np.arange(4, dtype=np.uint8)
@@ -64,7 +64,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     are ordered by a hash of their text. Other columns are ignored; an empty table gives an empty token table.
     ``path`` must be visible to all executors, and every executor must be able to read the file ``vocabulary``.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = T.StructType([
         T.StructField("part", T.IntegerType()), T.StructField("block", T.IntegerType()),
         T.StructField("start", T.LongType()), T.StructField("doc_ids", T.ArrayType(docs.schema[id_column].dataType)),
@@ -87,7 +87,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
         for batch in batches:
             name_type = batch.schema.field(0).type
-            for some in slices(batch, text_column):
+            for some in slices(batch, text_column, 1 << 20):
                 for name, ids in zip(some.column(0).to_pylist(), encode.encode(some.column(1).to_pylist())):
                     names.append(name)
                     lengths.append(len(ids) // 4 + 1)
@@ -108,7 +108,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a token table: ``doc_id``, ``start`` (tokens of all documents before it) and ``ids`` (its tokens
     as little-endian unsigned 32-bit integers, the end token included)."""
-    ship_package(spark)
+    prepare_workers(spark)
     stored = spark.read.parquet(path)
     id_type = stored.schema["doc_ids"].dataType.elementType
     # One row per task that wrote the table.

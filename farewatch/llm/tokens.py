@@ -44,28 +44,40 @@ class Encoder:
         self._cut = self.tokenizer.pre_tokenizer
         # Takes pieces as they are, without cutting them again.
         self._no_cut = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._begins = self._tokens_with(0, chr(256 + 32))  # byte-level vocabularies write a space as a later character
         self._pieces: dict[str, bytes] = {}
 
+    def _tokens_with(self, place: int, characters: str) -> np.ndarray:
+        """For each id, whether its token has one of ``characters`` at ``place``."""
+        has = np.zeros(self.tokenizer.get_vocab_size() + 1, dtype=bool)
+        has[[i for token, i in self.tokenizer.get_vocab().items() if token[place] in characters]] = True
+        return has
+
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token ends in a full stop, exclamation or question mark or a line feed."""
-        ends = np.zeros(self.tokenizer.get_vocab_size() + 1, dtype=bool)
-        line_feed = chr(256 + 10)  # byte-level vocabularies write control bytes as later characters
-        ends[[i for token, i in self.tokenizer.get_vocab().items() if token[-1] in ".!?" + line_feed]] = True
-        return ends
+        return self._tokens_with(-1, ".!?" + chr(256 + 10))
 
     def _learn(self, pieces: list[str]) -> None:
         self.tokenizer.pre_tokenizer = self._no_cut
-        for i in range(0, len(pieces), 4096):
-            part = pieces[i:i + 4096]
+        # A word with a space before it has no other space: its first token is the only one that begins with one.
+        spaced = [p for p in pieces if p[0] == " " and not p.isspace()]
+        for i in range(0, len(spaced), 4096):
+            part = spaced[i:i + 4096]
+            ids = np.array(self.tokenizer.encode_batch_fast([part], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+            self._keep(part, ids, np.append(np.flatnonzero(self._begins[ids])[1:], len(ids)))
+        for i in range(0, len(rest := [p for p in pieces if p[0] != " " or p.isspace()]), 4096):
+            part = rest[i:i + 4096]
             found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            ends = np.searchsorted(np.array(found.word_ids), np.arange(len(part)), side="right") * 4
-            a = 0
-            for piece, b in zip(part, ends.tolist()):
-                self._pieces[piece] = ids[a:b]
-                a = b
+            self._keep(part, np.array(found.ids, "<u4"),
+                       np.searchsorted(np.array(found.word_ids), np.arange(len(part)), side="right"))
         self.tokenizer.pre_tokenizer = self._cut
 
+    def _keep(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        data, a = ids.tobytes(), 0
+        for piece, b in zip(pieces, (4 * ends).tolist(), strict=True):
+            self._pieces[piece] = data[a:b]
+            a = b
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null counts as an empty text."""
         cut = [None if t and _OTHER.search(t) else _PIECE.findall(t or "") for t in texts]

@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farewatch.llm.storage import prepare_workers
 from farewatch.llm.words import hash_beginnings, hash_words, slices
-from farewatch.session import ship_package
 
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
 
@@ -194,7 +194,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, text_column: str = "t
                     ) -> DataFrame:
     """``docs`` with ``score`` (from 0 to 1) and ``is_toxic`` (whether it reaches its language's threshold); columns of
     those names are replaced."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
