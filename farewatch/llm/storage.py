@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewatch.session import run_folder, ship_package
 
-_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Rows and bytes that Python workers get at a time: Spark's defaults, and those for documents.
+_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "2000"),
+            "spark.sql.execution.arrow.maxBytesPerBatch": (None, str(4 << 20))}
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Make this package importable on executors. Documents are long, so unless the session sets another size, Python
-    gets 2,000 rows at a time instead of Spark's default of 10,000."""
+    """Make this package importable on executors. Documents are long, and some very long, so unless the session sets
+    other sizes, Python gets at most 2,000 rows and about 4 MB at a time."""
     ship_package(spark)
-    if spark.conf.get(_BATCH) == "10000":
-        spark.conf.set(_BATCH, "2000")
+    for name, (default, size) in _BATCHES.items():
+        if spark.conf.get(name, None) in (default, None):
+            spark.conf.set(name, size)
 
 
 def store(rows: DataFrame, name: str) -> DataFrame:
