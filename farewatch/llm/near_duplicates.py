@@ -199,9 +199,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     banded = firsts.select("_id", F.explode("_bands").alias("_band"))
     crowded = _blocked(banded, "_band", "_id").join(firsts.select("_id", "_registers"), "_id")
-    families = store(components(_link(crowded, lambda rows: estimated_links(
+    families = components(_link(crowded, lambda rows: estimated_links(
         np.frombuffer(b"".join(rows.column("_registers").to_pylist()), np.uint16).reshape(-1, REGISTERS),
-        percent / 100))), "families")
+        percent / 100)))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
