@@ -19,6 +19,12 @@ from farewatch.functions.columns import utc_date_of_ms
 ROUTE = ["departure", "arrival", "currency"]
 
 
+def dated_prices(flights: DataFrame) -> DataFrame:
+    """Priced quotes of complete routes with their ``quote_date``."""
+    return (flights.dropna(subset=["price", "update_timestamp", *ROUTE])
+            .select(*ROUTE, "price", utc_date_of_ms("update_timestamp").alias("quote_date")))
+
+
 def fare_forecast(flights: DataFrame, start: str = "2026-03-18", end: str = "2026-03-31",
                   min_quotes: int = 30) -> DataFrame:
     """Predicted daily average price for each busy route and each day from ``start`` to ``end``.
@@ -27,11 +33,7 @@ def fare_forecast(flights: DataFrame, start: str = "2026-03-18", end: str = "202
     least ``min_quotes`` training quotes. Prices below 1 count as 1.
     """
     start_d, end_d = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-    q = (flights.filter(F.col("price").isNotNull() & F.col("update_timestamp").isNotNull()
-                        & F.col("departure").isNotNull() & F.col("arrival").isNotNull()
-                        & F.col("currency").isNotNull())
-         .withColumn("quote_date", utc_date_of_ms("update_timestamp"))
-         .filter(F.col("quote_date") < F.lit(start_d))
+    q = (dated_prices(flights).filter(F.col("quote_date") < F.lit(start_d))
          .select(*ROUTE, F.unix_date("quote_date").cast("double").alias("x"),
                  F.log(F.greatest("price", F.lit(1)).cast("double")).alias("y")))
     per = q.groupBy(*ROUTE).agg(
@@ -48,3 +50,25 @@ def fare_forecast(flights: DataFrame, start: str = "2026-03-18", end: str = "202
             .select(*ROUTE, "quote_date",
                     F.exp(F.col("my") + F.col("b") * (F.unix_date("quote_date") - F.col("mx")))
                     .alias("predicted_avg_price")))
+
+
+def forecast_accuracy(flights: DataFrame, start: str = "2026-03-18", end: str = "2026-03-31",
+                      min_quotes: int = 30) -> DataFrame:
+    """Mean absolute error of ``fare_forecast``, and of predicting each route's mean training price, by how many quotes
+    a route had to learn from: classes from ``min_quotes`` on, each twice as wide as the one before."""
+    prices = dated_prices(flights)
+    size_from = F.expr(f"shiftleft({min_quotes}L, length(bin(n div {min_quotes})) - 1)")
+    trained = (prices.filter(F.col("quote_date") < start).groupBy(*ROUTE)
+               .agg(F.count("*").alias("n"), F.avg("price").alias("mean")).filter(F.col("n") >= min_quotes)
+               .select(*ROUTE, "mean", size_from.alias("size_from")))
+    actual = prices.filter(F.col("quote_date").between(start, end)).groupBy(*ROUTE, "quote_date").agg(
+        F.avg("price").alias("actual"), F.count("*").alias("quotes"))
+    routes = (fare_forecast(flights, start, end, min_quotes).join(actual, [*ROUTE, "quote_date"]).join(trained, ROUTE)
+              .groupBy("size_from", *ROUTE).agg(
+                  F.count("*").alias("days"), F.sum("quotes").alias("quotes"),
+                  F.sum(F.abs(F.col("mean") - F.col("actual"))).alias("baseline"),
+                  F.sum(F.abs(F.col("predicted_avg_price") - F.col("actual"))).alias("forecast")))
+    return routes.groupBy("size_from").agg(
+        F.count("*").alias("routes"), F.sum("days").alias("scored_days"), F.sum("quotes").alias("quotes"),
+        (F.sum("baseline") / F.sum("days")).alias("baseline_error"),
+        (F.sum("forecast") / F.sum("days")).alias("forecast_error"))

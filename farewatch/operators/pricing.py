@@ -10,7 +10,7 @@ the quotes, hot cities cost nothing extra (partial aggregation absorbs them
 before the shuffle) and adaptive execution broadcasts the summaries once
 their measured size is small. Only the pair-listing jobs, whose output *is*
 the pairs, run the equi-join on the raw messages; a hot city there is
-salted across tasks (``farewatch.operators.skew``).
+split over tasks (``farewatch.operators.skew``).
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from farewatch.functions.columns import pair_mean, truncated_avg, utc_date_of_ms, utc_date_of_ts
 from farewatch.operators.hotels import KEY, with_attributes
-from farewatch.operators.skew import salted_pair_join
+from farewatch.operators.skew import pair_join, stream_pair_join
 
 ROUTE_USD = ["DEPARTURE", "ARRIVAL", "CURRENCY"]
+FLIGHT_ID, HOTEL_ID = ["flight_partition", "flight_offset"], ["hotel_partition", "hotel_offset"]
 
 
 # --------------------------------------------------------------------------
@@ -67,22 +68,22 @@ def cheapest_trip(flights: DataFrame, hotels: DataFrame) -> DataFrame:
     return cheapest_trip_from_summaries(flight_usd_min(flights), hotel_usd_min(hotels))
 
 
-def trip_pairs(flights: DataFrame, hotels: DataFrame, salt_hot_keys: bool = True) -> DataFrame:
+def trip_pairs(flights: DataFrame, hotels: DataFrame, stream_parts: int | None = None) -> DataFrame:
     """Every pairing of a USD flight fare with a hotel price in its arrival city.
 
-    ``salt_hot_keys`` spreads hot cities over tasks (batch); a streaming join
-    keeps both sides in its state store instead and passes False.
+    For streams, ``stream_parts`` says over how many tasks the flights of a city are spread; tables are split by their
+    number of pairs.
     """
     f = flights.filter(F.col("ARRIVAL").isNotNull()).select(
         F.col("topic_partition").alias("flight_partition"), F.col("record_offset").alias("flight_offset"),
         "DEPARTURE", "ARRIVAL", "CURRENCY", F.col("PRICE_USD").alias("flight_price"))
     h = hotels.filter(F.col("CITY").isNotNull()).select(
         F.col("topic_partition").alias("hotel_partition"), F.col("record_offset").alias("hotel_offset"),
-        "CITY", F.col("PRICE_USD").alias("hotel_price"))
-    if salt_hot_keys:
-        pairs = salted_pair_join(f, h, "ARRIVAL", "CITY", F.xxhash64("flight_partition", "flight_offset"))
+        F.col("CITY").alias("ARRIVAL"), F.col("PRICE_USD").alias("hotel_price"))
+    if stream_parts:
+        pairs = stream_pair_join(f, h, ["ARRIVAL"], FLIGHT_ID, stream_parts)
     else:
-        pairs = f.join(h, f["ARRIVAL"] == h["CITY"], "inner")
+        pairs = pair_join(f, h, ["ARRIVAL"], FLIGHT_ID, HOTEL_ID)
     return pairs.select(
         "flight_partition", "flight_offset", "hotel_partition", "hotel_offset", "DEPARTURE", "ARRIVAL",
         "CURRENCY", "flight_price", "hotel_price",
@@ -164,9 +165,8 @@ def trip_pairs_packed_key(flights: DataFrame, hotels: DataFrame) -> DataFrame:
         "departure", "arrival", F.col("price").alias("f_price"))
     h = hotel_cities(hotels).select(
         F.col("topic_partition").alias("hotel_partition"), F.col("record_offset").alias("hotel_offset"),
-        "city", F.col(KEY).alias("hotel_key"), F.col("price").alias("h_price"))
-    spread = F.xxhash64("flight_partition", "flight_offset")
-    return salted_pair_join(f, h, "arrival", "city", spread).select(
+        F.col("city").alias("arrival"), F.col(KEY).alias("hotel_key"), F.col("price").alias("h_price"))
+    return pair_join(f, h, ["arrival"], FLIGHT_ID, HOTEL_ID).select(
         "flight_partition", "flight_offset", "hotel_partition", "hotel_offset", "departure", "arrival",
         "hotel_key", (F.col("f_price").cast("double") + F.col("h_price")).alias("trip_price"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.functions.columns import hour_floor, utc_date_of_ts
@@ -53,28 +53,33 @@ def hourly_volume(records: DataFrame, topic: str) -> DataFrame:
 def lag_stats(decoded: DataFrame, topic: str) -> DataFrame:
     """Delivery lag (arrival minus quote time) per UTC day of arrival.
 
-    Exact nearest-rank quantiles without holding a day's lags in memory:
-    lags are first counted per (day, lag) value, then a running count over
-    the sorted values finds the smallest lag whose cumulative count reaches
-    ``q * n``. The running window streams sorted rows and spills.
+    Exact nearest-rank quantiles in two steps, so that no task puts all lags of a day in order. Running counts over
+    bins of 65,536 ms show which bin holds each quantile, and running counts within those bins find the lag itself.
+    A time so odd that the lag overflows counts as the longest lag.
     """
-    d = (decoded.filter(F.col("update_timestamp").isNotNull())
-         .select(utc_date_of_ts("record_ts").alias("record_date"),
-                 (F.unix_millis("record_ts") - F.col("update_timestamp")).alias("lag_ms")))
-    counts = d.groupBy("record_date", "lag_ms").agg(F.count(F.lit(1)).alias("c"))
-    w_day = Window.partitionBy("record_date")
-    w_run = w_day.orderBy("lag_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts.withColumn("cum", F.sum("c").over(w_run))
-              .withColumn("n", F.sum("c").over(w_day)))
-    # cum / n >= q, in exact integer arithmetic
-    reaches_p50 = F.col("cum") * 2 >= F.col("n")
-    reaches_p99 = F.col("cum") * 100 >= F.col("n") * 99
-    return ranked.groupBy("record_date").agg(
-        F.first("n").alias("messages"),
-        F.min(F.when(reaches_p50, F.col("lag_ms"))).alias("p50_lag_ms"),
-        F.min(F.when(reaches_p99, F.col("lag_ms"))).alias("p99_lag_ms"),
-        F.max("lag_ms").alias("max_lag_ms"),
-        (F.sum(F.when(F.col("lag_ms") > 3_600_000, F.col("c")).otherwise(0))
-         / F.first("n")).alias("late_share"),
-    ).select(F.lit(topic).alias("topic"), "record_date", "messages", "p50_lag_ms", "p99_lag_ms",
-             "max_lag_ms", "late_share")
+    lag = F.coalesce(F.try_subtract(F.unix_millis("record_ts"), F.col("update_timestamp")), F.lit(2**63 - 1))
+    lags = (decoded.filter(F.col("update_timestamp").isNotNull())
+            .groupBy(utc_date_of_ts("record_ts").alias("record_date"), lag.alias("lag_ms"))
+            .agg(F.count("*").alias("c")).withColumn("bin", F.shiftright("lag_ms", 16)))
+    day = Window.partitionBy("record_date")
+    bins = (lags.groupBy("record_date", "bin").agg(
+        F.sum("c").alias("in_bin"), F.max("lag_ms").alias("longest"),
+        F.sum(F.when(F.col("lag_ms") > 3_600_000, F.col("c")).otherwise(0)).alias("late"))
+        .withColumn("n", F.sum("in_bin").over(day))
+        .withColumn("before", F.sum("in_bin").over(day.orderBy("bin")) - F.col("in_bin")))
+
+    def reaches(count: Column, percent: int) -> Column:
+        return count * 100 >= F.col("n") * percent
+
+    def holds(percent: int) -> Column:
+        return reaches(F.col("before") + F.col("in_bin"), percent) & ~reaches(F.col("before"), percent)
+
+    held = bins.filter(holds(50) | holds(99)).select("record_date", "bin", "n", "before")
+    upto = F.col("before") + F.sum("c").over(Window.partitionBy("record_date", "bin").orderBy("lag_ms"))
+    quantiles = (lags.join(held, ["record_date", "bin"]).withColumn("upto", upto).groupBy("record_date").agg(
+        *[F.min(F.when(reaches(F.col("upto"), p), F.col("lag_ms"))).alias(f"p{p}_lag_ms") for p in (50, 99)]))
+    days = bins.groupBy("record_date").agg(
+        F.sum("in_bin").alias("messages"), F.max("longest").alias("max_lag_ms"),
+        (F.sum("late") / F.sum("in_bin")).alias("late_share"))
+    return days.join(quantiles, "record_date").select(
+        F.lit(topic).alias("topic"), "record_date", "messages", "p50_lag_ms", "p99_lag_ms", "max_lag_ms", "late_share")

@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from farewatch.operators import hotels as hotel_ops
 from farewatch.operators import pricing, quality, quotes, routes, transforms, trip_table, upserts
+from farewatch.operators import price_history
 from farewatch.operators.forecast import fare_forecast as _fare_forecast
+from farewatch.operators.forecast import forecast_accuracy
 from farewatch.session import run_folder
 from farewatch.sinks.messages import encode_appends, encode_upserts, read_messages, write_messages
 from farewatch.sources.decode import (FEEDS, FLIGHT_QUOTES, FLIGHT_USD, HOTEL_QUOTES, HOTEL_USD,
@@ -157,6 +159,13 @@ def trip_pairs(spark, data_dir):
     return pricing.trip_pairs(decoded(spark, data_dir, "flight_usd"), decoded(spark, data_dir, "hotel_usd"))
 
 
+def cheapest_trip_history(spark, data_dir):
+    """When each route's cheapest trip was first known, and each time it fell."""
+    return price_history.cheapest_trip_history(
+        decoded(spark, data_dir, "flight_usd", extra=("record_ts",), dedup=False),
+        decoded(spark, data_dir, "hotel_usd", extra=("record_ts",), dedup=False))
+
+
 def trip_pair_counts(spark, data_dir):
     return pricing.trip_pair_counts(decoded(spark, data_dir, "flight_usd"), decoded(spark, data_dir, "hotel_usd"))
 
@@ -183,6 +192,13 @@ def trip_pairs_packed_key(spark, data_dir):
                                          decoded(spark, data_dir, "hotel_quotes"))
 
 
+def hot_city_pairs(spark, data_dir):
+    """Every flight quote with every hotel of its arrival city at the price known at that moment."""
+    return price_history.known_price_pairs(
+        decoded(spark, data_dir, "flight_quotes", extra=("record_ts",), fields=ROUTE_PRICE),
+        decoded(spark, data_dir, "hotel_quotes", extra=("record_ts",), fields=(hotel_ops.KEY, "price")))
+
+
 def cheapest_trip_details(spark, data_dir):
     return pricing.cheapest_trip_details(decoded(spark, data_dir, "flight_quotes", dedup=False),
                                          decoded(spark, data_dir, "hotel_quotes", dedup=False))
@@ -268,6 +284,11 @@ def fare_forecast(spark, data_dir):
     return _fare_forecast(decoded(spark, data_dir, "flight_quotes"))
 
 
+def fare_forecast_accuracy(spark, data_dir):
+    """Errors of the daily fare forecast by the number of quotes that a route had to learn from."""
+    return forecast_accuracy(decoded(spark, data_dir, "flight_quotes", fields=(*ROUTE_PRICE, "update_timestamp")))
+
+
 # ---- places ------------------------------------------------------------------------------------
 
 def _arrival_counts(spark, data_dir):
@@ -313,6 +334,30 @@ def city_spelling_mismatches(spark, data_dir):
     return j.select("arrival", "hotel_city", "flight_quotes", "hotel_quotes")
 
 
+def place_directory(spark, data_dir):
+    """Every spelling of a place in the four quote topics, with the place's most mentioned one.
+
+    Spellings that are equal without white space, case and the way accents are composed name one place.
+    """
+    from farewatch.functions.columns import normal_form_udf
+    from farewatch.session import ship_package
+
+    ship_package(spark)
+    flights = _union([decoded(spark, data_dir, feed, fields=ends).select(F.explode(F.array(*ends)).alias("spelling"))
+                      for feed, ends in (("flight_usd", ("DEPARTURE", "ARRIVAL")), ("flight_quotes", ("departure", "arrival")))])
+    hotels = decoded(spark, data_dir, "hotel_usd", fields=("CITY",)).select(F.col("CITY").alias("spelling")).unionByName(
+        hotel_ops.with_attributes(decoded(spark, data_dir, "hotel_quotes", fields=(hotel_ops.KEY,)))
+        .select(F.col("city").alias("spelling")))
+    spellings = (flights.withColumn("flight", F.lit(1)).unionByName(hotels, allowMissingColumns=True)
+                 .filter("spelling is not null").groupBy("spelling")
+                 .agg(F.count("flight").alias("flight_mentions"), F.count("*").alias("mentions"))
+                 .withColumn("place", F.replace(normal_form_udf("spelling"), F.lit(" "), F.lit("")))
+                 .filter("place != ''"))
+    main = spellings.groupBy("place").agg(F.min(F.struct(-F.col("mentions"), "spelling")).getField("spelling").alias("main_name"))
+    return spellings.join(main, "place").select("spelling", "main_name", "flight_mentions",
+                                                (F.col("mentions") - F.col("flight_mentions")).alias("hotel_mentions"))
+
+
 # ---- hotels ------------------------------------------------------------------------------------
 
 def hotel_attributes(spark, data_dir):

@@ -66,7 +66,7 @@ def decoded_sql(spec: FeedSpec) -> str:
 
 def _with_feeds(body: str, *feeds: str) -> str:
     ctes = ", ".join(f"{f} AS ({decoded_sql(FEEDS[f])})" for f in feeds)
-    return f"WITH {ctes} {body}"
+    return f"WITH {ctes}{body if body.startswith(',') else ' ' + body}"
 
 
 HOTEL_CITY = "string_split(nullif(name_rating_city_country, ''), '_')"
@@ -174,6 +174,118 @@ UPSERT_LATEST_SQL = (
     "TRY_CAST(json_extract_string(j, '$.TOTAL_PRICE') AS DOUBLE) AS TOTAL_PRICE FROM obj")
 
 
+QUOTE_DATE = "CAST(epoch_ms(update_timestamp // 1000 * 1000) AS DATE)"
+
+HOT_CITY_PAIRS_SQL = _with_feeds(
+    f"SELECT f.topic_partition, f.record_offset, f.departure, f.arrival, f.currency, {_part(0)} AS hotel_name, "
+    f"{_part(1)} AS rating, {_part(3)} AS country, f.price AS flight_price, h.price AS hotel_price, "
+    f"f.price + h.price AS trip_price FROM flight_quotes f JOIN hotel_quotes h ON {_part(2)} = f.arrival "
+    f"AND h.record_ts <= f.record_ts WHERE h.price IS NOT NULL "
+    f"QUALIFY row_number() OVER (PARTITION BY f.topic_partition, f.record_offset, {_part(0)}, {_part(1)}, {_part(3)} "
+    f"ORDER BY h.record_ts DESC, h.topic_partition DESC, h.record_offset DESC) = 1", "flight_quotes", "hotel_quotes")
+
+CHEAPEST_TRIP_HISTORY_SQL = _with_feeds(
+    ", pairs AS (SELECT f.DEPARTURE, f.ARRIVAL, f.CURRENCY, greatest(f.record_ts, h.record_ts) AS changed_at, "
+    "min(f.PRICE_USD + h.PRICE_USD) AS price FROM flight_usd f JOIN hotel_usd h ON h.CITY = f.ARRIVAL "
+    "WHERE f.PRICE_USD + h.PRICE_USD IS NOT NULL GROUP BY ALL), "
+    "lows AS (SELECT *, min(price) OVER (PARTITION BY DEPARTURE, ARRIVAL, CURRENCY ORDER BY changed_at "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS old_price FROM pairs) "
+    "SELECT DEPARTURE, ARRIVAL, CURRENCY, changed_at, old_price, price AS TOTAL_PRICE FROM lows "
+    "WHERE old_price IS NULL OR price < old_price", "flight_usd", "hotel_usd")
+
+DAILY_CHEAPEST_TRIP_SQL = _with_feeds(
+    f"SELECT min(f.price + h.price) AS TOTAL_PRICE, f.departure AS DEPARTURE, f.arrival AS ARRIVAL, "
+    f"CAST(epoch_ms(f.update_timestamp // 1000 * 1000) AS DATE) AS ARRIVAL_DATE "
+    f"FROM flight_quotes f JOIN hotel_quotes h ON {_part(2)} = f.arrival "
+    f"GROUP BY f.departure, f.arrival, ARRIVAL_DATE", "flight_quotes", "hotel_quotes")
+
+TRIP_AVG_BY_RATING_SQL = _with_feeds(
+    f"SELECT f.departure, f.arrival, {_part(1)} AS rating, count(*) AS pairs, avg(f.price + h.price) AS TOTAL_PRICE "
+    f"FROM flight_quotes f JOIN hotel_quotes h ON {_part(2)} = f.arrival GROUP BY f.departure, f.arrival, rating",
+    "flight_quotes", "hotel_quotes")
+
+CHEAPEST_TRIP_DETAILS_SQL = _with_feeds(
+    f"SELECT DISTINCT * FROM (SELECT f.departure, f.arrival, airline, flightno, name_rating_city_country, "
+    f"f.price + h.price AS trip_price FROM flight_quotes f JOIN hotel_quotes h ON {_part(2)} = f.arrival "
+    f"WHERE f.price + h.price IS NOT NULL "
+    f"QUALIFY rank() OVER (PARTITION BY f.departure, f.arrival ORDER BY f.price + h.price) = 1)",
+    "flight_quotes", "hotel_quotes")
+
+PRICE_CHANGE_EVENTS_SQL = _with_feeds(
+    "SELECT airline, flightno, departure, arrival, update_timestamp, old_price, price AS new_price, record_offset, "
+    "topic_partition FROM (SELECT *, lag(price) OVER (PARTITION BY airline, flightno, departure, arrival "
+    "ORDER BY update_timestamp, record_ts, topic_partition, record_offset) AS old_price FROM flight_quotes "
+    "WHERE update_timestamp IS NOT NULL AND price IS NOT NULL) WHERE old_price <> price", "flight_quotes")
+
+TOP_CHEAPEST_ROUTES_SQL = _with_feeds(
+    "SELECT departure, currency, row_number() OVER (PARTITION BY departure, currency ORDER BY avg_price, arrival) AS rank, "
+    "arrival, avg_price FROM (SELECT departure, arrival, currency, avg(price) AS avg_price FROM flight_quotes "
+    "GROUP BY ALL) WHERE arrival IS NOT NULL AND avg_price IS NOT NULL QUALIFY rank <= 5", "flight_quotes")
+
+FARE_ROLLUP_SQL = _with_feeds(" UNION ALL ".join(
+    f"SELECT {level} AS level, {columns}, count(*) AS quotes, count(price) AS priced, avg(price) AS avg_price "
+    f"FROM flight_quotes {group}" for level, columns, group in (
+        (0, "currency, departure, arrival", "GROUP BY currency, departure, arrival"),
+        (1, "currency, departure, NULL", "GROUP BY currency, departure"),
+        (2, "currency, NULL, NULL", "GROUP BY currency"), (3, "NULL, NULL, NULL", ""))), "flight_quotes")
+
+AIRLINE_FARE_SUMMARY_SQL = _with_feeds(
+    ", main AS (SELECT airline, currency, avg(price) AS avg_price_main FROM flight_quotes WHERE currency IS NOT NULL "
+    "GROUP BY airline, currency QUALIFY row_number() OVER (PARTITION BY airline ORDER BY count(*) DESC, currency) = 1), "
+    "every AS (SELECT airline, count(*) AS quotes, count(DISTINCT flightno) AS flights, count(DISTINCT (departure, arrival)) "
+    "FILTER (WHERE departure IS NOT NULL AND arrival IS NOT NULL) AS routes FROM flight_quotes GROUP BY airline) "
+    "SELECT every.*, main.currency AS main_currency, avg_price_main FROM every "
+    "LEFT JOIN main ON every.airline IS NOT DISTINCT FROM main.airline", "flight_quotes")
+
+SLIDING_AVG_FARE_SQL = _with_feeds(
+    "SELECT epoch_ms(pane - k * 21600000) AS window_start, epoch_ms(pane - k * 21600000 + 86400000) AS window_end, "
+    "departure, arrival, currency, count(*) AS quotes, avg(price) AS avg_price "
+    "FROM (SELECT *, update_timestamp // 21600000 * 21600000 AS pane FROM flight_quotes WHERE update_timestamp IS NOT NULL), "
+    "(SELECT unnest([0, 1, 2, 3]) AS k) GROUP BY ALL", "flight_quotes")
+
+REOPENED_DAYS_SQL = _with_feeds(
+    f"SELECT quote_date, count(*) AS quotes, count(*) FILTER (WHERE days > 0) AS late_quotes, "
+    f"greatest(max(days), 0) AS max_days_late FROM (SELECT {QUOTE_DATE} AS quote_date, "
+    f"date_diff('day', {QUOTE_DATE}, CAST(record_ts AS DATE)) AS days FROM flight_quotes "
+    f"WHERE update_timestamp IS NOT NULL) GROUP BY quote_date", "flight_quotes")
+
+FEED_LAG_STATS_SQL = _with_feeds(" UNION ALL ".join(
+    f"SELECT '{FEEDS[feed].table}' AS topic, record_date, count(*) AS messages, quantile_disc(lag_ms, 0.5) AS p50_lag_ms, "
+    f"quantile_disc(lag_ms, 0.99) AS p99_lag_ms, max(lag_ms) AS max_lag_ms, "
+    f"avg(CASE WHEN lag_ms > 3600000 THEN 1.0 ELSE 0.0 END) AS late_share FROM (SELECT CAST(record_ts AS DATE) AS record_date, "
+    f"epoch_ms(record_ts) - update_timestamp AS lag_ms FROM {feed} WHERE update_timestamp IS NOT NULL) GROUP BY record_date"
+    for feed in ("flight_quotes", "hotel_quotes")), "flight_quotes", "hotel_quotes")
+
+HOURLY_FEED_VOLUME_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS topic, date_trunc('hour', record_ts) AS hour, "
+    f"count(DISTINCT (topic_partition, record_offset)) AS records, count(*) AS table_rows FROM {table} GROUP BY hour"
+    for table in (*(s.table for s in FEEDS.values()), "trip_upsert_log"))
+
+UNMATCHED_ARRIVALS_SQL = _with_feeds(
+    f"SELECT arrival, count(*) AS quotes FROM flight_quotes WHERE arrival NOT IN (SELECT {_part(2)} FROM hotel_quotes "
+    f"WHERE {_part(2)} IS NOT NULL) GROUP BY arrival", "flight_quotes", "hotel_quotes")
+
+UNMATCHED_HOTEL_CITIES_SQL = _with_feeds(
+    f"SELECT {_part(2)} AS place, count(*) AS quotes, count(DISTINCT {_part(0)}) AS hotels FROM hotel_quotes "
+    f"WHERE {_part(2)} NOT IN (SELECT arrival FROM flight_quotes WHERE arrival IS NOT NULL) GROUP BY place",
+    "flight_quotes", "hotel_quotes")
+
+HOTEL_PRICE_BY_CITY_RATING_SQL = _with_feeds(
+    f"SELECT {_part(2)} AS place, {_part(1)} AS rating, count(*) AS quotes, count(DISTINCT {_part(0)}) AS hotels, "
+    f"min(price), max(price), avg(price) FROM hotel_quotes GROUP BY place, rating", "hotel_quotes")
+
+BREAKFAST_PREMIUM_SQL = _with_feeds(
+    f"SELECT *, with_breakfast - without_breakfast AS premium FROM (SELECT {_part(2)} AS place, count(*) AS quotes, "
+    f"avg(price) FILTER (WHERE breakfast_included) AS with_breakfast, "
+    f"avg(price) FILTER (WHERE NOT breakfast_included) AS without_breakfast FROM hotel_quotes "
+    f"WHERE breakfast_included IS NOT NULL AND price IS NOT NULL GROUP BY place)", "hotel_quotes")
+
+CHEAPEST_HOTEL_PER_CITY_SQL = _with_feeds(
+    f"SELECT DISTINCT * FROM (SELECT {_part(2)} AS place, name_rating_city_country, {_part(0)} AS hotel_name, price "
+    f"FROM hotel_quotes WHERE price IS NOT NULL QUALIFY rank() OVER (PARTITION BY {_part(2)} ORDER BY price) = 1)",
+    "hotel_quotes")
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB statement."""
     return {
@@ -203,5 +315,23 @@ def reference_sql() -> dict[str, str]:
         "latest_quote_per_flight": LATEST_QUOTE_SQL,
         "stream_latest_quote_per_flight": LATEST_QUOTE_SQL,
         "upsert_latest": UPSERT_LATEST_SQL,
+        "hot_city_pairs": HOT_CITY_PAIRS_SQL,
+        "cheapest_trip_history": CHEAPEST_TRIP_HISTORY_SQL,
+        "daily_cheapest_trip": DAILY_CHEAPEST_TRIP_SQL,
+        "trip_avg_by_rating": TRIP_AVG_BY_RATING_SQL,
+        "cheapest_trip_details": CHEAPEST_TRIP_DETAILS_SQL,
+        "price_change_events": PRICE_CHANGE_EVENTS_SQL,
+        "top_cheapest_routes": TOP_CHEAPEST_ROUTES_SQL,
+        "fare_rollup": FARE_ROLLUP_SQL,
+        "airline_fare_summary": AIRLINE_FARE_SUMMARY_SQL,
+        "sliding_avg_fare_window": SLIDING_AVG_FARE_SQL,
+        "reopened_days": REOPENED_DAYS_SQL,
+        "feed_lag_stats": FEED_LAG_STATS_SQL,
+        "hourly_feed_volume": HOURLY_FEED_VOLUME_SQL,
+        "unmatched_arrivals": UNMATCHED_ARRIVALS_SQL,
+        "unmatched_hotel_cities": UNMATCHED_HOTEL_CITIES_SQL,
+        "hotel_price_by_city_rating": HOTEL_PRICE_BY_CITY_RATING_SQL,
+        "breakfast_premium": BREAKFAST_PREMIUM_SQL,
+        "cheapest_hotel_per_city": CHEAPEST_HOTEL_PER_CITY_SQL,
         "stream_upsert_latest": UPSERT_LATEST_SQL,
     }

@@ -172,11 +172,15 @@ def start_daily_trip_avg(flight_records: DataFrame, hotel_records: DataFrame, ou
 
 
 def start_trip_pairs(flight_records: DataFrame, hotel_records: DataFrame, out: str, checkpoint: str,
-                     trigger: Trigger, dedup: bool = True) -> StreamingQuery:
-    """Append each flight-hotel pair once both messages have arrived (both sides kept, no expiry)."""
+                     trigger: Trigger, dedup: bool = True, parts: int = 8) -> StreamingQuery:
+    """Append each flight-hotel pair once both messages have arrived (both sides kept, no expiry).
+
+    The flights of a city are spread over ``parts`` tasks, and its hotels are kept in each. Stored progress belongs to
+    one number of parts.
+    """
     f = decoded_stream(flight_records, FLIGHT_USD, dedup=dedup)
     h = decoded_stream(hotel_records, HOTEL_USD, dedup=dedup)
-    return _start(pricing.trip_pairs(f, h, salt_hot_keys=False), "trip_pairs", checkpoint, trigger,
+    return _start(pricing.trip_pairs(f, h, parts), "trip_pairs", checkpoint, trigger,
                   path=f"{out}/pairs")
 
 

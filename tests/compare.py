@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from datetime import timezone
 
 import duckdb
 
@@ -25,9 +26,10 @@ def _norm(v, digits: int = 6):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
+        v *= 1 + 1e-12  # means of cents often end in exactly half of the last digit, summed up or down
         return round(v, digits) if abs(v) < 1e6 else float(f"{v:.9g}")
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None) if v.utcoffset() is None else (v - v.utcoffset()).replace(tzinfo=None)
+    if getattr(v, "tzinfo", None) is not None:
+        v = v.astimezone(timezone.utc).replace(tzinfo=None)
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat() if not hasattr(v, "hour") else v.replace(tzinfo=None).isoformat()
     return v
