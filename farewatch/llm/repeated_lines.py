@@ -1,9 +1,10 @@
 """Removing passages of several lines that a corpus repeats: navigation, licences, quoted mail, copied paragraphs.
 
-Each text is cut into chunks of whole lines. A rolling hash over pairs of neighbouring lines decides where: a chunk
-ends after a pair whose hash is below that of the pairs beside it. Boundaries thus depend on nearby lines only, and a
-copied passage is cut alike wherever it stands. Chunks with equal hashes are found by one aggregation over hashes;
-their bytes are then compared with those of the first occurrence, and equal ones are removed.
+Every line that isn't blank forms a pair with the next such line, together with blank lines between them. A passage is
+a chain of pairs, each sharing a line with the next, so that it has occurred before just if all its pairs have, and the
+pairs that have occurred before cover repeated passages from their first line to their last, whatever stands around
+them. Pairs with equal hashes are found by one aggregation over hashes; their bytes are then compared with those of the
+first occurrence, and the lines of equal ones are removed.
 """
 
 from __future__ import annotations
@@ -20,57 +21,50 @@ from farewatch.llm.storage import prepare_workers, store
 from farewatch.llm.words import Spans, hash_lines, slices, span_hashes
 
 
-def chunk_lines(lines: Spans) -> tuple[np.ndarray, np.ndarray]:
-    """First line of each chunk and the line after its last, over several texts."""
-    n = len(lines.hashes)
-    pair = np.full(n + 1, np.iinfo(np.uint64).max)  # at i: lines i - 1 and i
-    hashes, first = lines.windows(2)
-    pair[first + 1] = hashes
-    last = np.zeros(n, dtype=bool)
-    last[1:] = (pair[1:-1] < pair[:-2]) & (pair[1:-1] < pair[2:])
-    last[lines.offsets[1:] - 1] = True
-    after = np.flatnonzero(last) + 1
-    return np.concatenate([[0], after[:-1]]), after
+def line_pairs(lines: Spans, filled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last line of each pair of neighbouring ``filled`` lines, over several texts, and its text's number."""
+    at = np.flatnonzero(filled)
+    text = np.searchsorted(lines.offsets, at, side="right") - 1
+    together = text[1:] == text[:-1]
+    return at[:-1][together], at[1:][together], text[:-1][together]
 
 
-def _chunk_table(docs: DataFrame) -> DataFrame:
-    """Chunks with at least two lines that aren't blank: place in the text (in bytes), number of lines and hash."""
+def _pair_table(docs: DataFrame) -> DataFrame:
+    """Pairs of lines: place in the text (in bytes) and hash."""
     schema = T.StructType([docs.schema["_doc"], *(T.StructField(name, T.LongType()) for name in
-                                                  ("_start", "_length", "_lines", "_digest"))])
+                                                  ("_start", "_length", "_digest"))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_text"):
                 lines, filled = hash_lines(part.column("_text"))
-                first, after = chunk_lines(lines)
-                so_far = np.concatenate([[0], np.cumsum(filled)])
-                several = so_far[after] - so_far[first] >= 2
-                first, after = first[several], after[several]
-                doc = np.searchsorted(lines.offsets, first, side="right") - 1
+                first, last, doc = line_pairs(lines, filled)
                 start = lines.starts[first]
                 yield pa.RecordBatch.from_arrays([
                     part.column("_doc").take(pa.array(doc)), pa.array(start - lines.bounds[doc]),
-                    pa.array(lines.ends[after - 1] - start), pa.array(after - first),
-                    pa.array(span_hashes(lines.hashes, first, after).view(np.int64))], names=schema.names)
+                    pa.array(lines.ends[last] - start),
+                    pa.array(span_hashes(lines.hashes, first, last + 1).view(np.int64))], names=schema.names)
 
     return docs.select("_doc", "_text").mapInArrow(cut, schema)
 
 
-def _cut_out(text: str, spans: list) -> str:
-    """``text`` without the given spans of bytes, each with the line feed after it (or before it, at the end)."""
-    data, at, kept = text.encode(), 0, []
+def _cut_out(text: str, spans: list) -> dict:
+    """``text`` without the lines in the given spans of bytes, which may overlap, and the number of those lines."""
+    data, at, kept, lines = text.encode(), 0, [], 0
     for start, length in sorted((span["_start"], span["_length"]) for span in spans):
         kept.append(data[at:start])
+        lines += data.count(b"\n", max(at, start), start + length) + 1
         at = start + length + 1
     left = b"".join([*kept, data[at:]])
-    return (left[:-1] if at > len(data) and left else left).decode()
+    return {"text": (left[:-1] if at > len(data) and left else left).decode(), "lines": lines}
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without repeated passages, and with ``removed_lines``, the number of lines removed from each text.
 
-    A passage is a chunk of lines, at least two of them not blank. Its first occurrence stays: that in the smallest id
-    (nulls first), and there the earliest. Single repeated lines stay. Null texts stay null; rows that repeat as a
+    A passage is a run of lines, at least two of them not blank, that begins and ends with such lines. Its first
+    occurrence stays: that in the smallest id (nulls first), and there the earliest; a repeat doesn't overlap it.
+    Passages are judged on the input. Single repeated lines stay. Null texts stay null; rows that repeat as a
     whole are treated alike and don't count as repeats of each other; ids may repeat with other texts. All other
     columns are kept as they are; a column named ``removed_lines`` is replaced. An empty table gives an empty result.
     """
@@ -78,11 +72,13 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     keyed = docs.drop("removed_lines").withColumns({
         "_doc": F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash")),
         "_text": F.col(text_column)})
-    chunks = store(_chunk_table(keyed), "line-chunks")
+    pairs = store(_pair_table(keyed), "line-pairs")
     place = F.struct("_doc", "_start")
-    repeated = (chunks.groupBy("_digest").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    repeated = (pairs.groupBy("_digest").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
                 .filter("_first != _last").drop("_last"))
-    suspects = chunks.join(repeated, "_digest").withColumn("_is_first", place == F.col("_first")).drop("_first")
+    overlaps = (F.col("_doc") == F.col("_first._doc")) & (F.col("_start") <= F.col("_first._start") + F.col("_length"))
+    suspects = (pairs.join(repeated, "_digest").withColumn("_is_first", place == F.col("_first"))
+                .filter(F.col("_is_first") | ~overlaps).drop("_first"))
 
     # The bytes of each suspect against those of the first occurrence.
     passage = F.substring(F.col("_text").cast("binary"), F.col("_start").cast("int") + 1, F.col("_length").cast("int"))
@@ -90,16 +86,16 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     seen = store(seen.withColumn("_bytes", passage).drop("_text"), "line-passages")
     first = seen.filter("_is_first").select("_digest", F.col("_bytes").alias("_first_bytes"))
     removed = (seen.filter("not _is_first").join(first, "_digest").filter("_bytes = _first_bytes")
-               .groupBy("_doc").agg(F.collect_list(F.struct("_start", "_length")).alias("_spans"),
-                                    F.sum("_lines").alias("removed_lines")))
+               .groupBy("_doc").agg(F.collect_list(F.struct("_start", "_length")).alias("_spans")))
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("text string, lines long")
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([None if t is None else _cut_out(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())],
-                        pa.string())
+                        pa.struct([("text", pa.string()), ("lines", pa.int64())]))
 
     changed = F.col("_spans").isNotNull()
-    text = F.when(changed, without(F.when(changed, F.col("_text")), "_spans")).otherwise(F.col("_text"))
-    return (keyed.join(removed, "_doc", "left").withColumn(text_column, text)
-            .withColumn("removed_lines", F.coalesce("removed_lines", F.lit(0)))
+    return (keyed.join(removed, "_doc", "left")
+            .withColumn("_left", without(F.when(changed, F.col("_text")), "_spans"))
+            .withColumn(text_column, F.when(changed, F.col("_left.text")).otherwise(F.col("_text")))
+            .withColumn("removed_lines", F.coalesce("_left.lines", F.lit(0)))
             .select(*keyed.drop("_doc", "_text").columns, "removed_lines"))

@@ -106,9 +106,41 @@ def test_repeated_lines_go_but_for_the_first(spark):
     found = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
     for doc in (1, 3, 4, 5, 6, 7):
         assert (found[doc].text, found[doc].removed_lines) == (rows[doc - 1][1], 0)
-    assert 20 <= found[2].removed_lines < 34 and found[2].size == "b"
-    kept = found[2].text.split("\n")
-    assert len(kept) + found[2].removed_lines == 33 and {"other", "end"} <= set(kept)
+    assert (found[2].text, found[2].removed_lines, found[2].size) == ("other\nwords\nend", 30, "b")
+
+
+@pytest.mark.parametrize("size", [2, 3, 5])
+def test_short_repeated_passages_go_whole(spark, size):
+    passages = ["\n".join(f"line {i} of passage {p}" for i in range(size)) for p in range(20)]
+    rows = [(p, f"before {p}\n{passage}\nafter {p}", "a") for p, passage in enumerate(passages)]
+    rows += [(100 + p, f"other {p}\n\n{passage}\nend {p}", "b") for p, passage in enumerate(passages)]
+    rows += [(200 + p, passage, "c") for p, passage in enumerate(passages)]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    for p in range(20):
+        assert found[p] == (rows[p][1], 0)
+        assert found[100 + p] == (f"other {p}\n\nend {p}", size)
+        assert found[200 + p] == ("", size)
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    texts = [["".join(rng.choices(["a", "b", "c", "d", "e", "", " "], k=1)) for _ in range(rng.randrange(1, 9))]
+             for _ in range(60)]
+    want, seen = {}, []
+    for doc, lines in enumerate(texts):
+        gone = set()
+        for i in range(len(lines)):
+            for j in range(i + 2, len(lines) + 1):
+                run = lines[i:j]
+                if run[0].strip() and run[-1].strip():
+                    before = [*seen, lines[:i]]
+                    if any(run == other[k:k + j - i] for other in before for k in range(len(other))):
+                        gone |= set(range(i, j))
+        want[doc] = ("\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone))
+        seen.append(lines)
+    rows = [(doc, "\n".join(lines), "a") for doc, lines in enumerate(texts)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, DOCS).repartition(4)).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == want
 
 
 def test_toxicity_on_unseen_texts(spark):
