@@ -1,53 +1,36 @@
 """Document fingerprints by consistent weighted sampling, in SQL functions only.
 
-A document's terms are its pairs of neighbouring words, weighted by how often they occur. For each sample ``k`` and each
-term with weight ``w``, a hash of both gives ``r`` and ``c`` from the gamma distribution Gamma(2, 1) and ``b`` from 0 to 1:
-
-    t = floor(ln(w) / r + b),   y = exp(r * (t - b)),   a = c / (y * exp(r))
-
-The term with the smallest ``a``, together with its ``t``, is the document's sample. Two documents have the same
-sample with a probability equal to their generalised Jaccard similarity, the sum of the smaller weights over the sum of
-the larger ones.
+A document's terms are its pairs of neighbouring words, weighted by how often they occur. Weights are whole numbers, so
+a term with weight ``w`` stands for its occurrences 1 to ``w``. For each sample, every occurrence has a hash, and the
+document's sample is the occurrence with the smallest one: it is drawn evenly from the whole weight, and stays the same
+in any other document that still has it and nothing smaller. Two documents have the same sample with a probability equal
+to their generalised Jaccard similarity ``J``, the sum of the smaller weights over the sum of the larger ones. The share
+of equal samples has a standard error of ``sqrt(J * (1 - J) / 128)``, 0.044 at most.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.llm.storage import store
 from farewatch.llm.words import WORD_PATTERN
 
-# Samples are drawn in groups: each term is repeated once for each group.
-GROUP, GROUPS = 8, 3
+# Samples are drawn in groups: each occurrence is repeated once for each group.
+GROUP, GROUPS = 16, 8
+_SEEDS = [random.Random(i).getrandbits(63) for i in range(GROUP)]
 _NO_ID = -2**63
 _KEY = ["_id", "_hash"]
 
 
-def _uniform(bits: Column, shift: int, size: int) -> Column:
-    """A number between 0 and 1 from ``size`` bits of a hash."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(2**size - 1) + 0.5) / float(2**size)
-
-
-def _sample(term: Column, log_weight: Column, seed: Column) -> Column:
-    """``ln(a)`` in the upper half of a long, and a hash of the term and ``t`` in the lower half, so that the smallest
-    value holds the sample."""
-    one, two = F.xxhash64(term, seed), F.xxhash64(seed, term)
-    r = -F.log(_uniform(one, 0, 32) * _uniform(one, 32, 32))
-    b = _uniform(two, 0, 20)
-    log_c = F.log(-F.log(_uniform(two, 20, 22) * _uniform(two, 42, 22)))
-    t = F.floor(log_weight / r + b)
-    order = F.floor((log_c - r * (t - b) - r + 4096) * 2.0**18)
-    identity = two.bitwiseXOR(t.cast("long") * 0x9E3779B1).bitwiseAND(0xFFFFFFFF)
-    return F.shiftleft(order.cast("long"), 32).bitwiseOR(identity)
-
-
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN + "+"), F.lit(0))
 
 
 def sample_versions(texts: DataFrame, key: list[str]) -> DataFrame:
-    """``key``, ``original`` and ``edited``: samples (arrays of longs, null without words) of two versions of a text.
+    """``key``, ``original`` and ``edited``: samples (four bytes each, null without words) of two versions of a text.
 
     ``texts`` has ``key`` (different for each row), the words ``_a`` and ``_b`` of both versions, and ``_same``, how
     many words at their beginning are equal; terms among those are weighed and sampled once for both. If ``texts`` is
@@ -62,16 +45,15 @@ def sample_versions(texts: DataFrame, key: list[str]) -> DataFrame:
     pairs = texts.select(*key, F.inline(parts)).select(*key, "in_a", "in_b", F.inline(F.arrays_zip("l", "r")))
     terms = (pairs.select(*key, "in_a", "in_b", F.xxhash64("l", "r").alias("_term")).groupBy(*key, "_term")
              .agg(F.sum("in_a").alias("_a"), F.sum("in_b").alias("_b")))
-    # A term of equal weight in both versions goes to side 0, else to 1 (original) and 2 (edited).
-    def side(number: int, weight: str) -> Column:
-        return F.struct(F.lit(number).alias("_side"), F.col(weight).alias("_weight"))
-
-    sides = F.when(F.col("_a") == F.col("_b"), F.array(side(0, "_a"))).otherwise(F.array(side(1, "_a"), side(2, "_b")))
-    groups = F.sequence(F.lit(0), F.lit((GROUPS - 1) * GROUP), F.lit(GROUP))
-    drawn = (terms.select(*key, "_term", F.inline(sides)).filter("_weight > 0")
-             .select(*key, "_term", "_side", F.log(F.col("_weight").cast("double")).alias("_log"), F.explode(groups).alias("_group")))
-    best = drawn.groupBy(*key, "_group", "_side").agg(*[
-        F.min(_sample(F.col("_term"), F.col("_log"), F.col("_group") + i)).alias(f"_{i}") for i in range(GROUP)])
+    # Occurrences in both versions go to side 0, the others to 1 (original) or 2 (edited).
+    number = F.explode(F.sequence(F.lit(1), F.greatest("_a", "_b").cast("int"))).alias("_number")
+    side = F.when(F.col("_number") <= F.least("_a", "_b"), 0).when(F.col("_a") > F.col("_b"), 1).otherwise(2)
+    seeds = F.array(*[F.lit(i) for i in range(GROUPS)])
+    drawn = (terms.select(*key, "_term", "_a", "_b", number)
+             .select(*key, F.xxhash64("_term", "_number").alias("_occurrence"), side.alias("_side"), F.explode(seeds).alias("_group")))
+    mixed = F.xxhash64("_occurrence", "_group")
+    best = drawn.select(*key, "_group", "_side", mixed.alias("_mixed")).groupBy(*key, "_group", "_side").agg(*[
+        F.min(F.xxhash64(F.col("_mixed").bitwiseXOR(F.lit(_SEEDS[i])))).alias(f"_{i}") for i in range(GROUP)])
 
     def version(side: int) -> Column:
         values = [F.min(F.when(F.col("_side").isin(0, side), F.col(f"_{i}"))) for i in range(GROUP)]
@@ -79,20 +61,26 @@ def sample_versions(texts: DataFrame, key: list[str]) -> DataFrame:
 
     chosen = best.groupBy(*key, "_group").agg(version(1).alias("_a"), version(2).alias("_b"))
     whole = chosen.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("_group", "_a", "_b"))).alias("_all"))
-    return whole.select(*key, *[F.transform(F.flatten(F.col("_all")[v]), lambda s: s.bitwiseAND(0xFFFFFFFF)).alias(name)
-                                for v, name in (("_a", "original"), ("_b", "edited"))])
+
+    def packed(groups: Column) -> Column:
+        digits = F.transform(F.flatten(groups), lambda s: F.lpad(F.hex(s.bitwiseAND(0xFFFFFFFF)), 8, "0"))
+        return F.unhex(F.array_join(digits, ""))
+
+    return whole.select(*key, packed(F.col("_all._a")).alias("original"), packed(F.col("_all._b")).alias("edited"))
 
 
 def fingerprint(samples: Column) -> Column:
     """Samples as text, eight hexadecimal digits each; empty for a text without words."""
-    return F.coalesce(F.array_join(F.transform(samples, lambda s: F.lpad(F.hex(s), 8, "0")), ""), F.lit(""))
+    return F.coalesce(F.hex(samples), F.lit(""))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Share of equal samples; 1 for two texts without words and 0 if one of them has none."""
-    equal = F.size(F.filter(F.arrays_zip(one.alias("a"), other.alias("b")), lambda s: s.a == s.b))
+    count = GROUP * GROUPS
+    places = F.sequence(F.lit(1), F.lit(4 * count - 3), F.lit(4))
+    equal = F.size(F.filter(places, lambda at: F.substring(one, at, F.lit(4)) == F.substring(other, at, F.lit(4))))
     return F.when(one.isNull() & other.isNull(), 1.0).when(one.isNull() | other.isNull(), 0.0).otherwise(
-        equal / float(GROUP * GROUPS))
+        equal / float(count))
 
 
 def _with_next(docs: DataFrame) -> DataFrame:
@@ -139,20 +127,20 @@ def edit_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: s
                                            F.substring("_text", F.lit(1), third).alias("_end"))
     edited = F.concat(F.substring("_text", F.lit(1), F.col("_n") - third), F.col("_end"))
     both = texts.join(ends, _KEY).withColumn("_edited", edited)
-    facts = both.select(*_KEY, "_n", F.sha2("_edited", 256).alias("edited_sha256"))
+    facts = (both.select(*_KEY, "_n", F.sha2("_edited", 256).alias("edited_sha256"))
+             .join(before.select(*_KEY, "_for_id", "_for_hash"), _KEY))
     # The last word of what stays may go on differently.
     stays = F.regexp_count(F.substring("_text", F.lit(1), F.col("_n") - third), F.lit(WORD_PATTERN + "+"))
     words = both.select(*_KEY, words_of(F.col("_text")).alias("_a"), words_of(F.col("_edited")).alias("_b"),
                         F.greatest(stays - 1, F.lit(0)).alias("_same"))
-    samples = store(sample_versions(words, _KEY), "samples").select(
-        *_KEY, F.col("original").alias("_own"), F.col("edited").alias("_changed"))
-    following = samples.select(F.col("_id").alias("_next_id"), F.col("_hash").alias("_next_hash"), F.col("_own").alias("_following"))
-    results = (facts.join(order.drop("_n"), _KEY).join(samples, _KEY, "left")
-               .join(following, ["_next_id", "_next_hash"], "left")
-               .select(*_KEY, F.col("_n").cast("long").alias("n_chars"), "edited_sha256",
-                       fingerprint(F.col("_own")).alias("fingerprint"),
-                       fingerprint(F.col("_changed")).alias("edited_fingerprint"),
-                       likeness(F.col("_own"), F.col("_changed")).alias("near_edited"),
-                       likeness(F.col("_own"), F.col("_following")).alias("near_next")))
+    # Stored together, so that texts are shuffled once for both.
+    samples = store(facts.join(sample_versions(words, _KEY), _KEY, "left"), "samples")
+    following = samples.select(F.col("_for_id").alias("_id"), F.col("_for_hash").alias("_hash"),
+                               F.col("original").alias("_following"))
+    results = samples.join(following, _KEY).select(
+        *_KEY, F.col("_n").cast("long").alias("n_chars"), "edited_sha256", fingerprint(F.col("original")).alias("fingerprint"),
+        fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("original"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("original"), F.col("_following")).alias("near_next"))
     own_id = F.when(F.col("_id") != _NO_ID, F.col("_id")).cast(docs.schema[id_column].dataType).alias(id_column)
     return keyed.select(*_KEY).join(results, _KEY).select(own_id, *results.columns[2:])

@@ -1,6 +1,7 @@
 """Tokens, token files, packing, mixing, fingerprints and vector search on small rows made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -119,6 +120,24 @@ def test_fingerprints_follow_edits(spark):
     assert np.mean([r.near_next for r in plain]) < 0.05
 
 
+def test_fingerprints_of_single_documents_are_near_the_exact_likeness(spark):
+    rng = random.Random(9)
+    made = [(i, " ".join(f"w{int(rng.paretovariate(0.5)) % (3 + i)}" for _ in range(150)), "s", 0) for i in range(200)]
+    found = {r.doc_id: r for r in edit_fingerprints(spark.createDataFrame(made, DOCS)).collect()}
+
+    def exact(one: str, other: str) -> float:
+        a, b = (Counter(zip(words, words[1:])) for words in (one.split(), other.split()))
+        return (a & b).total() / (a | b).total()
+
+    errors = []
+    for i, text, *_ in made:
+        after = made[i - 1][1]
+        third = len(text) // 3
+        errors += [found[i].near_edited - exact(text, text[:len(text) - third] + after[:third]),
+                   found[i].near_next - exact(text, after)]
+    assert np.sqrt(np.mean(np.square(errors))) < 0.05 and np.abs(errors).max() < 0.2
+
+
 @pytest.mark.parametrize("shard", [8192, 40])
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch, shard):
     monkeypatch.setattr(nv, "SHARD", shard)
