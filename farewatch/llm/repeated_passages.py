@@ -1,13 +1,13 @@
-"""Removing passages that a corpus already has, by factoring documents against an index of all text before them.
+"""Removing passages that a corpus already has, by comparing windows of words that are grouped by anchors.
 
-The method follows relative Lempel-Ziv parsing: a document is read as a sequence of factors, stretches of words that
-occur earlier in the corpus, and what lies between them. A factor of at least ``window`` words is a duplicate.
+Every run of ``window`` words that has occurred before is a duplicate. Windows are compared by hash, most of them in
+blocks.
 
 * **Index.** Every window of words is represented by the run of five words in it with the smallest hash, its anchor.
   Neighbouring windows mostly share their anchor, so that one row per anchor stands for a block of windows: the anchor's
   hash, the hash of the whole block, and its place.
-* **Inside a factor** blocks are equal as a whole: every block but the first of its kind is a duplicate.
-* **At factor boundaries** blocks share their anchor but differ in part. There, and only there, windows are compared one
+* **Inside a repeated passage** blocks are equal as a whole: every block but the first of its kind is a duplicate.
+* **At its edges** blocks share their anchor but differ in part. There, and only there, windows are compared one
   by one.
 """
 
@@ -101,7 +101,7 @@ def _later(rows: DataFrame) -> DataFrame:
             first = np.flatnonzero(new)[np.cumsum(new) - 1]
             known = block == 0
             later = known | (doc != doc[first]) | (place != place[first])
-            # A first occurrence is at a factor boundary if another block of the same anchor stands before or after it.
+            # A first occurrence is at a passage's edge if another block of the same anchor stands before or after it.
             group = np.cumsum(new_key) - 1
             several = (np.bincount(group, weights=new & ~known) > 1)[group]
             boundary = several & ~later
