@@ -3,7 +3,8 @@
 Byte-level BPE first cuts a text into pieces (a word with its leading space, a number, punctuation, white space)
 and encodes each piece by itself. Pieces repeat, so each distinct piece is encoded once by the library and its
 ids are looked up after that. The cut is done here only for texts of Latin characters, whose classes are the same
-in every Unicode version; any other text goes through the library whole.
+in every Unicode version; any other text goes through the library whole, as does one that holds an added token (such as
+``<|endoftext|>``), which the library finds before it cuts.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._cut = self.tokenizer.pre_tokenizer
         # Takes pieces as they are, without cutting them again.
         self._no_cut = ByteLevel(add_prefix_space=False, use_regex=False)
@@ -80,7 +81,8 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null counts as an empty text."""
-        cut = [None if t and _OTHER.search(t) else _PIECE.findall(t or "") for t in texts]
+        cut = [None if t and (_OTHER.search(t) or any(a in t for a in self._added)) else _PIECE.findall(t or "")
+               for t in texts]
         if len(self._pieces) > CACHE_SIZE:
             self._pieces = dict(islice(self._pieces.items(), CACHE_SIZE // 2))
         self._learn(list(set().union(*(c for c in cut if c)).difference(self._pieces)))

@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from farewatch.llm import nearest_vectors as nv
 from farewatch.llm.fingerprints import edit_fingerprints
@@ -30,9 +32,13 @@ def rows() -> list[tuple]:
     return made + [(500, None, None, 0), (501, "", "s1", None), (502, "long words here. " * 3000, "s2", 0), made[3]]
 
 
+@lru_cache
+def plain_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path())
+
+
 def expected_ids(text: str | None, end: int) -> list[int]:
-    tokenizer = encoder(vocabulary_path()).tokenizer
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return [*plain_tokenizer().encode(text or "", add_special_tokens=False).ids, end]
 
 
 def test_ids_equal_those_of_the_library():
