@@ -10,8 +10,10 @@ from farewatch.llm.mixing import mix_sources
 from farewatch.llm.near_duplicates import near_duplicates
 from farewatch.llm.nearest_vectors import quantized, top_inner_products
 from farewatch.llm.packing import pack_documents
+from farewatch.llm.phrases import collocations
 from farewatch.llm.repeated_lines import remove_repeated_lines
 from farewatch.llm.repeated_passages import remove_repeated_passages
+from farewatch.llm.resampling import importance_draw
 from farewatch.llm.token_files import read_token_files, write_token_files
 from farewatch.llm.tokens import vocabulary_path
 from farewatch.llm.toxicity import score_documents, train_on_sample
@@ -79,3 +81,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, each compared with an edited version and with the next document."""
     return edit_fingerprints(_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark texts, and the rank of the 5% that are drawn by it."""
+    drawn = importance_draw(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def phrase_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most, of those that occur 30 times or more."""
+    return collocations(_table(spark, data_dir, "documents"))
