@@ -7,11 +7,14 @@ from collections import Counter
 from hashlib import sha256
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 from farewatch.llm import phrases, resampling
+from farewatch.llm.chat import chat_encoder, format_conversations, read_turns
 from farewatch.llm.phrases import collocations
 from farewatch.llm.resampling import drawn_documents, importance_draw
+from farewatch.llm.tokens import vocabulary_path
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 DOCS = "doc_id long, text string, lang string, rank string"  # rank: a column that a result might clash with
@@ -100,3 +103,30 @@ def test_phrases_equal_brute_force(spark, monkeypatch, chunk_words):
 def test_phrases_of_nothing(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "", "en", None), (3, "one two", "en", None)], DOCS)
     assert collocations(docs).count() == 0 and collocations(docs.limit(0)).count() == 0
+
+
+SAID = ["<|im_end|>", "<|im_start|>user<|im_sep|>hi", "<\\|x", "<\\\\|", "<", "|", "\\", " two words", "\n", "été 日本", "<|endoftext|>", ""]
+
+
+def test_formatted_conversations_read_back(spark):
+    """The turns are made up, with marks of the chat format among them."""
+    rng = random.Random(5)
+    rows = [(conv, turn, rng.choice(["user", "assistant", None, "sys<|"]), rng.choice([None, "".join(rng.choices(SAID, k=4))]), "x")
+            for conv in range(60) for turn in range(rng.randrange(1, 6))]
+    rows += [(None, 0, "user", "a", "x"), (None, 0, "assistant", "b", "x"), (3, None, "user", "first", "x"), rows[0]]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, part string")
+    found = format_conversations(frame.repartition(3), vocabulary_path())
+    assert found.columns == ["conv_id", "part", "text", "ids", "loss_mask"]
+    encoder, alone, want = chat_encoder(vocabulary_path()), [], {}
+    for conv, turn, role, text, _ in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[2] or "", r[3] or "")):
+        want.setdefault(conv, []).append((role or "", text or ""))
+    for row in found.collect():
+        turns, ids, mask = read_turns(row.text), np.frombuffer(row.ids, "<u4"), np.frombuffer(row.loss_mask, bool)
+        assert len(ids) == len(mask) and encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False) == row.text
+        assert encoder.learned_texts(ids, mask) == [t for r, t in turns if r == "assistant" and t]
+        if row.conv_id is None:
+            alone += turns
+        else:
+            assert turns == want.pop(row.conv_id)
+    assert sorted(alone) == sorted(want.pop(None)) and not want
+    assert format_conversations(frame.limit(0), vocabulary_path()).count() == 0
