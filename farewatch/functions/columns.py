@@ -62,6 +62,26 @@ def pair_mean(sum_f: Column, n_f: Column, sum_h: Column, n_h: Column) -> Column:
     return F.when(den > 0, num / den)
 
 
+# Fractions are summed in steps of 2^-30, about a billionth.
+_STEPS = 1 << 30
+SUM_PARTS = {"whole": "bigint", "steps": "bigint", "large": "double"}
+
+
+def sum_parts(price: Column, prefix: str = "") -> list[Column]:
+    """Aggregates that add up to the sum of ``price`` and don't depend on the order of rows: the sum of the whole numbers,
+    that of the fractions in steps of 2^-30, and that of numbers beyond 2^52, which occur in broken messages only."""
+    plain = F.abs(price) < float(2**52)
+    floor = F.floor(F.when(plain, price)).cast("long")
+    parts = [floor, F.round((F.when(plain, price) - floor) * _STEPS).cast("long"), F.when(~plain, price.cast("double"))]
+    return [F.sum(part).alias(prefix + name) for part, name in zip(parts, SUM_PARTS)]
+
+
+def exact_sum(prefix: str = "") -> Column:
+    """The sum whose parts ``sum_parts`` has found, as a double; 0 for no numbers."""
+    whole, steps, large = (F.coalesce(F.col(prefix + name), F.lit(0)) for name in SUM_PARTS)
+    return whole.cast("double") + steps.cast("double") / _STEPS + large
+
+
 def quote_second(ms: Column | str) -> Column:
     """Epoch milliseconds to epoch seconds by integer division (fraction dropped)."""
     return int_div(col_(ms), F.lit(1000))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewatch.functions.columns import pair_mean, truncated_avg, utc_date_of_ms, utc_date_of_ts
+from farewatch.functions.columns import exact_sum, pair_mean, sum_parts, truncated_avg, utc_date_of_ms, utc_date_of_ts
 from farewatch.operators.hotels import KEY, with_attributes
 from farewatch.operators.skew import pair_join, stream_pair_join
 
@@ -121,8 +121,9 @@ def flight_day_summary(flights: DataFrame) -> DataFrame:
 
 
 def hotel_city_summary(hotels: DataFrame) -> DataFrame:
-    return hotel_cities(hotels).groupBy("city").agg(F.sum("price").alias("h_sum"),
-                                                    F.count("price").alias("h_n"))
+    """Sum and number of prices per city. The sum is the same in whatever order prices are added."""
+    parts = hotel_cities(hotels).groupBy("city").agg(*sum_parts(F.col("price")), F.count("price").alias("h_n"))
+    return parts.select("city", exact_sum().alias("h_sum"), "h_n")
 
 
 def daily_trip_avg_from_summaries(flight_days: DataFrame, city_hotels: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def trip_avg_by_rating(flights: DataFrame, hotels: DataFrame) -> DataFrame:
     f = flights.groupBy("departure", "arrival").agg(
         F.count(F.lit(1)).alias("f_c"), F.sum("price").alias("f_sum"), F.count("price").alias("f_n"))
     h = hotel_cities(hotels).groupBy("city", "rating").agg(
-        F.count(F.lit(1)).alias("h_c"), F.sum("price").alias("h_sum"), F.count("price").alias("h_n"))
+        F.count(F.lit(1)).alias("h_c"), *sum_parts(F.col("price")), F.count("price").alias("h_n")).withColumn("h_sum", exact_sum())
     j = f.join(h, f["arrival"] == h["city"], "inner")
     return j.select("departure", "arrival", "rating", (F.col("f_c") * F.col("h_c")).alias("pairs"),
                     pair_mean(F.col("f_sum"), F.col("f_n"), F.col("h_sum"), F.col("h_n")).alias("TOTAL_PRICE"))

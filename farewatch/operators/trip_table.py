@@ -1,7 +1,6 @@
 """A stored table of daily trip prices, into which loads of the upsert topic are merged.
 
-The table lies in versions under one folder; each merge writes a new one and readers take the newest complete one. A
-version keeps deleted keys, so that an older record that arrives late can't revive them.
+Deleted keys stay in the stored table, without a price, so that an older record that arrives late can't revive them.
 """
 
 from __future__ import annotations
@@ -9,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewatch.operators.upserts import parse_trip_value
-from farewatch.session import complete_versions
+from farewatch.operators.keyed_table import KeyedTable
+from farewatch.operators.upserts import AT_TYPE, parse_trip_value
 from farewatch.sources.tables import RECORD_ORDER
 
 KEY = ["DEPARTURE", "ARRIVAL", "ARRIVAL_DATE"]
@@ -39,24 +38,23 @@ def with_key(log: DataFrame) -> DataFrame:
                       date.alias("ARRIVAL_DATE"), (one_object & texts & dated).alias("usable")).drop("_k")
 
 
+def _stored(spark: SparkSession, table: str) -> KeyedTable:
+    return KeyedTable(spark, table, f"DEPARTURE string, ARRIVAL string, ARRIVAL_DATE date, at {AT_TYPE}, payload string", KEY)
+
+
 def merge_load(spark: SparkSession, table: str, log: DataFrame) -> None:
     """Merge upsert records into the table in the folder ``table``, which is made if missing.
 
     The record with the greatest (record_ts, topic_partition, record_offset) decides about its key; records with an
     unusable key are left out (``with_key`` tells them). Merging a load again changes nothing.
     """
-    order = F.struct(*RECORD_ORDER)
-    rows = with_key(log).filter("usable").select(*KEY, order.alias("at"), "payload")
-    versions = complete_versions(spark, table)
-    if versions:
-        rows = rows.unionByName(spark.read.parquet(f"{table}/version={versions[-1]}"))
-    newest = rows.groupBy(*KEY).agg(F.max(F.struct("at", "payload")).alias("_r")).select(*KEY, "_r.*")
-    newest.write.parquet(f"{table}/version={versions[-1] + 1 if versions else 0}")
+    rows = with_key(log).filter("usable").select(*KEY, F.struct(*RECORD_ORDER).alias("at"), "payload")
+    _stored(spark, table).merge(rows, "at")
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """Current rows: the key, ``TOTAL_PRICE`` and ``updated_at``."""
-    rows = spark.read.parquet(f"{table}/version={complete_versions(spark, table)[-1]}").filter("payload is not null")
+    rows = _stored(spark, table).read().filter("payload is not null")
     price = parse_trip_value(rows.select(*[F.col(k).alias(f"_{k}") for k in KEY], "at", "payload"))
     return price.select(*[F.col(f"_{k}").alias(k) for k in KEY], "TOTAL_PRICE", F.col("at.record_ts").alias("updated_at"))
 

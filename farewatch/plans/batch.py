@@ -382,8 +382,9 @@ def upsert_log(spark, data_dir):
     return read_records(spark, data_dir, UPSERT_TABLE)
 
 
-def upsert_latest(spark, data_dir):
-    return upserts.upsert_table(upsert_log(spark, data_dir))
+def upsert_latest(spark, data_dir, table: str | None = None):
+    """The latest value per key after merging the upsert topic into the stored table in the folder ``table``."""
+    return upserts.merge_log(spark, table or run_folder(spark, "upsert_latest"), upsert_log(spark, data_dir))
 
 
 def trip_price_table(spark, data_dir, table: str | None = None):

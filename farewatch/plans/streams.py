@@ -58,7 +58,9 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.parquet(path) if _has_files(spark, path) else spark.createDataFrame([], schema)
+    if not _has_files(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select(*T.StructType.fromDDL(schema).names)
 
 
 QUOTE_SCHEMA = ("airline string, flightno int, departure string, arrival string, price int, currency string, "

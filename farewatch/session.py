@@ -88,12 +88,34 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def complete_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the folders ``version=N`` under ``path`` that were written to the end, ascending."""
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
     p, fs = _fs_path(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    numbers = sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
-    return [n for n in numbers if path_exists(spark, f"{path}/version={n}/_SUCCESS")]
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's text."""
+    p, fs = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under another name first, so that a half-written one is never read."""
+    folder, name = path.rsplit("/", 1)
+    draft, fs = _fs_path(spark, f"{folder}/_{name}.draft")
+    final, _ = _fs_path(spark, path)
+    stream = fs.create(draft, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(final):
+        fs.delete(final, False)
+    if not fs.rename(draft, final):
+        raise OSError(f"could not write {path}")
 
 
 _SHIPPED: set[str] = set()

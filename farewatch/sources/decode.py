@@ -105,6 +105,19 @@ def _typed(raw: Column, type_name: str, payload: Column) -> tuple[Column, Column
     return value, raw.isNotNull() & value.isNull()
 
 
+def _marked_array(text: Column, fields: list[str]) -> Column:
+    """``text`` read as the first of two array elements, all ``fields`` as text. Only if it is exactly one JSON object does
+    the array have two elements with the marker last."""
+    element = T.StructType([T.StructField(f, T.StringType()) for f in (*fields, "_end")])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), T.ArrayType(element), _JSON_OPTIONS)
+
+
+def json_object_texts(text: Column, fields: list[str]) -> Column:
+    """``fields`` of a JSON object as texts, in a struct; NULL if ``text`` isn't exactly one JSON object."""
+    array = _marked_array(text, fields)
+    return F.when((F.size(array) == 2) & (F.get(array, F.lit(1)).getField("_end") == "1"), F.get(array, F.lit(0)))
+
+
 def parse_messages(records: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> DataFrame:
     """Decode every stored row of ``records`` and label it with its outcome.
 
@@ -112,12 +125,9 @@ def parse_messages(records: DataFrame, spec: FeedSpec, keep: list[str] | None =
     of ``spec`` and ``outcome``. Rows are not de-duplicated here.
     """
     keep = list(records.columns) if keep is None else keep
-    # The message is read as the first of two array elements. Only if it is exactly one JSON object does the array
-    # have two elements with the marker last. ``explode`` keeps later filters from parsing the message again.
-    element = T.StructType([T.StructField(f, T.StringType()) for f in (*spec.field_names, "_end")])
-    array = F.concat(F.lit("["), F.col("payload"), F.lit(',{"_end":"1"}]'))
+    # ``explode`` keeps later filters from parsing the message again.
     parsed = records.select(*keep, F.col("payload").alias("_text"),
-                            F.explode(F.array(F.from_json(array, T.ArrayType(element), _JSON_OPTIONS))).alias("_a"))
+                            F.explode(F.array(_marked_array(F.col("payload"), spec.field_names))).alias("_a"))
     message = F.get("_a", F.lit(0))
     is_object = (F.size("_a") == 2) & message.isNotNull() & (F.get("_a", F.lit(1)).getField("_end") == "1")
     typed, bad_flags = [], []

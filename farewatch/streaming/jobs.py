@@ -10,9 +10,11 @@ trigger exactly-once on the written tables.
 Design notes
 ------------
 * Trip prices (cheapest and daily mean) cannot be streamed as a join of two
-  unbounded streams followed by an aggregate. Each side is summarised by one
-  streaming aggregate over the union of both streams (state: one row per
-  route or city), and the small summaries are joined per trigger.
+  unbounded streams followed by an aggregate. Each side is summarised by key,
+  and the small summaries are joined per trigger.
+* Records that the source repeats are told by one bit per offset, and sums,
+  counts and both sides of joins lie in stored tables by key, of which a
+  trigger touches what its own rows belong to (``farewatch.streaming.state``).
 * Nothing expires and no watermark drops data, except in the explicitly
   bounded ``start_late_quote_windows``.
 """
@@ -20,15 +22,17 @@ Design notes
 from __future__ import annotations
 
 import time
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from farewatch.functions.columns import epoch_ms_ts, truncated_avg
+from farewatch.functions.columns import SUM_PARTS, epoch_ms_ts, exact_sum, sum_parts, utc_date_of_ts
 from farewatch.operators import pricing, quotes
-from farewatch.operators.hotels import with_attributes
+from farewatch.operators.hotels import KEY
+from farewatch.operators.keyed_table import KeyedTable
 from farewatch.session import path_exists
 from farewatch.sources.decode import (BAD_VALUE, DECODED, FEEDS_BY_TABLE, FLIGHT_QUOTES, FLIGHT_USD,
                                       HOTEL_QUOTES, HOTEL_USD, NOT_OBJECT, FeedSpec, parse_messages)
@@ -36,6 +40,7 @@ from farewatch.sources.tables import RECORD_ID, RECORD_ORDER
 from farewatch.streaming.publish import (SnapshotPublisher, UpsertPublisher, batch_path,
                                          changelog_rows)
 from farewatch.streaming.sources import decoded_stream
+from farewatch.streaming.state import NewRecords, add_sums
 
 Trigger = dict
 
@@ -62,49 +67,56 @@ def start_quarantine(records: DataFrame, spec: FeedSpec, out: str, checkpoint: s
     return _start(bad, f"quarantine_{spec.name}", checkpoint, trigger, path=out)
 
 
+def _feed_rows(records: DataFrame, spec: FeedSpec, extra: tuple[str, ...] = ()) -> DataFrame:
+    return decoded_stream(records, spec, extra, dedup=False).withColumn("feed", F.lit(spec.name))
+
+
 def start_quote_listing(records: DataFrame, out: str, checkpoint: str, trigger: Trigger,
                         dedup: bool = True) -> list[StreamingQuery]:
     """Append each decoded flight quote as it arrives; quarantine the rest."""
-    listing = quotes.listing(decoded_stream(records, FLIGHT_QUOTES, dedup=dedup))
-    return [_start(listing, "quote_listing", checkpoint, trigger, path=f"{out}/listing"),
+    def append(new: DataFrame, batch_id: int) -> None:
+        quotes.listing(new).write.mode("overwrite").parquet(batch_path(f"{out}/listing", batch_id))
+
+    handler = NewRecords(records.sparkSession, f"{out}/state", append, dedup)
+    return [_start(_feed_rows(records, FLIGHT_QUOTES), "quote_listing", checkpoint, trigger, handler=handler),
             start_quarantine(records, FLIGHT_QUOTES, f"{out}/quarantine", checkpoint, trigger, dedup)]
 
 
+def _fare_sums(records: DataFrame, out: str) -> KeyedTable:
+    return KeyedTable(records.sparkSession, f"{out}/state/fares",
+                      "DEPARTURE string, ARRIVAL string, CURRENCY string, price_sum bigint, price_count bigint", pricing.ROUTE_USD)
+
+
 def start_avg_fare(records: DataFrame, out: str, checkpoint: str, trigger: Trigger,
                    dedup: bool = True, **publish) -> list[StreamingQuery]:
     """Running average fare per route and currency, published as keyed upserts."""
-    summary = pricing.avg_fare_summary(decoded_stream(records, FLIGHT_USD, dedup=dedup))
-    handler = UpsertPublisher(out, pricing.ROUTE_USD, ["DEPARTURE", "ARRIVAL", "AVERAGE_PRICE", "CURRENCY"],
-                              prepare=pricing.avg_fare_from_summary, **publish)
-    return [_start(summary, "avg_fare", checkpoint, trigger, "update", handler),
-            start_quarantine(records, FLIGHT_USD, f"{out}/quarantine", checkpoint, trigger, dedup)]
+    sums = _fare_sums(records, out)
+    publisher = UpsertPublisher(out, pricing.ROUTE_USD, ["DEPARTURE", "ARRIVAL", "AVERAGE_PRICE", "CURRENCY"], **publish)
 
+    def update(new: DataFrame, batch_id: int) -> None:
+        publisher.publish(pricing.avg_fare_from_summary(add_sums(sums, pricing.avg_fare_summary(new), batch_id)), batch_id)
 
-class _ChangelogPrinter:
-    """foreachBatch handler writing (and optionally printing) +I/-U/+U rows."""
-
-    def __init__(self, out: str, key: list[str], combine, show: bool):
-        self.out, self.key, self.combine, self.show = out, key, combine, show
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        snap = batch_path(f"{self.out}/snapshot", batch_id)
-        self.combine(batch).write.mode("overwrite").parquet(snap)
-        prev_path = batch_path(f"{self.out}/snapshot", batch_id - 1)
-        prev = spark.read.parquet(prev_path) if path_exists(spark, prev_path) else None
-        rows = changelog_rows(spark.read.parquet(snap), prev, self.key)
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows.write.mode("overwrite").parquet(batch_path(f"{self.out}/changelog", batch_id))
-        if self.show:
-            spark.read.parquet(batch_path(f"{self.out}/changelog", batch_id)).show(truncate=False)
+    handler = NewRecords(records.sparkSession, f"{out}/state", update, dedup)
+    return [_start(_feed_rows(records, FLIGHT_USD), "avg_fare", checkpoint, trigger, handler=handler),
+            start_quarantine(records, FLIGHT_USD, f"{out}/quarantine", checkpoint, trigger, dedup)]
 
 
 def start_avg_fare_changelog(records: DataFrame, out: str, checkpoint: str, trigger: Trigger,
                              dedup: bool = True, show: bool = False) -> StreamingQuery:
-    """The running average fare as a printed changelog: +I, then -U/+U per revision."""
-    summary = pricing.avg_fare_summary(decoded_stream(records, FLIGHT_USD, dedup=dedup))
-    handler = _ChangelogPrinter(out, pricing.ROUTE_USD, pricing.avg_fare_from_summary, show)
-    return _start(summary, "avg_fare_changelog", checkpoint, trigger, "complete", handler)
+    """The running average fare as a printed changelog: +I for a new group, -U (old row) and +U for each revision."""
+    spark, sums = records.sparkSession, _fare_sums(records, out)
+
+    def log(new: DataFrame, batch_id: int) -> None:
+        changed = add_sums(sums, pricing.avg_fare_summary(new), batch_id)
+        old = sums.matching(changed, before=batch_id)
+        path = batch_path(f"{out}/changelog", batch_id)
+        rows = changelog_rows(pricing.avg_fare_from_summary(changed), pricing.avg_fare_from_summary(old), pricing.ROUTE_USD)
+        rows.write.mode("overwrite").parquet(path)
+        if show:
+            spark.read.parquet(path).show(truncate=False)
+
+    handler = NewRecords(spark, f"{out}/state", log, dedup)
+    return _start(_feed_rows(records, FLIGHT_USD), "avg_fare_changelog", checkpoint, trigger, handler=handler)
 
 
 def _tagged_union(flights: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -144,27 +156,34 @@ def start_daily_trip_avg(flight_records: DataFrame, hotel_records: DataFrame, ou
                          trigger: Trigger, dedup: bool = True, **publish) -> list[StreamingQuery]:
     """Daily mean trip price per route, maintained from both streams as upserts.
 
-    State is a sum and count per (route, day) and per hotel city. An old
-    flight quote reopens its day; a new hotel quote revises every day of
-    every route to its city.
+    Stored are a sum and count per route and day and per hotel city. An old flight quote reopens its day; a new hotel
+    quote revises every day of every route to its city. A trigger computes and publishes those, and only those.
     """
-    f = pricing.with_arrival_date(decoded_stream(flight_records, FLIGHT_QUOTES, dedup=dedup)).select(
-        F.lit("f").alias("side"), "departure", "arrival", "ARRIVAL_DATE", F.col("price").cast("double"))
-    h = pricing.hotel_cities(decoded_stream(hotel_records, HOTEL_QUOTES, dedup=dedup)).select(
-        F.lit("h").alias("side"), F.col("city").alias("arrival"), "price")
-    summary = (_tagged_union(f, h).groupBy("side", "departure", "arrival", "ARRIVAL_DATE")
-               .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
-
-    def combine(s: DataFrame) -> DataFrame:
-        fd = s.filter(F.col("side") == "f").select("departure", "arrival", "ARRIVAL_DATE",
-                                                   F.col("s").alias("f_sum"), F.col("n").alias("f_n"))
-        hc = s.filter(F.col("side") == "h").select(F.col("arrival").alias("city"),
-                                                   F.col("s").alias("h_sum"), F.col("n").alias("h_n"))
-        return pricing.daily_trip_avg_from_summaries(fd, hc)
-
-    handler = SnapshotPublisher(out, ["DEPARTURE", "ARRIVAL", "ARRIVAL_DATE"],
-                                ["TOTAL_PRICE", "DEPARTURE", "ARRIVAL", "ARRIVAL_DATE"], combine, **publish)
-    return [_start(summary, "daily_trip_avg", checkpoint, trigger, "complete", handler),
+    spark = flight_records.sparkSession
+    route_day = ["departure", "arrival", "ARRIVAL_DATE"]
+    flights = KeyedTable(spark, f"{out}/state/flights", "departure string, arrival string, ARRIVAL_DATE date, f_sum bigint, "
+                         "f_n bigint", route_day, by=["arrival"])
+    hotels = KeyedTable(spark, f"{out}/state/hotels", "city string, " + "".join(f"{name} {kind}, " for name, kind in SUM_PARTS.items())
+                        + "h_n bigint", ["city"])
+    publisher = UpsertPublisher(out, ["DEPARTURE", "ARRIVAL", "ARRIVAL_DATE"],
+                                ["TOTAL_PRICE", "DEPARTURE", "ARRIVAL", "ARRIVAL_DATE"], **publish)
+
+    def update(new: DataFrame, batch_id: int) -> None:
+        f = new.filter(F.col("feed") == FLIGHT_QUOTES.name)
+        h = pricing.hotel_cities(new.filter(F.col("feed") == HOTEL_QUOTES.name).withColumn("price", F.col("hotel_price")))
+        f_changed = add_sums(flights, pricing.flight_day_summary(f.filter("arrival is not null")), batch_id)
+        h_changed = add_sums(hotels, h.groupBy("city").agg(*sum_parts(F.col("price")), F.count("price").alias("h_n")), batch_id)
+        # Routes and days with new flights, and all those to cities with new hotel prices.
+        to_cities = flights.read(near=h_changed.select(F.col("city").alias("arrival"))).join(
+            h_changed.select(F.col("city").alias("arrival")), "arrival", "left_semi")
+        concerned = f_changed.unionByName(to_cities).distinct()
+        prices = hotels.read(near=concerned.select(F.col("arrival").alias("city")))
+        publisher.publish(pricing.daily_trip_avg_from_summaries(concerned, prices.withColumn("h_sum", exact_sum())), batch_id)
+
+    f = _feed_rows(flight_records, FLIGHT_QUOTES).select("feed", *RECORD_ID, "departure", "arrival", "price", "update_timestamp")
+    h = _feed_rows(hotel_records, HOTEL_QUOTES).select("feed", *RECORD_ID, KEY, F.col("price").alias("hotel_price"))
+    handler = NewRecords(spark, f"{out}/state", update, dedup)
+    return [_start(_tagged_union(f, h), "daily_trip_avg", checkpoint, trigger, handler=handler),
             start_quarantine(flight_records, FLIGHT_QUOTES, f"{out}/quarantine/flight_quotes", checkpoint,
                              trigger, dedup),
             start_quarantine(hotel_records, HOTEL_QUOTES, f"{out}/quarantine/hotel_quotes", checkpoint,
@@ -172,16 +191,35 @@ def start_daily_trip_avg(flight_records: DataFrame, hotel_records: DataFrame, ou
 
 
 def start_trip_pairs(flight_records: DataFrame, hotel_records: DataFrame, out: str, checkpoint: str,
-                     trigger: Trigger, dedup: bool = True, parts: int = 8) -> StreamingQuery:
+                     trigger: Trigger, dedup: bool = True, buckets: int = 32) -> StreamingQuery:
     """Append each flight-hotel pair once both messages have arrived (both sides kept, no expiry).
 
-    The flights of a city are spread over ``parts`` tasks, and its hotels are kept in each. Stored progress belongs to
-    one number of parts.
+    Both sides are stored in ``buckets`` by city. A trigger joins new flights with all hotels of their cities, and earlier
+    flights with new hotels; the work of a common city is split by its number of pairs.
     """
-    f = decoded_stream(flight_records, FLIGHT_USD, dedup=dedup)
-    h = decoded_stream(hotel_records, HOTEL_USD, dedup=dedup)
-    return _start(pricing.trip_pairs(f, h, parts), "trip_pairs", checkpoint, trigger,
-                  path=f"{out}/pairs")
+    spark = flight_records.sparkSession
+    sides = [(FLIGHT_USD, "ARRIVAL", f"{out}/state/flights"), (HOTEL_USD, "CITY", f"{out}/state/hotels")]
+
+    def earlier(path: str, schema, near: DataFrame, batch_id: int) -> DataFrame:
+        touched = [b for b, in near.select("bucket").distinct().collect()]
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        stored = spark.read.schema(T.StructType([*schema, T.StructField("batch_id", T.LongType())])).parquet(path)
+        return stored.filter((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched)).drop("batch_id")
+
+    def pair(new: DataFrame, batch_id: int) -> None:
+        f, h = (new.filter((F.col("feed") == spec.name) & F.col(city).isNotNull())
+                .withColumn("bucket", F.pmod(F.xxhash64(city), F.lit(buckets)).cast("int")) for spec, city, _ in sides)
+        for rows, (_, _, path) in zip((f, h), sides):
+            rows.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(path, batch_id))
+        old_f, old_h = earlier(sides[0][2], f.schema, h, batch_id), earlier(sides[1][2], h.schema, f, batch_id)
+        pairs = pricing.trip_pairs(f, h.unionByName(old_h)).unionByName(pricing.trip_pairs(old_f, h))
+        pairs.write.mode("overwrite").parquet(batch_path(f"{out}/pairs", batch_id))
+
+    f, h = (_feed_rows(records, spec).select("feed", *RECORD_ID, *spec.field_names)
+            for records, spec in ((flight_records, FLIGHT_USD), (hotel_records, HOTEL_USD)))
+    handler = NewRecords(spark, f"{out}/state", pair, dedup)
+    return _start(_tagged_union(f, h), "trip_pairs", checkpoint, trigger, handler=handler)
 
 
 def start_upsert_latest(log_records: DataFrame, out: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
@@ -217,15 +255,22 @@ def start_latest_quote(records: DataFrame, out: str, checkpoint: str, trigger: T
 def start_hourly_avg(records: DataFrame, out: str, checkpoint: str, trigger: Trigger,
                      dedup: bool = True) -> StreamingQuery:
     """Hourly fare windows revised in place; a late quote revises its old window."""
-    d = decoded_stream(records, FLIGHT_QUOTES, dedup=dedup).filter(F.col("update_timestamp").isNotNull())
-    state = (d.withColumn("_t", epoch_ms_ts("update_timestamp"))
-             .groupBy(F.window("_t", "1 hour").alias("w"), *quotes.ROUTE)
-             .agg(F.count(F.lit(1)).alias("quotes"), F.avg("price").alias("avg_price"))
-             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                     *quotes.ROUTE, "quotes", "avg_price"))
-    handler = UpsertPublisher(out, ["window_start", *quotes.ROUTE],
-                              ["window_start", "window_end", *quotes.ROUTE, "quotes", "avg_price"])
-    return _start(state, "hourly_avg", checkpoint, trigger, "update", handler)
+    key = ["window_start", *quotes.ROUTE]
+    sums = KeyedTable(records.sparkSession, f"{out}/state/windows", "window_start timestamp, departure string, arrival string, "
+                      "currency string, quotes bigint, price_sum bigint, prices bigint", key)
+    publisher = UpsertPublisher(out, key, ["window_start", "window_end", *quotes.ROUTE, "quotes", "avg_price"])
+
+    def update(new: DataFrame, batch_id: int) -> None:
+        window = F.window(epoch_ms_ts("update_timestamp"), "1 hour")
+        added = (new.filter("update_timestamp is not null").groupBy(window.alias("w"), *quotes.ROUTE)
+                 .agg(F.count(F.lit(1)).alias("quotes"), F.sum("price").alias("price_sum"), F.count("price").alias("prices"))
+                 .withColumn("window_start", F.col("w.start")))
+        mean = F.when(F.col("prices") > 0, F.col("price_sum") / F.col("prices"))
+        publisher.publish(add_sums(sums, added, batch_id).withColumns({
+            "window_end": F.col("window_start") + F.expr("INTERVAL 1 HOUR"), "avg_price": mean}), batch_id)
+
+    handler = NewRecords(records.sparkSession, f"{out}/state", update, dedup)
+    return _start(_feed_rows(records, FLIGHT_QUOTES), "hourly_avg", checkpoint, trigger, handler=handler)
 
 
 def start_late_quote_windows(records: DataFrame, out: str, checkpoint: str, trigger: Trigger, delay: str = "2 hours",
@@ -259,35 +304,32 @@ def start_feed_quality(records_by_table: dict[str, DataFrame], out: str, checkpo
                        trigger: Trigger) -> list[StreamingQuery]:
     """Running stored rows, messages by outcome and resent messages per topic.
 
-    Three aggregates, each with one row per topic of state plus its
-    de-duplication state: stored rows; distinct messages by outcome; and
-    distinct payload digests (resent = messages with a payload - distinct
-    payloads, which counts against all earlier messages of the topic).
+    Three results with one row per topic: stored rows; distinct messages by outcome; and distinct payload digests (resent =
+    messages with a payload - distinct payloads). The last needs to keep every digest, as any earlier message counts.
     """
-    outcomes = None
-    raw = None
-    for table, records in records_by_table.items():
-        o = _outcomes(records, FEEDS_BY_TABLE[table])
-        r = records.select(F.lit(table).alias("topic"))
-        outcomes = o if outcomes is None else outcomes.unionByName(o)
-        raw = r if raw is None else raw.unionByName(r)
+    outcomes = reduce(DataFrame.unionByName, (_outcomes(r, FEEDS_BY_TABLE[t]) for t, r in records_by_table.items()))
+    raw = reduce(DataFrame.unionByName, (r.select(F.lit(t).alias("topic")) for t, r in records_by_table.items()))
     rows = raw.groupBy("topic").agg(F.count(F.lit(1)).alias("table_rows"))
-    msgs = (outcomes.dropDuplicates(["topic", *RECORD_ID]).groupBy("topic").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("outcome") == DECODED, 1)).alias("decoded"),
-        F.count(F.when(F.col("outcome") == NOT_OBJECT, 1)).alias("not_object"),
-        F.count(F.when(F.col("outcome") == BAD_VALUE, 1)).alias("bad_value"),
-        F.count("digest").alias("with_payload")))
     texts = (outcomes.filter(F.col("digest").isNotNull()).dropDuplicates(["topic", "digest"])
              .groupBy("topic").agg(F.count(F.lit(1)).alias("distinct_payloads")))
+    counts = {"messages": F.lit(1), **{name: F.when(F.col("outcome") == name, 1) for name in (DECODED, NOT_OBJECT, BAD_VALUE)},
+              "with_payload": F.col("digest")}
+    spark = raw.sparkSession
+    messages = KeyedTable(spark, f"{out}/state/messages", "topic string, " + ", ".join(f"{c} bigint" for c in counts), ["topic"], 1)
 
     def snapshot(name: str):
         def handler(batch: DataFrame, batch_id: int) -> None:
             batch.write.mode("overwrite").parquet(batch_path(f"{out}/{name}", batch_id))
         return handler
 
-    return [_start(df, f"quality_{name}", checkpoint, trigger, "complete", snapshot(name))
-            for name, df in (("rows", rows), ("messages", msgs), ("texts", texts))]
+    def count(new: DataFrame, batch_id: int) -> None:
+        add_sums(messages, new.groupBy("topic").agg(*[F.count(c).alias(name) for name, c in counts.items()]), batch_id)
+        snapshot("messages")(messages.read(), batch_id)
+
+    return [*(_start(df, f"quality_{name}", checkpoint, trigger, "complete", snapshot(name))
+              for name, df in (("rows", rows), ("texts", texts))),
+            _start(outcomes.withColumn("feed", F.col("topic")), "quality_messages", checkpoint, trigger,
+                   handler=NewRecords(spark, f"{out}/state", count))]
 
 
 def start_landing(records_by_table: dict[str, DataFrame], out: str, checkpoint: str,
@@ -298,30 +340,24 @@ def start_landing(records_by_table: dict[str, DataFrame], out: str, checkpoint:
     under (record_date, batch_id) partitions with dynamic overwrite, so a
     retried trigger replaces its own files and nothing is written twice.
     """
-    from farewatch.functions.columns import utc_date_of_ts
-
     queries = []
     for table, records in records_by_table.items():
         spec = FEEDS_BY_TABLE[table]
-        parsed = parse_messages(records, spec, keep=[*RECORD_ID, "record_ts", "payload"])
-        if dedup:
-            parsed = parsed.dropDuplicates(RECORD_ID)
-        parsed = parsed.withColumn("record_date", utc_date_of_ts("record_ts"))
-
-        def handler(batch: DataFrame, batch_id: int, spec=spec) -> None:
-            batch = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            good = batch.filter(F.col("outcome") == DECODED).select(
+        parsed = parse_messages(records, spec, keep=[*RECORD_ID, "record_ts", "payload"]).withColumn("feed", F.lit(spec.name))
+
+        def land(new: DataFrame, batch_id: int, spec=spec) -> None:
+            new = new.withColumns({"record_date": utc_date_of_ts("record_ts"), "batch_id": F.lit(batch_id).cast("long")})
+            good = new.filter(F.col("outcome") == DECODED).select(
                 *RECORD_ID, "record_ts", *spec.field_names, "record_date", "batch_id")
-            bad = batch.filter(F.col("outcome") != DECODED).select(
+            bad = new.filter(F.col("outcome") != DECODED).select(
                 F.lit(spec.table).alias("topic"), *RECORD_ID, "record_ts",
                 F.col("outcome").alias("reason"), "payload", "record_date", "batch_id")
-            batch.persist(StorageLevel.DISK_ONLY)  # both writes come from one run of the stateful plan
             for df, path in ((good, f"{out}/typed/{spec.name}"), (bad, f"{out}/quarantine/{spec.name}")):
                 (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("record_date", "batch_id").parquet(path))
-            batch.unpersist()
 
-        queries.append(_start(parsed, f"land_{spec.name}", checkpoint, trigger, "append", handler))
+        handler = NewRecords(records.sparkSession, f"{out}/state/{spec.name}", land, dedup)
+        queries.append(_start(parsed, f"land_{spec.name}", checkpoint, trigger, handler=handler))
     return queries
 
 

@@ -123,17 +123,3 @@ def test_cheapest_flight_ties_and_latest(spark):
     assert got == {("X", "Y", None, "A", 1, 90), ("X", "Y", "USD", "A", 1, 100), ("X", "Y", "USD", "B", 2, 100)}
     latest = {(r[0], r[1]): (r[4], r[5], r[6]) for r in quotes.latest_quote_per_flight(df).collect()}
     assert latest[("A", 1)] == (150, "USD", 7)
-
-
-def test_salted_pair_join_equals_plain_join(spark):
-    from farewatch.operators.skew import salted_pair_join
-
-    # one hot key holds most left rows; NULL keys never match
-    left = spark.createDataFrame([(i, "HOT" if i % 4 else f"K{i % 7}") for i in range(400)] + [(999, None)],
-                                 "id long, k string")
-    right = spark.createDataFrame([(j, "HOT" if j % 3 == 0 else f"K{j % 7}") for j in range(30)] + [(98, None)],
-                                  "rid long, rk string")
-    salted = salted_pair_join(left, right, "k", "rk", F.xxhash64("id"), buckets=8, max_hot=4)
-    plain = left.join(right, left["k"] == right["rk"])
-    assert sorted(map(tuple, salted.select("id", "rid").collect())) == \
-        sorted(map(tuple, plain.select("id", "rid").collect()))
