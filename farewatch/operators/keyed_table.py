@@ -26,14 +26,15 @@ class KeyedTable:
 
     ``schema`` lists all columns and ``key`` those of the primary key, in which NULL is a value like others. ``buckets``
     counts for a new table only. One task rewrites a bucket, so take about one for each gigabyte expected. Rows are dealt
-    into buckets by the key, or by the columns ``by`` of it, and can then be found by those. Only one
-    writer may change a table at a time. What this object has written and no longer needs, it deletes itself; folders
+    into buckets by a hash of the key, or of the columns ``by`` of it, and can then be found by those; or ``place``, a whole
+    number made from columns of the key, says which bucket a row is in. Only one writer may change a table at a time. What this object has written and no longer needs, it deletes itself; folders
     that earlier runs left are never touched.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], buckets: int = 32,
-                 by: list[str] | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], buckets: int = 16,
+                 by: list[str] | None = None, place: Column | None = None) -> None:
         self.spark, self.path, self.key, self.buckets, self.by = spark, path.rstrip("/"), key, buckets, by or key
+        self.place = place
         self.schema = T.StructType.fromDDL(schema)
         self.values = [name for name in self.schema.names if name not in key]
         self._made: dict[int, dict[str, int]] = {}
@@ -55,7 +56,8 @@ class KeyedTable:
         return stored["places"]
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.by), F.lit(self.buckets)).cast("int")
+        hashed = F.pmod(F.xxhash64(*self.by), F.lit(self.buckets))
+        return (hashed if self.place is None else self.place).cast("long")
 
     def _touched(self, rows: DataFrame) -> set[str]:
         return {str(b) for b, in rows.select(self.bucket()).distinct().collect()}  # at most one row per bucket
@@ -89,6 +91,13 @@ class KeyedTable:
             version = 1 + max([-1, *self._numbers("version="), *self._numbers("data="), *self._numbers("changes=")])
         before = self.version(version)
         places = self._places(before)
+        if not places:
+            self._write(rows, version)
+            written = child_names(self.spark, f"{self.path}/data={version}")
+            places = {name.removeprefix("bucket="): version for name in written if name.startswith("bucket=")}
+            if places:
+                self._publish(before, version, places)
+            return self._files(places)
         changes = f"{self.path}/changes={version}"
         rows.select(*self.schema.names).write.mode("overwrite").parquet(changes)
         changed = self.spark.read.schema(self.schema).parquet(changes)
@@ -97,13 +106,15 @@ class KeyedTable:
             old = self._files({b: n for b, n in places.items() if b in touched})
             both = old.withColumn("_new", F.lit(False)).union(changed.withColumn("_new", F.lit(True)))
             newest = both.groupBy(*self.key).agg(F.max_by(F.struct(*self.values), "_new").alias("_v"))
-            (newest.select(*self.key, "_v.*").select(*self.schema.names, self.bucket().alias("bucket")).repartition("bucket")
-             .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data={version}"))
-            places = places | dict.fromkeys(touched, version)
-            write_text(self.spark, f"{self.path}/version={version}.json", json.dumps({"buckets": self.buckets, "places": places}))
-            self._forget(before, version, places)
+            self._write(newest.select(*self.key, "_v.*"), version)
+            self._publish(before, version, places | dict.fromkeys(touched, version))
         return changed
 
+    def _write(self, rows: DataFrame, version: int) -> None:
+        """Write all rows of some buckets."""
+        (rows.select(*self.schema.names, self.bucket().alias("bucket")).repartition(self.buckets, "bucket").write.mode("overwrite")
+         .partitionBy("bucket").parquet(f"{self.path}/data={version}"))
+
     def merge(self, rows: DataFrame, order: str) -> DataFrame:
         """Upsert those of ``rows`` that are newer, by the column ``order``, than all others of their key and than the
         stored row. Older rows that arrive late change nothing, nor do rows that are merged again. Returns what changed."""
@@ -114,8 +125,10 @@ class KeyedTable:
         newest = both.groupBy(*self.key).agg(F.max(F.struct(*values)).alias("_v")).select(*self.key, "_v.*")
         return self.upsert(newest.filter("not _stored"))
 
-    def _forget(self, before: int | None, version: int, places: dict[str, int]) -> None:
-        """Delete what this object wrote and neither this version nor the one before, from which it could be repeated, needs."""
+    def _publish(self, before: int | None, version: int, places: dict[str, int]) -> None:
+        """Make the version current. Then delete what this object wrote and neither this version nor the one before, from
+        which it could be repeated, needs."""
+        write_text(self.spark, f"{self.path}/version={version}.json", json.dumps({"buckets": self.buckets, "places": places}))
         self._made[version] = places
         self._written.add(version)
         needed = {*places.items(), *self._made.get(before, {}).items()}

@@ -67,8 +67,11 @@ def start_quarantine(records: DataFrame, spec: FeedSpec, out: str, checkpoint: s
     return _start(bad, f"quarantine_{spec.name}", checkpoint, trigger, path=out)
 
 
-def _feed_rows(records: DataFrame, spec: FeedSpec, extra: tuple[str, ...] = ()) -> DataFrame:
-    return decoded_stream(records, spec, extra, dedup=False).withColumn("feed", F.lit(spec.name))
+def _feed_rows(records: DataFrame, spec: FeedSpec, fields: list[str] | None = None) -> DataFrame:
+    """Decoded ``fields`` (default: all) of every message with its ``topic`` and ``outcome``, and the text of bad ones."""
+    parsed = parse_messages(records, spec, keep=[*RECORD_ID, "payload"])
+    text = F.when(F.col("outcome") != DECODED, F.col("payload")).alias("payload")
+    return parsed.select(F.lit(spec.table).alias("topic"), *RECORD_ID, *(fields or spec.field_names), "outcome", text)
 
 
 def start_quote_listing(records: DataFrame, out: str, checkpoint: str, trigger: Trigger,
@@ -77,9 +80,8 @@ def start_quote_listing(records: DataFrame, out: str, checkpoint: str, trigger:
     def append(new: DataFrame, batch_id: int) -> None:
         quotes.listing(new).write.mode("overwrite").parquet(batch_path(f"{out}/listing", batch_id))
 
-    handler = NewRecords(records.sparkSession, f"{out}/state", append, dedup)
-    return [_start(_feed_rows(records, FLIGHT_QUOTES), "quote_listing", checkpoint, trigger, handler=handler),
-            start_quarantine(records, FLIGHT_QUOTES, f"{out}/quarantine", checkpoint, trigger, dedup)]
+    handler = NewRecords(records.sparkSession, f"{out}/state", append, dedup, f"{out}/quarantine")
+    return [_start(_feed_rows(records, FLIGHT_QUOTES), "quote_listing", checkpoint, trigger, handler=handler)]
 
 
 def _fare_sums(records: DataFrame, out: str) -> KeyedTable:
@@ -96,9 +98,8 @@ def start_avg_fare(records: DataFrame, out: str, checkpoint: str, trigger: Trigg
     def update(new: DataFrame, batch_id: int) -> None:
         publisher.publish(pricing.avg_fare_from_summary(add_sums(sums, pricing.avg_fare_summary(new), batch_id)), batch_id)
 
-    handler = NewRecords(records.sparkSession, f"{out}/state", update, dedup)
-    return [_start(_feed_rows(records, FLIGHT_USD), "avg_fare", checkpoint, trigger, handler=handler),
-            start_quarantine(records, FLIGHT_USD, f"{out}/quarantine", checkpoint, trigger, dedup)]
+    handler = NewRecords(records.sparkSession, f"{out}/state", update, dedup, f"{out}/quarantine")
+    return [_start(_feed_rows(records, FLIGHT_USD), "avg_fare", checkpoint, trigger, handler=handler)]
 
 
 def start_avg_fare_changelog(records: DataFrame, out: str, checkpoint: str, trigger: Trigger,
@@ -115,7 +116,7 @@ def start_avg_fare_changelog(records: DataFrame, out: str, checkpoint: str, trig
         if show:
             spark.read.parquet(path).show(truncate=False)
 
-    handler = NewRecords(spark, f"{out}/state", log, dedup)
+    handler = NewRecords(spark, f"{out}/state", log, dedup, f"{out}/quarantine")
     return _start(_feed_rows(records, FLIGHT_USD), "avg_fare_changelog", checkpoint, trigger, handler=handler)
 
 
@@ -164,13 +165,13 @@ def start_daily_trip_avg(flight_records: DataFrame, hotel_records: DataFrame, ou
     flights = KeyedTable(spark, f"{out}/state/flights", "departure string, arrival string, ARRIVAL_DATE date, f_sum bigint, "
                          "f_n bigint", route_day, by=["arrival"])
     hotels = KeyedTable(spark, f"{out}/state/hotels", "city string, " + "".join(f"{name} {kind}, " for name, kind in SUM_PARTS.items())
-                        + "h_n bigint", ["city"])
+                        + "h_n bigint", ["city"], buckets=4)
     publisher = UpsertPublisher(out, ["DEPARTURE", "ARRIVAL", "ARRIVAL_DATE"],
                                 ["TOTAL_PRICE", "DEPARTURE", "ARRIVAL", "ARRIVAL_DATE"], **publish)
 
     def update(new: DataFrame, batch_id: int) -> None:
-        f = new.filter(F.col("feed") == FLIGHT_QUOTES.name)
-        h = pricing.hotel_cities(new.filter(F.col("feed") == HOTEL_QUOTES.name).withColumn("price", F.col("hotel_price")))
+        f = new.filter(F.col("topic") == FLIGHT_QUOTES.table)
+        h = pricing.hotel_cities(new.filter(F.col("topic") == HOTEL_QUOTES.table).withColumn("price", F.col("hotel_price")))
         f_changed = add_sums(flights, pricing.flight_day_summary(f.filter("arrival is not null")), batch_id)
         h_changed = add_sums(hotels, h.groupBy("city").agg(*sum_parts(F.col("price")), F.count("price").alias("h_n")), batch_id)
         # Routes and days with new flights, and all those to cities with new hotel prices.
@@ -180,14 +181,10 @@ def start_daily_trip_avg(flight_records: DataFrame, hotel_records: DataFrame, ou
         prices = hotels.read(near=concerned.select(F.col("arrival").alias("city")))
         publisher.publish(pricing.daily_trip_avg_from_summaries(concerned, prices.withColumn("h_sum", exact_sum())), batch_id)
 
-    f = _feed_rows(flight_records, FLIGHT_QUOTES).select("feed", *RECORD_ID, "departure", "arrival", "price", "update_timestamp")
-    h = _feed_rows(hotel_records, HOTEL_QUOTES).select("feed", *RECORD_ID, KEY, F.col("price").alias("hotel_price"))
-    handler = NewRecords(spark, f"{out}/state", update, dedup)
-    return [_start(_tagged_union(f, h), "daily_trip_avg", checkpoint, trigger, handler=handler),
-            start_quarantine(flight_records, FLIGHT_QUOTES, f"{out}/quarantine/flight_quotes", checkpoint,
-                             trigger, dedup),
-            start_quarantine(hotel_records, HOTEL_QUOTES, f"{out}/quarantine/hotel_quotes", checkpoint,
-                             trigger, dedup)]
+    f = _feed_rows(flight_records, FLIGHT_QUOTES, ["departure", "arrival", "price", "update_timestamp"])
+    h = _feed_rows(hotel_records, HOTEL_QUOTES, [KEY, "price"]).withColumnRenamed("price", "hotel_price")
+    handler = NewRecords(spark, f"{out}/state", update, dedup, f"{out}/quarantine")
+    return [_start(_tagged_union(f, h), "daily_trip_avg", checkpoint, trigger, handler=handler)]
 
 
 def start_trip_pairs(flight_records: DataFrame, hotel_records: DataFrame, out: str, checkpoint: str,
@@ -208,7 +205,7 @@ def start_trip_pairs(flight_records: DataFrame, hotel_records: DataFrame, out: s
         return stored.filter((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched)).drop("batch_id")
 
     def pair(new: DataFrame, batch_id: int) -> None:
-        f, h = (new.filter((F.col("feed") == spec.name) & F.col(city).isNotNull())
+        f, h = (new.filter((F.col("topic") == spec.table) & F.col(city).isNotNull())
                 .withColumn("bucket", F.pmod(F.xxhash64(city), F.lit(buckets)).cast("int")) for spec, city, _ in sides)
         for rows, (_, _, path) in zip((f, h), sides):
             rows.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(path, batch_id))
@@ -216,9 +213,8 @@ def start_trip_pairs(flight_records: DataFrame, hotel_records: DataFrame, out: s
         pairs = pricing.trip_pairs(f, h.unionByName(old_h)).unionByName(pricing.trip_pairs(old_f, h))
         pairs.write.mode("overwrite").parquet(batch_path(f"{out}/pairs", batch_id))
 
-    f, h = (_feed_rows(records, spec).select("feed", *RECORD_ID, *spec.field_names)
-            for records, spec in ((flight_records, FLIGHT_USD), (hotel_records, HOTEL_USD)))
-    handler = NewRecords(spark, f"{out}/state", pair, dedup)
+    f, h = _feed_rows(flight_records, FLIGHT_USD), _feed_rows(hotel_records, HOTEL_USD)
+    handler = NewRecords(spark, f"{out}/state", pair, dedup, f"{out}/quarantine")
     return _start(_tagged_union(f, h), "trip_pairs", checkpoint, trigger, handler=handler)
 
 
@@ -269,7 +265,7 @@ def start_hourly_avg(records: DataFrame, out: str, checkpoint: str, trigger: Tri
         publisher.publish(add_sums(sums, added, batch_id).withColumns({
             "window_end": F.col("window_start") + F.expr("INTERVAL 1 HOUR"), "avg_price": mean}), batch_id)
 
-    handler = NewRecords(records.sparkSession, f"{out}/state", update, dedup)
+    handler = NewRecords(records.sparkSession, f"{out}/state", update, dedup, f"{out}/quarantine")
     return _start(_feed_rows(records, FLIGHT_QUOTES), "hourly_avg", checkpoint, trigger, handler=handler)
 
 
@@ -328,7 +324,7 @@ def start_feed_quality(records_by_table: dict[str, DataFrame], out: str, checkpo
 
     return [*(_start(df, f"quality_{name}", checkpoint, trigger, "complete", snapshot(name))
               for name, df in (("rows", rows), ("texts", texts))),
-            _start(outcomes.withColumn("feed", F.col("topic")), "quality_messages", checkpoint, trigger,
+            _start(outcomes, "quality_messages", checkpoint, trigger,
                    handler=NewRecords(spark, f"{out}/state", count))]
 
 
@@ -343,15 +339,14 @@ def start_landing(records_by_table: dict[str, DataFrame], out: str, checkpoint:
     queries = []
     for table, records in records_by_table.items():
         spec = FEEDS_BY_TABLE[table]
-        parsed = parse_messages(records, spec, keep=[*RECORD_ID, "record_ts", "payload"]).withColumn("feed", F.lit(spec.name))
+        parsed = parse_messages(records, spec, keep=[*RECORD_ID, "record_ts", "payload"]).withColumn("topic", F.lit(spec.table))
 
         def land(new: DataFrame, batch_id: int, spec=spec) -> None:
             new = new.withColumns({"record_date": utc_date_of_ts("record_ts"), "batch_id": F.lit(batch_id).cast("long")})
             good = new.filter(F.col("outcome") == DECODED).select(
                 *RECORD_ID, "record_ts", *spec.field_names, "record_date", "batch_id")
             bad = new.filter(F.col("outcome") != DECODED).select(
-                F.lit(spec.table).alias("topic"), *RECORD_ID, "record_ts",
-                F.col("outcome").alias("reason"), "payload", "record_date", "batch_id")
+                "topic", *RECORD_ID, "record_ts", F.col("outcome").alias("reason"), "payload", "record_date", "batch_id")
             for df, path in ((good, f"{out}/typed/{spec.name}"), (bad, f"{out}/quarantine/{spec.name}")):
                 (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("record_date", "batch_id").parquet(path))
