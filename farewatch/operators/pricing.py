@@ -15,7 +15,7 @@ split over tasks (``farewatch.operators.skew``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.functions.columns import exact_sum, pair_mean, sum_parts, truncated_avg, utc_date_of_ms, utc_date_of_ts
@@ -193,15 +193,16 @@ def cheapest_trip_details(flights: DataFrame, hotels: DataFrame) -> DataFrame:
         (F.col("f_price").cast("double") + F.col("h_price")).alias("trip_price"))
 
 
-def fare_by_days_ahead(flights: DataFrame) -> DataFrame:
-    """Fares per route, currency and number of days between the message and the flight.
-
-    The days are NULL unless FLIGHTTIME is a real date and time. It is local time, of which only the date counts.
-    """
+def flight_date(flight_time: str) -> Column:
+    """The calendar date of a flight's local time; NULL unless that is a real date and time."""
     real = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
-    day = F.when(F.col("FLIGHTTIME").rlike(real),
-                 F.try_to_timestamp(F.substring("FLIGHTTIME", 1, 10), F.lit("yyyy-MM-dd")).cast("date"))
-    return (flights.withColumn("days_ahead", F.datediff(day, utc_date_of_ts("record_ts")))
+    return F.when(F.col(flight_time).rlike(real),
+                  F.try_to_timestamp(F.substring(flight_time, 1, 10), F.lit("yyyy-MM-dd")).cast("date"))
+
+
+def fare_by_days_ahead(flights: DataFrame) -> DataFrame:
+    """Fares per route, currency and number of days between the message and the flight, NULL if FLIGHTTIME isn't a time."""
+    return (flights.withColumn("days_ahead", F.datediff(flight_date("FLIGHTTIME"), utc_date_of_ts("record_ts")))
             .groupBy(*ROUTE_USD, "days_ahead").agg(
                 F.count(F.lit(1)).alias("quotes"), F.min("PRICE_USD").alias("low_price"),
                 truncated_avg(F.sum("PRICE_USD"), F.count("PRICE_USD")).alias("AVERAGE_PRICE")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.functions.columns import hour_floor, utc_date_of_ts
-from farewatch.sources.decode import BAD_VALUE, DECODED, NOT_OBJECT, FeedSpec, parse_messages
+from farewatch.sources.decode import BAD_VALUE, DECODED, NOT_OBJECT, FeedSpec, json_object_values, parse_messages
 from farewatch.sources.tables import RECORD_ID
 
 
@@ -83,3 +83,39 @@ def lag_stats(decoded: DataFrame, topic: str) -> DataFrame:
         (F.sum("late") / F.sum("in_bin")).alias("late_share"))
     return days.join(quantiles, "record_date").select(
         F.lit(topic).alias("topic"), "record_date", "messages", "p50_lag_ms", "p99_lag_ms", "max_lag_ms", "late_share")
+
+
+# JSON types by the beginning of the name that Spark gives a value's type.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+_EXPECTED = {"string": "string", "boolean": "boolean"}
+
+
+def schema_drift(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Fields of a feed's messages that its declaration doesn't cover, by day: undeclared ones, values of another JSON type
+    than declared, and declared fields that are ``missing``, each with the number of messages.
+
+    Only messages that are exactly one JSON object count; the object's own fields are looked at, not those inside them.
+    """
+    def entry(e: Column) -> Column:
+        kind = F.lit("number")
+        for begin, name in _JSON_TYPES.items():
+            kind = F.when(F.startswith(F.schema_of_variant(e["value"]), F.lit(begin)), name).otherwise(kind)
+        return F.struct(e["key"].alias("field"), kind.alias("json_type"))
+
+    entries = F.array_distinct(F.transform(F.map_entries(json_object_values(F.col("payload"))), entry))
+    # An entry without a name counts the messages themselves.
+    every = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("").alias("json_type")))
+    counts = (records.select(*RECORD_ID, utc_date_of_ts("record_ts").alias("record_date"), F.concat(entries, every).alias("_entries"))
+              .filter("_entries is not null").dropDuplicates(RECORD_ID).select("record_date", F.inline("_entries"))
+              .groupBy("record_date", "field", "json_type").agg(F.count("*").alias("messages")))
+    declared = dict(spec.fields)
+    expected = F.create_map(*[F.lit(x) for name, kind in declared.items() for x in (name, _EXPECTED.get(kind, "number"))])
+    drifted = counts.filter("field is not null").withColumn("declared", F.col("field").isin(*declared)).filter(
+        ~F.col("declared") | ~F.col("json_type").isin("null") & (F.col("json_type") != F.try_element_at(expected, "field")))
+    days = counts.filter("field is null").select("record_date", F.col("messages").alias("_all"), F.explode(F.array(*map(F.lit, declared))).alias("field"))
+    present = counts.groupBy("record_date", "field").agg(F.sum("messages").alias("_present"))
+    missing = (days.join(present, ["record_date", "field"], "left")
+               .withColumn("messages", F.col("_all") - F.coalesce("_present", F.lit(0))).filter("messages > 0")
+               .withColumns({"json_type": F.lit("missing"), "declared": F.lit(True)}))
+    columns = [F.lit(spec.table).alias("topic"), "record_date", "field", "json_type", "declared", "messages"]
+    return drifted.select(*columns).union(missing.select(*columns))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farewatch.functions.columns import (epoch_ms_ts, quote_second, utc_date_of_ms, utc_date_of_ts,
                                          utc_time_string)
+from farewatch.operators.history import with_previous
 
 ROUTE = ["departure", "arrival", "currency"]
 FLIGHT = ["airline", "flightno", "departure", "arrival"]
@@ -128,9 +129,8 @@ def price_change_events(flights: DataFrame) -> DataFrame:
     original in the order and carries the same price, so it emits nothing.
     """
     order = ["update_timestamp", "record_ts", "topic_partition", "record_offset"]
-    w = Window.partitionBy(*FLIGHT).orderBy(*order)
-    q = (flights.filter(F.col("update_timestamp").isNotNull() & F.col("price").isNotNull())
-         .withColumn("old_price", F.lag("price").over(w)))
+    priced = flights.filter("update_timestamp is not null and price is not null").select(*FLIGHT, *order, "price")
+    q = with_previous(priced, FLIGHT, order, ["price"]).withColumn("old_price", F.col("previous.price"))
     return (q.filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price")))
             .select(*FLIGHT, "update_timestamp", "old_price", F.col("price").alias("new_price"),
                     "record_offset", "topic_partition"))

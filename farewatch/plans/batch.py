@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farewatch.operators import hotels as hotel_ops
-from farewatch.operators import pricing, quality, quotes, routes, transforms, trip_table, upserts
+from farewatch.operators import pricing, quality, quotes, routes, transforms, trip_table, trips, upserts
 from farewatch.operators import price_history
 from farewatch.operators.forecast import fare_forecast as _fare_forecast
 from farewatch.operators.forecast import forecast_accuracy
@@ -74,6 +74,11 @@ def feed_quality_report(spark, data_dir):
     return _union([quality.quality_report(read_records(spark, data_dir, s.table), s) for s in FEEDS.values()])
 
 
+def feed_schema_drift(spark, data_dir):
+    """Undeclared fields, unexpected types and missing fields per quote topic and day."""
+    return _union([quality.schema_drift(read_records(spark, data_dir, s.table), s) for s in FEEDS.values()])
+
+
 def hourly_feed_volume(spark, data_dir):
     """Records and stored rows per topic and UTC hour."""
     return _union([quality.hourly_volume(read_records(spark, data_dir, t), t)
@@ -376,6 +381,24 @@ def cheapest_hotel_per_city(spark, data_dir):
     return hotel_ops.cheapest_hotel_per_city(decoded(spark, data_dir, "hotel_quotes", dedup=False))
 
 
+def cheapest_return_trip(spark, data_dir):
+    """Cheapest flight out, flight back and hotel nights, per route and length of stay, and when to leave."""
+    return trips.cheapest_return_trip(decoded(spark, data_dir, "flight_usd", dedup=False), decoded(spark, data_dir, "hotel_usd", dedup=False))
+
+
+def withdraw_quotes(spark, data_dir, start: str = "2026-02-10 00:00:00", end: str = "2026-02-11 00:00:00", destination: str | None = None):
+    """Corrections of the daily trip prices after taking back all quotes stored from ``start`` until before ``end`` (UTC), which
+    are published to ``destination`` as keyed upserts and deletes."""
+    withdrawn = (F.col("record_ts") >= F.lit(upserts.as_instant(start))) & (F.col("record_ts") < F.lit(upserts.as_instant(end)))
+    path = run_folder(spark, "withdraw_quotes")
+    trips.withdrawal(decoded(spark, data_dir, "flight_quotes", extra=("record_ts",)),
+                     decoded(spark, data_dir, "hotel_quotes", extra=("record_ts",)), withdrawn).write.parquet(path)
+    rows = spark.read.parquet(path)
+    messages = encode_upserts(rows.withColumnRenamed("new_price", "TOTAL_PRICE"), trips.TRIP_DAY, ["TOTAL_PRICE", *trips.TRIP_DAY], deleted=F.col("op") == "delete")
+    publish(messages, destination, spark, "withdraw_quotes-messages")
+    return rows
+
+
 # ---- upsert topic -------------------------------------------------------------------------------
 
 def upsert_log(spark, data_dir):

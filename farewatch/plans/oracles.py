@@ -286,6 +286,53 @@ CHEAPEST_HOTEL_PER_CITY_SQL = _with_feeds(
     "hotel_quotes")
 
 
+LIVE_JOIN_SQL = _with_feeds(
+    "SELECT f.DEPARTURE, f.ARRIVAL, min(f.PRICE_USD + h.PRICE_USD) AS LOW_PRICE, max(f.PRICE_USD + h.PRICE_USD) AS HIGH_PRICE, "
+    "f.CURRENCY FROM flight_usd f JOIN hotel_usd h ON h.CITY = f.ARRIVAL GROUP BY f.DEPARTURE, f.ARRIVAL, f.CURRENCY "
+    "HAVING max(f.PRICE_USD + h.PRICE_USD) < 2000", "flight_usd", "hotel_usd")
+
+
+def _drift(spec: FeedSpec) -> str:
+    expected = {"string": "string", "boolean": "boolean"}
+    declared = ", ".join(f"('{name}', '{expected.get(kind, 'number')}')" for name, kind in spec.fields)
+    return f"""
+    SELECT '{spec.table}' AS topic, day AS record_date, coalesce(k, name) AS field, kind AS json_type, name IS NOT NULL AS declared,
+           count(*) AS messages
+    FROM (WITH m AS (SELECT CAST(record_ts AS DATE) AS day, payload AS j FROM (SELECT DISTINCT * FROM {spec.table})
+                     WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
+               declared(name, expected) AS (VALUES {declared}),
+               found AS (SELECT day, k, CASE json_type(j -> ('/' || replace(replace(k, '~', '~0'), '/', '~1')))
+                                         WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+                                         WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind
+                         FROM (SELECT day, j, unnest(json_keys(j)) AS k FROM m))
+          SELECT day, k, name, kind FROM found LEFT JOIN declared ON k = name WHERE name IS NULL OR kind NOT IN ('null', expected)
+          UNION ALL
+          SELECT day, NULL, name, 'missing' FROM m, declared WHERE NOT list_contains(json_keys(j), name))
+    GROUP BY ALL"""
+
+
+FEED_SCHEMA_DRIFT_SQL = " UNION ALL ".join(map(_drift, FEEDS.values()))
+
+CHEAPEST_RETURN_TRIP_SQL = _with_feeds(
+    ", f AS (SELECT *, CASE WHEN regexp_full_match(FLIGHTTIME, '\\d{4}-\\d\\d-\\d\\d ([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d(\\.\\d{1,6})?') "
+    "THEN TRY_CAST(left(FLIGHTTIME, 10) AS DATE) END AS day FROM flight_usd), "
+    "low AS (SELECT CITY, min(PRICE_USD) AS room FROM hotel_usd GROUP BY CITY), "
+    "trips AS (SELECT o.DEPARTURE, o.ARRIVAL, o.CURRENCY, CAST(b.day - o.day AS INTEGER) AS nights, o.day AS outbound_date, "
+    "CAST(o.PRICE_USD AS BIGINT) + b.PRICE_USD + (b.day - o.day) * room AS total FROM f o JOIN f b ON b.DEPARTURE = o.ARRIVAL "
+    "AND b.ARRIVAL = o.DEPARTURE AND b.CURRENCY = o.CURRENCY AND b.day - o.day BETWEEN 1 AND 14 JOIN low ON CITY = o.ARRIVAL) "
+    "SELECT DEPARTURE, ARRIVAL, CURRENCY, nights, min(outbound_date) AS outbound_date, min(total) AS TOTAL_PRICE FROM "
+    "(SELECT *, min(total) OVER (PARTITION BY DEPARTURE, ARRIVAL, CURRENCY, nights) AS best FROM trips) WHERE total = best "
+    "GROUP BY DEPARTURE, ARRIVAL, CURRENCY, nights", "flight_usd", "hotel_usd")
+
+_ON_DAY = "BETWEEN TIMESTAMPTZ '2026-02-10 00:00:00+00' AND TIMESTAMPTZ '2026-02-10 23:59:59.999999+00'"
+WITHDRAW_QUOTES_SQL = _with_feeds(
+    f", pairs AS (SELECT f.departure AS DEPARTURE, f.arrival AS ARRIVAL, CAST(epoch_ms(f.update_timestamp // 1000 * 1000) AS DATE) AS "
+    f"ARRIVAL_DATE, f.price + h.price AS price, f.record_ts {_ON_DAY} OR h.record_ts {_ON_DAY} AS gone "
+    f"FROM flight_quotes f JOIN hotel_quotes h ON {_part(2)} = f.arrival) "
+    "SELECT DEPARTURE, ARRIVAL, ARRIVAL_DATE, CASE WHEN bool_and(gone) THEN 'delete' ELSE 'update' END AS op, avg(price) AS old_price, "
+    "avg(price) FILTER (WHERE NOT gone) AS new_price FROM pairs GROUP BY ALL HAVING bool_or(gone)", "flight_quotes", "hotel_quotes")
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB statement."""
     return {
@@ -334,4 +381,8 @@ def reference_sql() -> dict[str, str]:
         "breakfast_premium": BREAKFAST_PREMIUM_SQL,
         "cheapest_hotel_per_city": CHEAPEST_HOTEL_PER_CITY_SQL,
         "stream_upsert_latest": UPSERT_LATEST_SQL,
+        "live_join_sql": LIVE_JOIN_SQL,
+        "feed_schema_drift": FEED_SCHEMA_DRIFT_SQL,
+        "cheapest_return_trip": CHEAPEST_RETURN_TRIP_SQL,
+        "withdraw_quotes": WITHDRAW_QUOTES_SQL,
     }

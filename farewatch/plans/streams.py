@@ -20,7 +20,7 @@ from farewatch.sources.tables import QUOTE_TABLES, UPSERT_TABLE
 from farewatch.streaming import jobs
 from farewatch.streaming.publish import upsert_view
 from farewatch.streaming.sources import table_stream
-from farewatch.streaming.sql import register_stream, start_statement
+from farewatch.streaming.sql import KeyedResult, register_stream, start_keyed_statement, start_statement
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -239,3 +239,24 @@ def declared_feed_sql(spark, data_dir, feed: FeedSpec = CABIN_QUOTES, statement:
     result = spark.sql(statement)
     jobs.await_all([start_statement(result, feed.name, f"{out}/result", checkpoint, AVAILABLE_NOW)], timeout_s)
     return _latest_batch(spark, f"{out}/result", T.StructType([*result.schema, T.StructField("batch_id", T.LongType())]))
+
+
+TRIP_RANGE = KeyedResult("trip_range", "DEPARTURE STRING, ARRIVAL STRING, LOW_PRICE INT, HIGH_PRICE INT, CURRENCY STRING",
+                         ("DEPARTURE", "ARRIVAL", "CURRENCY"))
+TRIP_RANGE_SQL = """
+    INSERT INTO trip_range
+    SELECT F.DEPARTURE, F.ARRIVAL, MIN(F.PRICE_USD + H.PRICE_USD), MAX(F.PRICE_USD + H.PRICE_USD), F.CURRENCY
+    FROM flight_usd F JOIN hotel_usd H ON F.ARRIVAL = H.CITY
+    GROUP BY F.DEPARTURE, F.ARRIVAL, F.CURRENCY
+    HAVING MAX(F.PRICE_USD + H.PRICE_USD) < 2000"""
+
+
+def live_join_sql(spark, data_dir, feeds: tuple[FeedSpec, ...] = (FEEDS["flight_usd"], FEEDS["hotel_usd"]),
+                  result: KeyedResult = TRIP_RANGE, statement: str = TRIP_RANGE_SQL, out=None, checkpoint=None,
+                  max_files_per_trigger=None, timeout_s=None):
+    """The keyed table that a caller's statement over several live feeds maintains, as its published messages define it. By
+    default, the lowest and highest trip price of routes that always cost less than 2,000."""
+    out, checkpoint = _folders(spark, result.name, out, checkpoint)
+    streams = {spec: table_stream(spark, data_dir, spec.table, max_files_per_trigger) for spec in feeds}
+    jobs.await_all([start_keyed_statement(streams, result, statement, out, checkpoint, AVAILABLE_NOW)], timeout_s)
+    return upsert_view(spark, f"{out}/messages", T.StructType.fromDDL(result.columns))

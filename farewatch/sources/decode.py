@@ -118,6 +118,13 @@ def json_object_texts(text: Column, fields: list[str]) -> Column:
     return F.when((F.size(array) == 2) & (F.get(array, F.lit(1)).getField("_end") == "1"), F.get(array, F.lit(0)))
 
 
+def json_object_values(text: Column) -> Column:
+    """All fields of a JSON object with their values, as a map of variants; NULL if ``text`` isn't exactly one JSON object."""
+    array = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), "array<map<string,variant>>", _JSON_OPTIONS)
+    end = F.try_element_at(F.get(array, F.lit(1)), F.lit("_end"))
+    return F.when((F.size(array) == 2) & (F.try_variant_get(end, "$", "string") == "1"), F.get(array, F.lit(0)))
+
+
 def parse_messages(records: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> DataFrame:
     """Decode every stored row of ``records`` and label it with its outcome.
 

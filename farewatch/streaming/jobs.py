@@ -45,7 +45,7 @@ from farewatch.streaming.state import NewRecords, add_sums
 Trigger = dict
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, mode: str = "append",
+def start_query(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, mode: str = "append",
            handler=None, path: str | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
     w = (df.writeStream.queryName(name).outputMode(mode)
          .option("checkpointLocation", f"{checkpoint}/{name}").trigger(**trigger))
@@ -64,10 +64,10 @@ def start_quarantine(records: DataFrame, spec: FeedSpec, out: str, checkpoint: s
         bad = bad.dropDuplicates(RECORD_ID)
     bad = bad.select(
         F.lit(spec.table).alias("topic"), *RECORD_ID, F.col("outcome").alias("reason"), "payload")
-    return _start(bad, f"quarantine_{spec.name}", checkpoint, trigger, path=out)
+    return start_query(bad, f"quarantine_{spec.name}", checkpoint, trigger, path=out)
 
 
-def _feed_rows(records: DataFrame, spec: FeedSpec, fields: list[str] | None = None) -> DataFrame:
+def feed_rows(records: DataFrame, spec: FeedSpec, fields: list[str] | None = None) -> DataFrame:
     """Decoded ``fields`` (default: all) of every message with its ``topic`` and ``outcome``, and the text of bad ones."""
     parsed = parse_messages(records, spec, keep=[*RECORD_ID, "payload"])
     text = F.when(F.col("outcome") != DECODED, F.col("payload")).alias("payload")
@@ -81,7 +81,7 @@ def start_quote_listing(records: DataFrame, out: str, checkpoint: str, trigger:
         quotes.listing(new).write.mode("overwrite").parquet(batch_path(f"{out}/listing", batch_id))
 
     handler = NewRecords(records.sparkSession, f"{out}/state", append, dedup, f"{out}/quarantine")
-    return [_start(_feed_rows(records, FLIGHT_QUOTES), "quote_listing", checkpoint, trigger, handler=handler)]
+    return [start_query(feed_rows(records, FLIGHT_QUOTES), "quote_listing", checkpoint, trigger, handler=handler)]
 
 
 def _fare_sums(records: DataFrame, out: str) -> KeyedTable:
@@ -99,7 +99,7 @@ def start_avg_fare(records: DataFrame, out: str, checkpoint: str, trigger: Trigg
         publisher.publish(pricing.avg_fare_from_summary(add_sums(sums, pricing.avg_fare_summary(new), batch_id)), batch_id)
 
     handler = NewRecords(records.sparkSession, f"{out}/state", update, dedup, f"{out}/quarantine")
-    return [_start(_feed_rows(records, FLIGHT_USD), "avg_fare", checkpoint, trigger, handler=handler)]
+    return [start_query(feed_rows(records, FLIGHT_USD), "avg_fare", checkpoint, trigger, handler=handler)]
 
 
 def start_avg_fare_changelog(records: DataFrame, out: str, checkpoint: str, trigger: Trigger,
@@ -117,10 +117,10 @@ def start_avg_fare_changelog(records: DataFrame, out: str, checkpoint: str, trig
             spark.read.parquet(path).show(truncate=False)
 
     handler = NewRecords(spark, f"{out}/state", log, dedup, f"{out}/quarantine")
-    return _start(_feed_rows(records, FLIGHT_USD), "avg_fare_changelog", checkpoint, trigger, handler=handler)
+    return start_query(feed_rows(records, FLIGHT_USD), "avg_fare_changelog", checkpoint, trigger, handler=handler)
 
 
-def _tagged_union(flights: DataFrame, hotels: DataFrame) -> DataFrame:
+def tagged_union(flights: DataFrame, hotels: DataFrame) -> DataFrame:
     return flights.unionByName(hotels, allowMissingColumns=True)
 
 
@@ -136,7 +136,7 @@ def start_cheapest_trip(flight_records: DataFrame, hotel_records: DataFrame, out
         F.lit("f").alias("side"), "DEPARTURE", "ARRIVAL", "CURRENCY", F.col("PRICE_USD").alias("price"))
     h = decoded_stream(hotel_records, HOTEL_USD, dedup=False).filter(F.col("CITY").isNotNull()).select(
         F.lit("h").alias("side"), F.col("CITY").alias("ARRIVAL"), F.col("PRICE_USD").alias("price"))
-    summary = (_tagged_union(f, h).groupBy("side", "DEPARTURE", "ARRIVAL", "CURRENCY")
+    summary = (tagged_union(f, h).groupBy("side", "DEPARTURE", "ARRIVAL", "CURRENCY")
                .agg(F.min("price").alias("low")))
 
     def combine(s: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def start_cheapest_trip(flight_records: DataFrame, hotel_records: DataFrame, out
 
     handler = SnapshotPublisher(out, pricing.ROUTE_USD, ["DEPARTURE", "ARRIVAL", "TOTAL_PRICE", "CURRENCY"],
                                 combine, **publish)
-    return [_start(summary, "cheapest_trip", checkpoint, trigger, "complete", handler),
+    return [start_query(summary, "cheapest_trip", checkpoint, trigger, "complete", handler),
             start_quarantine(flight_records, FLIGHT_USD, f"{out}/quarantine/flight_usd", checkpoint, trigger, dedup),
             start_quarantine(hotel_records, HOTEL_USD, f"{out}/quarantine/hotel_usd", checkpoint, trigger, dedup)]
 
@@ -181,10 +181,10 @@ def start_daily_trip_avg(flight_records: DataFrame, hotel_records: DataFrame, ou
         prices = hotels.read(near=concerned.select(F.col("arrival").alias("city")))
         publisher.publish(pricing.daily_trip_avg_from_summaries(concerned, prices.withColumn("h_sum", exact_sum())), batch_id)
 
-    f = _feed_rows(flight_records, FLIGHT_QUOTES, ["departure", "arrival", "price", "update_timestamp"])
-    h = _feed_rows(hotel_records, HOTEL_QUOTES, [KEY, "price"]).withColumnRenamed("price", "hotel_price")
+    f = feed_rows(flight_records, FLIGHT_QUOTES, ["departure", "arrival", "price", "update_timestamp"])
+    h = feed_rows(hotel_records, HOTEL_QUOTES, [KEY, "price"]).withColumnRenamed("price", "hotel_price")
     handler = NewRecords(spark, f"{out}/state", update, dedup, f"{out}/quarantine")
-    return [_start(_tagged_union(f, h), "daily_trip_avg", checkpoint, trigger, handler=handler)]
+    return [start_query(tagged_union(f, h), "daily_trip_avg", checkpoint, trigger, handler=handler)]
 
 
 def start_trip_pairs(flight_records: DataFrame, hotel_records: DataFrame, out: str, checkpoint: str,
@@ -213,9 +213,9 @@ def start_trip_pairs(flight_records: DataFrame, hotel_records: DataFrame, out: s
         pairs = pricing.trip_pairs(f, h.unionByName(old_h)).unionByName(pricing.trip_pairs(old_f, h))
         pairs.write.mode("overwrite").parquet(batch_path(f"{out}/pairs", batch_id))
 
-    f, h = _feed_rows(flight_records, FLIGHT_USD), _feed_rows(hotel_records, HOTEL_USD)
+    f, h = feed_rows(flight_records, FLIGHT_USD), feed_rows(hotel_records, HOTEL_USD)
     handler = NewRecords(spark, f"{out}/state", pair, dedup, f"{out}/quarantine")
-    return _start(_tagged_union(f, h), "trip_pairs", checkpoint, trigger, handler=handler)
+    return start_query(tagged_union(f, h), "trip_pairs", checkpoint, trigger, handler=handler)
 
 
 def start_upsert_latest(log_records: DataFrame, out: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
@@ -228,13 +228,13 @@ def start_upsert_latest(log_records: DataFrame, out: str, checkpoint: str, trigg
                             F.lit(batch_id).cast("long").alias("batch_id"))
         rows.write.mode("overwrite").parquet(batch_path(f"{out}/changes", batch_id))
 
-    return _start(state, "upsert_latest", checkpoint, trigger, "update", handler)
+    return start_query(state, "upsert_latest", checkpoint, trigger, "update", handler)
 
 
 def start_dedup_quotes(records: DataFrame, out: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     """Append each distinct quote the first time its content arrives; later copies are dropped."""
     d = decoded_stream(records, FLIGHT_QUOTES, dedup=False).select(*quotes.QUOTE_FIELDS)
-    return _start(d.dropDuplicates(quotes.QUOTE_FIELDS), "dedup_quotes", checkpoint, trigger,
+    return start_query(d.dropDuplicates(quotes.QUOTE_FIELDS), "dedup_quotes", checkpoint, trigger,
                   path=f"{out}/quotes")
 
 
@@ -245,7 +245,7 @@ def start_latest_quote(records: DataFrame, out: str, checkpoint: str, trigger: T
     state = quotes.latest_quote_per_flight(d)
     handler = UpsertPublisher(out, quotes.FLIGHT, [*quotes.FLIGHT, "price", "currency", "update_timestamp"],
                               **publish)
-    return _start(state, "latest_quote", checkpoint, trigger, "update", handler)
+    return start_query(state, "latest_quote", checkpoint, trigger, "update", handler)
 
 
 def start_hourly_avg(records: DataFrame, out: str, checkpoint: str, trigger: Trigger,
@@ -266,7 +266,7 @@ def start_hourly_avg(records: DataFrame, out: str, checkpoint: str, trigger: Tri
             "window_end": F.col("window_start") + F.expr("INTERVAL 1 HOUR"), "avg_price": mean}), batch_id)
 
     handler = NewRecords(records.sparkSession, f"{out}/state", update, dedup, f"{out}/quarantine")
-    return _start(_feed_rows(records, FLIGHT_QUOTES), "hourly_avg", checkpoint, trigger, handler=handler)
+    return start_query(feed_rows(records, FLIGHT_QUOTES), "hourly_avg", checkpoint, trigger, handler=handler)
 
 
 def start_late_quote_windows(records: DataFrame, out: str, checkpoint: str, trigger: Trigger, delay: str = "2 hours",
@@ -287,7 +287,7 @@ def start_late_quote_windows(records: DataFrame, out: str, checkpoint: str, trig
                    *quotes.ROUTE, "quotes", "avg_price"))
     handler = UpsertPublisher(out, ["window_start", *quotes.ROUTE],
                               ["window_start", "window_end", *quotes.ROUTE, "quotes", "avg_price"])
-    return _start(agg, "late_quote_windows", checkpoint, trigger, "update", handler)
+    return start_query(agg, "late_quote_windows", checkpoint, trigger, "update", handler)
 
 
 def _outcomes(records: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -322,9 +322,9 @@ def start_feed_quality(records_by_table: dict[str, DataFrame], out: str, checkpo
         add_sums(messages, new.groupBy("topic").agg(*[F.count(c).alias(name) for name, c in counts.items()]), batch_id)
         snapshot("messages")(messages.read(), batch_id)
 
-    return [*(_start(df, f"quality_{name}", checkpoint, trigger, "complete", snapshot(name))
+    return [*(start_query(df, f"quality_{name}", checkpoint, trigger, "complete", snapshot(name))
               for name, df in (("rows", rows), ("texts", texts))),
-            _start(outcomes, "quality_messages", checkpoint, trigger,
+            start_query(outcomes, "quality_messages", checkpoint, trigger,
                    handler=NewRecords(spark, f"{out}/state", count))]
 
 
@@ -352,7 +352,7 @@ def start_landing(records_by_table: dict[str, DataFrame], out: str, checkpoint:
                  .partitionBy("record_date", "batch_id").parquet(path))
 
         handler = NewRecords(records.sparkSession, f"{out}/state/{spec.name}", land, dedup)
-        queries.append(_start(parsed, f"land_{spec.name}", checkpoint, trigger, handler=handler))
+        queries.append(start_query(parsed, f"land_{spec.name}", checkpoint, trigger, handler=handler))
     return queries
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,8 +47,9 @@ class UpsertPublisher:
         self.out, self.key, self.value, self.prepare = out, key, value, prepare
         self.kafka_topic, self.kafka_options = kafka_topic, kafka_options
 
-    def publish(self, changed: DataFrame, batch_id: int) -> None:
-        msgs = _with_seq(encode_upserts(changed, self.key, self.value))
+    def publish(self, changed: DataFrame, batch_id: int, deleted: Column | None = None) -> None:
+        """Publish changed rows; those for which ``deleted`` holds as deletes, without a value."""
+        msgs = _with_seq(encode_upserts(changed, self.key, self.value, deleted))
         path = batch_path(f"{self.out}/messages", batch_id)
         write_messages(msgs, path)
         if self.kafka_topic:
