@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farewatch.llm.bits import has_bits, member_bits
 from farewatch.llm.components import components
 from farewatch.llm.groups import roots, runs
 from farewatch.llm.storage import prepare_workers, store
@@ -203,19 +204,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         np.frombuffer(b"".join(rows.column("_registers").to_pylist()), np.uint16).reshape(-1, REGISTERS),
         percent / 100)))
 
+    members = families.withColumnRenamed("node", "_id")
+    wanted = member_bits(members.select("_id"))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
+            ids = batch.column("_id").fill_null(0).to_numpy()
+            for part in slices(batch.filter(pa.array(has_bits(wanted.value, ids))), "_text"):
                 hashes, offsets = shingle_sets(part.column("_text"), shingle_words)
                 cuts = offsets.tolist()
                 yield pa.RecordBatch.from_arrays([
-                    part.column("_id"), part.column("component"),
-                    pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                    names=["_id", "component", "_set"])
+                    part.column("_id"), pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                    names=["_id", "_set"])
 
-    members = families.withColumnRenamed("node", "_id")
-    full = store(texts.join(members, "_id").select("_id", "component", "_text")
-                 .mapInArrow(sets, "_id long, component long, _set binary"), "family-sets")
+    # Most documents are alone: their texts are left out where they are read, and no text is shuffled.
+    full = store(texts.mapInArrow(sets, "_id long, _set binary").join(members, "_id").select("_id", "component", "_set"),
+                 "family-sets")
     confirmed = _link(_blocked(full, "component", "_id"), lambda rows: exact_links(
         [np.frombuffer(s, np.uint64) for s in rows.column("_set").to_pylist()], percent))
     copies = usable.join(distinct, set_key).select(F.col("_id").alias("a"), F.col("_first").alias("b"))

@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farewatch.llm.bits import bit_of, bit_set, has_bits
 from farewatch.llm.storage import prepare_workers, store
 from farewatch.llm.words import Spans, hash_words, mix, slices
 
 LONGEST = 4
 # On average, a word in so many begins a new chunk.
 CHUNK_WORDS = 16
-# Bits of the set of frequent runs, as a power of two (8 MB), and how many of them Spark keeps in one bitmap.
-SET_BITS, BITMAP_BITS = 26, 32768
 # Parts in which each language's best phrases are searched first.
 PARTS = 64
 _ENDS = ".,;:!?\n\x0b\x0c\r"
@@ -110,9 +109,8 @@ def _count_runs(chunks: DataFrame, size: int, frequent) -> DataFrame:
             keep = first - words.offsets[text] < part.column("own").to_numpy()[text]
             if frequent:
                 shorter, at, _ = _run_keys(words, part.column("lang"), size - 1)
-                place = shorter >> np.uint64(64 - SET_BITS)
                 passes = np.zeros(len(words.hashes), dtype=bool)
-                passes[at] = frequent.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+                passes[at] = has_bits(frequent.value, shorter)
                 keep &= passes[first] & passes[first + 1]
             keys, first, text = keys[keep], first[keep], text[keep]
             order = np.argsort(keys)
@@ -130,19 +128,13 @@ def _count_runs(chunks: DataFrame, size: int, frequent) -> DataFrame:
 
 
 def _bit_set(runs: DataFrame, size: int):
-    """The hashes of ``runs`` as a broadcast set of ``2 ** SET_BITS`` bits."""
+    """The hashes of ``runs`` as a broadcast set of bits."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, _, _ = _run_keys(hash_words(batch.column("phrase")), batch.column("lang"), size)
-            yield pa.RecordBatch.from_arrays([pa.array((keys >> np.uint64(64 - SET_BITS)).astype(np.int64) + 1)], ["place"])
-
-    bitmaps = (runs.select("lang", "phrase").mapInArrow(places, "place long")
-               .groupBy(F.bitmap_bucket_number("place").alias("number"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
-    bits = np.zeros((2**SET_BITS // BITMAP_BITS, BITMAP_BITS // 8), dtype=np.uint8)
-    for number, some in bitmaps.collect():  # at most 2,048 bitmaps of 4 kB
-        bits[number - 1] = np.frombuffer(some, np.uint8)
-    return runs.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+            yield pa.RecordBatch.from_arrays([pa.array(bit_of(keys).astype(np.int64))], ["place"])
+
+    return bit_set(runs.select("lang", "phrase").mapInArrow(places, "place long"))
 
 
 def _scored(phrases: DataFrame, frequent: DataFrame) -> DataFrame:
