@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 from farewatch.llm.storage import prepare_workers, store
 from farewatch.llm.words import Spans, hash_lines, slices, span_hashes
 
+# Words that a repeated passage has at least. Shorter ones, such as closing brackets, belong to the text around them.
+MIN_WORDS = 10
+
 
 def line_pairs(lines: Spans, filled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last line of each pair of neighbouring ``filled`` lines, over several texts, and its text's number."""
@@ -48,21 +51,34 @@ def _pair_table(docs: DataFrame) -> DataFrame:
     return docs.select("_doc", "_text").mapInArrow(cut, schema)
 
 
-def _cut_out(text: str, spans: list) -> dict:
-    """``text`` without the lines in the given spans of bytes, which may overlap, and the number of those lines."""
-    data, at, kept, lines = text.encode(), 0, [], 0
+def _passages(data: bytes, spans: list, min_words: int) -> list[tuple[int, int]]:
+    """Where the passages made up of ``spans`` of lines, which may overlap, begin and end, but for those of few words."""
+    joined: list[tuple[int, int]] = []
     for start, length in sorted((span["_start"], span["_length"]) for span in spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(joined[-1][1], start + length)
+        else:
+            joined.append((start, start + length))
+    return [(a, b) for a, b in joined if len(data[a:b].split()) >= min_words]
+
+
+def _cut_out(text: str, spans: list, min_words: int) -> dict:
+    """``text`` without the passages that the given spans of bytes make up, and the number of their lines."""
+    data, at, kept, lines = text.encode(), 0, [], 0
+    for start, end in _passages(data, spans, min_words):
         kept.append(data[at:start])
-        lines += data.count(b"\n", max(at, start), start + length) + 1
-        at = start + length + 1
+        lines += data.count(b"\n", start, end) + 1
+        at = end + 1
     left = b"".join([*kept, data[at:]])
     return {"text": (left[:-1] if at > len(data) and left else left).decode(), "lines": lines}
 
 
-def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id",
+                          text_column: str = "text") -> DataFrame:
     """``docs`` without repeated passages, and with ``removed_lines``, the number of lines removed from each text.
 
-    A passage is a run of lines, at least two of them not blank, that begins and ends with such lines. Its first
+    A passage is a run of lines with ``min_words`` or more, at least two of them not blank, that begins and ends with such lines.
+    Its first
     occurrence stays: that in the smallest id (nulls first), and there the earliest; a repeat doesn't overlap it.
     Passages are judged on the input. Single repeated lines stay. Null texts stay null; rows that repeat as a
     whole are treated alike and don't count as repeats of each other; ids may repeat with other texts. All other
@@ -90,7 +106,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     @F.arrow_udf("text string, lines long")
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([None if t is None else _cut_out(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())],
+        return pa.array([None if t is None else _cut_out(t, s, min_words) for t, s in zip(texts.to_pylist(), spans.to_pylist())],
                         pa.struct([("text", pa.string()), ("lines", pa.int64())]))
 
     changed = F.col("_spans").isNotNull()

@@ -122,24 +122,27 @@ def test_short_repeated_passages_go_whole(spark, size):
         assert found[200 + p] == ("", size)
 
 
-def test_repeated_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("min_words", [1, 3])
+def test_repeated_lines_equal_brute_force(spark, min_words):
     rng = random.Random(8)
     texts = [["".join(rng.choices(["a", "b", "c", "d", "e", "", " "], k=1)) for _ in range(rng.randrange(1, 9))]
              for _ in range(60)]
     want, seen = {}, []
     for doc, lines in enumerate(texts):
-        gone = set()
+        passages = []
         for i in range(len(lines)):
             for j in range(i + 2, len(lines) + 1):
                 run = lines[i:j]
                 if run[0].strip() and run[-1].strip():
                     before = [*seen, lines[:i]]
                     if any(run == other[k:k + j - i] for other in before for k in range(len(other))):
-                        gone |= set(range(i, j))
+                        joined = passages.pop() if passages and i < passages[-1][1] else (i, j)
+                        passages.append((joined[0], max(joined[1], j)))
+        gone = {k for i, j in passages if sum(map(bool, map(str.strip, lines[i:j]))) >= min_words for k in range(i, j)}
         want[doc] = ("\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone))
         seen.append(lines)
     rows = [(doc, "\n".join(lines), "a") for doc, lines in enumerate(texts)]
-    found = remove_repeated_lines(spark.createDataFrame(rows, DOCS).repartition(4)).collect()
+    found = remove_repeated_lines(spark.createDataFrame(rows, DOCS).repartition(4), min_words).collect()
     assert {r.doc_id: (r.text, r.removed_lines) for r in found} == want
 
 
@@ -165,3 +168,23 @@ def test_toxicity_on_unseen_texts(spark):
 
 def test_toxicity_without_labels():
     assert (fit(pa.array([], pa.string()), np.zeros(0)).score(pa.array(["some text", None])) < 0.5).all()
+
+
+def test_short_repeats_such_as_closing_brackets_stay(spark):
+    code = ["def a():\n    return {\n        1: 2,\n    }\n}", "def b():\n    return {\n        3: 4,\n    }\n}"]
+    licence = "use of this text is free for all who\nname its authors and keep this notice\nwhole"
+    rows = [(1, f"{code[0]}\n{licence}\nend", "a"), (2, f"{code[1]}\nthen\n{licence}", "b")]
+    found = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found[1].text == rows[0][1] and (found[2].text, found[2].removed_lines) == (f"{code[1]}\nthen", 3)
+
+
+def test_pipeline_keeps_different_texts_of_one_id(spark):
+    import corpus_pipeline
+
+    texts = ["one two three four five six", "other words that nobody else has used", "one two three four five six"]
+    rows = [(5, texts[0], "en", "a", 1), (5, texts[1], "en", "a", 1), (7, texts[2], "en", "a", 1), (None, None, None, None, None),
+            (None, texts[1] + " here", "en", "a", 1), (5, texts[1], "en", "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text or "" for r in kept.collect()) == ["", texts[0], texts[1], texts[1] + " here"]
