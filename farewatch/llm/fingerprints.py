@@ -20,6 +20,8 @@ from farewatch.llm.words import WORD_PATTERN
 
 # Samples are drawn in groups: each occurrence is repeated once for each group.
 GROUP, GROUPS = 16, 8
+# Bytes kept of each sample. Two different samples agree by chance once in 65,536 times.
+BYTES = 2
 _SEEDS = [random.Random(i).getrandbits(63) for i in range(GROUP)]
 _NO_ID = -2**63
 _KEY = ["_id", "_hash"]
@@ -30,7 +32,7 @@ def words_of(text: Column) -> Column:
 
 
 def sample_versions(texts: DataFrame, key: list[str]) -> DataFrame:
-    """``key``, ``original`` and ``edited``: samples (four bytes each, null without words) of two versions of a text.
+    """``key``, ``original`` and ``edited``: samples (two bytes each, null without words) of two versions of a text.
 
     ``texts`` has ``key`` (different for each row), the words ``_a`` and ``_b`` of both versions, and ``_same``, how
     many words at their beginning are equal; terms among those are weighed and sampled once for both. If ``texts`` is
@@ -63,22 +65,22 @@ def sample_versions(texts: DataFrame, key: list[str]) -> DataFrame:
     whole = chosen.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("_group", "_a", "_b"))).alias("_all"))
 
     def packed(groups: Column) -> Column:
-        digits = F.transform(F.flatten(groups), lambda s: F.lpad(F.hex(s.bitwiseAND(0xFFFFFFFF)), 8, "0"))
+        digits = F.transform(F.flatten(groups), lambda s: F.lpad(F.hex(s.bitwiseAND(256**BYTES - 1)), 2 * BYTES, "0"))
         return F.unhex(F.array_join(digits, ""))
 
     return whole.select(*key, packed(F.col("_all._a")).alias("original"), packed(F.col("_all._b")).alias("edited"))
 
 
 def fingerprint(samples: Column) -> Column:
-    """Samples as text, eight hexadecimal digits each; empty for a text without words."""
+    """Samples as text, four hexadecimal digits each; empty for a text without words."""
     return F.coalesce(F.hex(samples), F.lit(""))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Share of equal samples; 1 for two texts without words and 0 if one of them has none."""
     count = GROUP * GROUPS
-    places = F.sequence(F.lit(1), F.lit(4 * count - 3), F.lit(4))
-    equal = F.size(F.filter(places, lambda at: F.substring(one, at, F.lit(4)) == F.substring(other, at, F.lit(4))))
+    places = F.sequence(F.lit(1), F.lit(BYTES * (count - 1) + 1), F.lit(BYTES))
+    equal = F.size(F.filter(places, lambda at: F.substring(one, at, F.lit(BYTES)) == F.substring(other, at, F.lit(BYTES))))
     return F.when(one.isNull() & other.isNull(), 1.0).when(one.isNull() | other.isNull(), 0.0).otherwise(
         equal / float(count))
 

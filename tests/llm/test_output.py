@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -121,6 +122,11 @@ def test_fingerprints_follow_edits(spark):
     found = {r.doc_id: r for r in edit_fingerprints(spark.createDataFrame(made, DOCS)).collect()}
     assert len(found) == len(made) and found[102].fingerprint == found[0].fingerprint != found[1].fingerprint
     assert found[101].near_next == 1.0 and found[100].fingerprint == "" and found[100].near_next == 0.0
+    for doc, text, *_ in made:
+        text, after = text or "", next((t or "" for i, t, *_ in reversed(made) if i < doc), made[-1][1])
+        third = len(text) // 3
+        edited = text[:len(text) - third] + after[:third]
+        assert (found[doc].n_chars, found[doc].edited_sha256) == (len(text), sha256(edited.encode()).hexdigest())
     plain = [found[i] for i in range(40)]
     assert np.mean([r.near_edited for r in plain]) == pytest.approx(0.5, abs=0.08)
     assert np.mean([r.near_next for r in plain]) < 0.05
