@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farewatch.functions.columns import (epoch_ms_ts, quote_second, utc_date_of_ms, utc_date_of_ts,
                                          utc_time_string)
-from farewatch.operators.history import with_previous
+from farewatch.operators.history import running_total, with_previous
 
 ROUTE = ["departure", "arrival", "currency"]
 FLIGHT = ["airline", "flightno", "departure", "arrival"]
@@ -171,17 +171,16 @@ def hourly_avg_fare(flights: DataFrame) -> DataFrame:
 def quote_sessions(flights: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     """Bursts of quotes per flight, split where consecutive quotes are more than ``gap_ms`` apart.
 
-    Spark's session windows keep an event in the session when it starts no
-    later than the previous event plus the gap, so quotes exactly ``gap_ms``
-    apart share a session.
+    Gaps are taken between the stored numbers, so quotes with times beyond the range of timestamps count too.
     """
-    q = flights.filter(F.col("update_timestamp").isNotNull()).withColumn(
-        "_t", epoch_ms_ts("update_timestamp"))
-    s = q.groupBy(*FLIGHT, F.session_window("_t", f"{gap_ms} milliseconds")).agg(
+    quoted = flights.filter("update_timestamp is not null").select(*FLIGHT, "update_timestamp", "price")
+    q = with_previous(quoted, FLIGHT, ["update_timestamp"], ["update_timestamp"])
+    gap = F.try_subtract("update_timestamp", F.col("previous.update_timestamp"))  # NULL: none before, or too far to count
+    opens = F.when(gap <= gap_ms, 0).otherwise(1)
+    return (running_total(q, FLIGHT, ["update_timestamp"], opens, "session").groupBy(*FLIGHT, "session").agg(
         F.min("update_timestamp").alias("first_update"), F.max("update_timestamp").alias("last_update"),
         F.count(F.lit(1)).alias("quotes"), F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"))
-    return s.select(*FLIGHT, "first_update", "last_update", "quotes", "min_price", "max_price")
+        F.max("price").alias("max_price")).drop("session"))
 
 
 def approx_fare_quantiles(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:

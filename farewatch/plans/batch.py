@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from farewatch.operators import hotels as hotel_ops
 from farewatch.operators import pricing, quality, quotes, routes, transforms, trip_table, trips, upserts
-from farewatch.operators import price_history
+from farewatch.operators import price_history, standing
 from farewatch.operators.forecast import fare_forecast as _fare_forecast
 from farewatch.operators.forecast import forecast_accuracy
 from farewatch.session import run_folder
@@ -232,6 +232,11 @@ def dedup_flight_quotes(spark, data_dir):
     return quotes.dedup_quotes(decoded(spark, data_dir, "flight_quotes", extra=("record_ts",), dedup=False))
 
 
+def fare_standing(spark, data_dir):
+    """How many quotes of its route were cheaper than each quote, or as cheap, in the 30 days before it."""
+    return standing.fare_standing(dedup_flight_quotes(spark, data_dir))
+
+
 def currency_mix_per_route(spark, data_dir):
     return quotes.currency_mix(decoded(spark, data_dir, "flight_quotes", fields=ROUTE_PRICE))
 
@@ -270,7 +275,7 @@ def sliding_avg_fare_window(spark, data_dir):
 
 
 def flight_quote_sessions(spark, data_dir):
-    return quotes.quote_sessions(decoded(spark, data_dir, "flight_quotes"))
+    return quotes.quote_sessions(decoded(spark, data_dir, "flight_quotes", fields=(*quotes.FLIGHT, "price", "update_timestamp")))
 
 
 def approx_fare_quantiles(spark, data_dir):

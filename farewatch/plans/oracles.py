@@ -332,6 +332,27 @@ WITHDRAW_QUOTES_SQL = _with_feeds(
     "SELECT DEPARTURE, ARRIVAL, ARRIVAL_DATE, CASE WHEN bool_and(gone) THEN 'delete' ELSE 'update' END AS op, avg(price) AS old_price, "
     "avg(price) FILTER (WHERE NOT gone) AS new_price FROM pairs GROUP BY ALL HAVING bool_or(gone)", "flight_quotes", "hotel_quotes")
 
+FLIGHT_QUOTE_SESSIONS_SQL = _with_feeds(
+    ", gaps AS (SELECT *, coalesce(update_timestamp::HUGEINT - lag(update_timestamp) OVER w <= 1800000, false) AS same "
+    "FROM flight_quotes WHERE update_timestamp IS NOT NULL "
+    "WINDOW w AS (PARTITION BY airline, flightno, departure, arrival ORDER BY update_timestamp, topic_partition, record_offset)), "
+    "numbered AS (SELECT *, count(*) FILTER (WHERE NOT same) OVER (PARTITION BY airline, flightno, departure, arrival "
+    "ORDER BY update_timestamp, topic_partition, record_offset) AS session FROM gaps) "
+    "SELECT airline, flightno, departure, arrival, min(update_timestamp), max(update_timestamp), count(*), min(price), max(price) "
+    "FROM numbered GROUP BY airline, flightno, departure, arrival, session", "flight_quotes")
+
+_DISTINCT_QUOTES = (
+    ", quotes AS (SELECT * FROM flight_quotes QUALIFY row_number() OVER (PARTITION BY airline, flightno, departure, arrival, "
+    "price, currency, update_timestamp ORDER BY record_ts, topic_partition, record_offset) = 1) ")
+
+FARE_STANDING_SQL = _with_feeds(
+    _DISTINCT_QUOTES + "SELECT q.topic_partition, q.record_offset, q.departure, q.arrival, q.currency, q.price, q.update_timestamp, "
+    "count(p.price), count(*) FILTER (WHERE p.price < q.price), count(*) FILTER (WHERE p.price = q.price) "
+    "FROM quotes q LEFT JOIN quotes p ON p.departure IS NOT DISTINCT FROM q.departure "
+    "AND p.arrival IS NOT DISTINCT FROM q.arrival AND p.currency IS NOT DISTINCT FROM q.currency AND p.price IS NOT NULL "
+    "AND q.update_timestamp::HUGEINT - p.update_timestamp BETWEEN 1 AND 2592000000 "
+    "WHERE q.price IS NOT NULL AND q.update_timestamp IS NOT NULL GROUP BY ALL", "flight_quotes")
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB statement."""
@@ -385,4 +406,6 @@ def reference_sql() -> dict[str, str]:
         "feed_schema_drift": FEED_SCHEMA_DRIFT_SQL,
         "cheapest_return_trip": CHEAPEST_RETURN_TRIP_SQL,
         "withdraw_quotes": WITHDRAW_QUOTES_SQL,
+        "flight_quote_sessions": FLIGHT_QUOTE_SESSIONS_SQL,
+        "fare_standing": FARE_STANDING_SQL,
     }
