@@ -9,6 +9,8 @@ passing the same folders again resumes from the saved progress.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from farewatch.sources.decode import FEEDS, FeedSpec
 from farewatch.sources.tables import QUOTE_TABLES, UPSERT_TABLE
 from farewatch.streaming import jobs
 from farewatch.streaming.publish import upsert_view
+from farewatch.streaming.replay import decimal_commas, quarantined, replay, replay_outcomes
 from farewatch.streaming.sources import table_stream
 from farewatch.streaming.sql import KeyedResult, register_stream, start_keyed_statement, start_statement
 
@@ -201,29 +204,40 @@ def stream_feed_quality(spark, data_dir, out=None, checkpoint=None, max_files_pe
                     (F.col("with_payload") - F.coalesce("distinct_payloads", F.lit(0))).alias("resent"))
 
 
-def land_quote_feeds(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=None):
-    out, checkpoint = _folders(spark, "land_quote_feeds", out, checkpoint)
+def _land(spark, data_dir, out, checkpoint, max_files_per_trigger, timeout_s) -> None:
     streams = {t: table_stream(spark, data_dir, t, max_files_per_trigger) for t in QUOTE_TABLES}
     jobs.await_all(jobs.start_landing(streams, out, checkpoint, AVAILABLE_NOW), timeout_s)
-    counts = []
-    for spec in FEEDS.values():
-        for kind, col in (("typed", "landed"), ("quarantine", "quarantined")):
-            path = f"{out}/{kind}/{spec.name}"
-            if _has_files(spark, path):
-                df = spark.read.parquet(path)
-                counts.append(df.groupBy("record_date").agg(F.count(F.lit(1)).alias("n"))
-                              .select(F.lit(spec.table).alias("topic"), "record_date",
-                                      F.lit(col).alias("kind"), "n"))
-    if not counts:
-        return spark.createDataFrame([], "topic string, record_date date, landed bigint, quarantined bigint")
-    allc = counts[0]
-    for c in counts[1:]:
-        allc = allc.unionByName(c)
-    return (allc.groupBy("topic", "record_date").agg(
-        F.sum(F.when(F.col("kind") == "landed", F.col("n")).otherwise(0)).alias("landed"),
-        F.sum(F.when(F.col("kind") == "quarantined", F.col("n")).otherwise(0)).alias("quarantined")))
 
 
+def land_quote_feeds(spark, data_dir, out=None, checkpoint=None, max_files_per_trigger=None, timeout_s=None):
+    out, checkpoint = _folders(spark, "land_quote_feeds", out, checkpoint)
+    _land(spark, data_dir, out, checkpoint, max_files_per_trigger, timeout_s)
+    return landed_counts(spark, out)
+
+
+def landed_counts(spark, out):
+    """Messages in the typed tables and in the quarantine of the folder ``out``, per topic and day."""
+    places = []
+    for spec in FEEDS.values():
+        if _has_files(spark, f"{out}/typed/{spec.name}"):
+            places.append(spark.read.parquet(f"{out}/typed/{spec.name}").select(
+                F.lit(spec.table).alias("topic"), "record_date", F.lit(1).alias("landed"), F.lit(0).alias("quarantined")))
+        places.append(quarantined(spark, out, spec).select("topic", "record_date", F.lit(0).alias("landed"),
+                                                           F.lit(1).alias("quarantined")))
+    return reduce(DataFrame.unionByName, places).groupBy("topic", "record_date").agg(
+        F.sum("landed").alias("landed"), F.sum("quarantined").alias("quarantined"))
+
+
+def replay_quarantine(spark, data_dir, correct=decimal_commas, out=None, checkpoint=None, max_files_per_trigger=None,
+                      timeout_s=None):
+    """Land the quote topics, then read the quarantined messages again with ``correct`` applied to texts in numeric fields.
+    Returns what became of each of them."""
+    out, checkpoint = _folders(spark, "replay_quarantine", out, checkpoint)
+    _land(spark, data_dir, out, checkpoint, max_files_per_trigger, timeout_s)
+    for spec in FEEDS.values():
+        replay(spark, out, spec, correct)
+    return reduce(DataFrame.unionByName, [replay_outcomes(spark, out, spec) for spec in FEEDS.values()])
+
 
 CABIN_QUOTES = FeedSpec("cabin_quotes", "flight_quote_feed",
                         (("airline", "string"), ("cabin", "string"), ("update_timestamp", "bigint")))

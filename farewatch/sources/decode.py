@@ -19,6 +19,7 @@ field as text; the typed conversions are native column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -125,11 +126,13 @@ def json_object_values(text: Column) -> Column:
     return F.when((F.size(array) == 2) & (F.try_variant_get(end, "$", "string") == "1"), F.get(array, F.lit(0)))
 
 
-def parse_messages(records: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> DataFrame:
+def parse_messages(records: DataFrame, spec: FeedSpec, keep: list[str] | None = None,
+                   correct: Callable[[Column], Column] | None = None) -> DataFrame:
     """Decode every stored row of ``records`` and label it with its outcome.
 
     Returns ``keep`` columns (default: all record columns), the typed fields
-    of ``spec`` and ``outcome``. Rows are not de-duplicated here.
+    of ``spec`` and ``outcome``. Rows are not de-duplicated here. ``correct``
+    gives the text to read instead of that in a numeric field.
     """
     keep = list(records.columns) if keep is None else keep
     # ``explode`` keeps later filters from parsing the message again.
@@ -139,7 +142,10 @@ def parse_messages(records: DataFrame, spec: FeedSpec, keep: list[str] | None =
     is_object = (F.size("_a") == 2) & message.isNotNull() & (F.get("_a", F.lit(1)).getField("_end") == "1")
     typed, bad_flags = [], []
     for name, type_name in spec.fields:
-        value, bad = _typed(message.getField(name), type_name, F.col("_text"))
+        raw = message.getField(name)
+        if correct is not None and type_name in ("int", "bigint", "double"):
+            raw = correct(raw)
+        value, bad = _typed(raw, type_name, F.col("_text"))
         typed.append(value.alias(name))
         bad_flags.append(bad)
     any_bad = F.greatest(*bad_flags) if len(bad_flags) > 1 else bad_flags[0]
