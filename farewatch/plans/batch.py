@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from farewatch.operators import hotels as hotel_ops
 from farewatch.operators import pricing, quality, quotes, routes, transforms, trip_table, trips, upserts
-from farewatch.operators import price_history, standing
+from farewatch.operators import booking, price_history, standing
 from farewatch.operators.forecast import fare_forecast as _fare_forecast
 from farewatch.operators.forecast import forecast_accuracy
 from farewatch.session import run_folder
@@ -237,6 +237,11 @@ def fare_standing(spark, data_dir):
     return standing.fare_standing(dedup_flight_quotes(spark, data_dir))
 
 
+def book_or_wait(spark, data_dir):
+    """The chance that each quote's route is cheaper on average in the week after it."""
+    return booking.book_or_wait(dedup_flight_quotes(spark, data_dir))
+
+
 def currency_mix_per_route(spark, data_dir):
     return quotes.currency_mix(decoded(spark, data_dir, "flight_quotes", fields=ROUTE_PRICE))
 
