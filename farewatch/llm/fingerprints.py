@@ -129,7 +129,7 @@ def edit_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: s
                                            F.substring("_text", F.lit(1), third).alias("_end"))
     edited = F.concat(F.substring("_text", F.lit(1), F.col("_n") - third), F.col("_end"))
     both = texts.join(ends, _KEY).withColumn("_edited", edited)
-    facts = (both.select(*_KEY, "_n", F.sha2("_edited", 256).alias("edited_sha256"))
+    facts = (both.select(*_KEY, "_n", F.unhex(F.sha2("_edited", 256)).alias("_digest"))
              .join(before.select(*_KEY, "_for_id", "_for_hash"), _KEY))
     # The last word of what stays may go on differently.
     stays = F.regexp_count(F.substring("_text", F.lit(1), F.col("_n") - third), F.lit(WORD_PATTERN + "+"))
@@ -140,7 +140,7 @@ def edit_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: s
     following = samples.select(F.col("_for_id").alias("_id"), F.col("_for_hash").alias("_hash"),
                                F.col("original").alias("_following"))
     results = samples.join(following, _KEY).select(
-        *_KEY, F.col("_n").cast("long").alias("n_chars"), "edited_sha256", fingerprint(F.col("original")).alias("fingerprint"),
+        *_KEY, F.col("_n").cast("long").alias("n_chars"), F.lower(F.hex("_digest")).alias("edited_sha256"), fingerprint(F.col("original")).alias("fingerprint"),
         fingerprint(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("original"), F.col("edited")).alias("near_edited"),
         likeness(F.col("original"), F.col("_following")).alias("near_next"))
