@@ -1,9 +1,11 @@
 """Pairs of common cities, spellings of places and forecast errors, on rows made up for the tests."""
 
+import re
 from collections import Counter
 from datetime import datetime, timezone
 
 from helpers import records, write_table
+from pyspark.sql import functions as F
 
 from farewatch.operators.forecast import forecast_accuracy
 from farewatch.operators.skew import pair_join
@@ -19,6 +21,17 @@ def test_pairs_of_a_common_key_are_split_and_whole(spark):
     assert Counter((r.a, r.b) for r in found.collect()) == expected
 
 
+def _half_and_half(spark, name):
+    return spark.range(200).select(F.col("id").alias(name), F.concat(F.lit("k"), F.col("id") % 2).alias("k"))
+
+
+def test_copies_of_paired_rows_are_not_broadcast(spark, capsys):
+    found = pair_join(_half_and_half(spark, "a"), _half_and_half(spark, "b"), ["k"], ["a"], ["b"], block=10)
+    assert len(found.collect()) == 20_000
+    found.explain()
+    assert not re.search(r"BroadcastHashJoin \[k#\d+, _left", capsys.readouterr().out)
+
+
 def test_place_directory(spark, scratch):
     usd = [{"DEPARTURE": "PORTALDEN", "ARRIVAL": "Port Alden"}, {"DEPARTURE": "PORTALDEN", "ARRIVAL": " "}]
     quotes = [{"departure": "Port Alden", "arrival": "Évora"}, {"departure": " port  alden", "arrival": "Evora"}]
