@@ -32,6 +32,11 @@ def test_copies_of_paired_rows_are_not_broadcast(spark, capsys):
     assert not re.search(r"BroadcastHashJoin \[k#\d+, _left", capsys.readouterr().out)
 
 
+def test_few_rows_with_many_pairs_are_joined_in_several_tasks(spark):
+    found = pair_join(_half_and_half(spark, "a"), _half_and_half(spark, "b"), ["k"], ["a"], ["b"], block=10)
+    assert found.groupBy(F.spark_partition_id()).count().count() > 2
+
+
 def test_place_directory(spark, scratch):
     usd = [{"DEPARTURE": "PORTALDEN", "ARRIVAL": "Port Alden"}, {"DEPARTURE": "PORTALDEN", "ARRIVAL": " "}]
     quotes = [{"departure": "Port Alden", "arrival": "Évora"}, {"departure": " port  alden", "arrival": "Evora"}]
