@@ -83,3 +83,14 @@ def test_landing_puts_every_message_in_one_place(spark, data_root, scratch):
         (F.sum("landed") + F.sum("quarantined")).alias("n")).collect()}
     report = {r["topic"]: r["messages"] for r in batch.feed_quality_report(spark, scratch).collect()}
     assert totals == report
+
+
+def test_landing_writes_few_files_a_day(spark, scratch):
+    days = F.timestamp_seconds(F.lit(1_767_225_600) + F.col("record_offset") % 6 * 86_400)
+    for table in ("flight_usd_feed", "hotel_usd_feed", "flight_quote_feed", "hotel_quote_feed"):
+        rows = spark.range(0, 400_000, 2000).select(
+            F.lit(0).alias("topic_partition"), F.col("id").alias("record_offset"), F.lit("{}").alias("payload"))
+        write_table(rows.withColumn("record_ts", days), scratch, table)
+    streams.land_quote_feeds(spark, scratch, f"{scratch}/out", f"{scratch}/progress")
+    landed = spark.read.parquet(f"{scratch}/out/typed/flight_usd")
+    assert landed.count() == 200 and len(landed.inputFiles()) <= 6
