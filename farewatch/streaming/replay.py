@@ -59,7 +59,9 @@ def replay(spark: SparkSession, out: str, spec: FeedSpec, correct: Callable[[Col
     landing = (parse_messages(waiting, spec, [*RECORD_ID, "record_ts", "record_date"], correct)
                .filter(F.col("outcome") == DECODED).withColumn("batch_id", number.cast("long")))
     columns = [*RECORD_ID, "record_ts", *spec.field_names, "record_date", "batch_id"]
-    landing.select(*columns).write.mode("append").partitionBy("record_date", "batch_id").parquet(f"{out}/typed/{spec.name}")
+    # In order of days, so that a task writes files for few of them.
+    (landing.select(*columns).repartitionByRange("record_date", *RECORD_ID).write.mode("append")
+     .partitionBy("record_date", "batch_id").parquet(f"{out}/typed/{spec.name}"))
 
 
 def replay_outcomes(spark: SparkSession, out: str, spec: FeedSpec) -> DataFrame:
