@@ -53,13 +53,18 @@ class KeyedResult:
 
 
 def start_keyed_statement(feeds: dict[FeedSpec, DataFrame], result: KeyedResult, statement: str, out: str, checkpoint: str,
-                          trigger: dict, dedup: bool = True, **publish) -> StreamingQuery:
+                          trigger: dict, dedup: bool = True, distinct: dict[str, list[str]] | None = None,
+                          **publish) -> StreamingQuery:
     """Keep a declared table current with a caller's ``INSERT INTO ... SELECT`` over live feeds, which may join, aggregate and
     filter them as it likes.
 
     Each trigger adds its messages to one stored table per feed and runs the statement over those, as Spark can't maintain
     such a statement by itself. Rows that differ from those published before are published as keyed upserts, and rows that
     are gone as deletes. The work of a trigger grows with all messages so far, so triggers should be long.
+
+    Some results, such as lowest and highest values, don't change when rows repeat. For such a statement, ``distinct`` names
+    the columns that it uses of each feed. It then reads each combination of their values once, and a join of two feeds
+    grows with the different prices of a city, not with all pairs of messages.
     """
     spark = next(iter(feeds.values())).sparkSession
     table = KeyedTable(spark, f"{out}/state/{result.name}", f"{result.columns}, _live boolean", list(result.key))
@@ -71,8 +76,9 @@ def start_keyed_statement(feeds: dict[FeedSpec, DataFrame], result: KeyedResult,
             (new.filter(F.col("topic") == spec.name).select(f"{spec.name}.*")
              .write.mode("overwrite").parquet(batch_path(folder, batch_id)))
             # A trigger that is tried again must not see what later ones would have added.
-            (spark.read.parquet(folder).filter(F.col("batch_id") <= batch_id).select(*spec.field_names)
-             .createOrReplaceTempView(spec.name))
+            rows = spark.read.parquet(folder).filter(F.col("batch_id") <= batch_id)
+            used = (distinct or {}).get(spec.name)
+            (rows.select(*used).distinct() if used else rows.select(*spec.field_names)).createOrReplaceTempView(spec.name)
         answer = batch_path(f"{out}/state/answer", batch_id)
         spark.createDataFrame([], result.columns).write.mode("overwrite").parquet(answer)
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {result.name} ({result.columns}) USING parquet OPTIONS (path '{answer}')")

@@ -102,6 +102,16 @@ def test_live_sql_deletes_rows_that_stop_qualifying(spark, scratch):
     assert sorted(r.payload is None for r in last) == [False, True]
 
 
+def test_live_sql_that_repeats_do_not_matter_to_reads_each_row_once(spark, scratch):
+    land(spark, scratch, "flight_usd_feed", [fare(10 + i % 2) for i in range(30)], 0)
+    land(spark, scratch, "hotel_usd_feed", [{"CITY": "Y", "PRICE_USD": i % 3} for i in range(30)], 0)
+    pairs = KeyedResult("pairs", "ARRIVAL STRING, LOW_PRICE INT, PAIRS BIGINT", ("ARRIVAL",))
+    found = streams.live_join_sql(spark, scratch, result=pairs, distinct=streams.TRIP_RANGE_COLUMNS, statement="""
+        INSERT INTO pairs SELECT F.ARRIVAL, MIN(F.PRICE_USD + H.PRICE_USD), COUNT(*)
+        FROM flight_usd F JOIN hotel_usd H ON F.ARRIVAL = H.CITY GROUP BY F.ARRIVAL""")
+    assert found.collect() == [("Y", 10, 6)]
+
+
 def test_trip_jobs_as_live_sql_equal_the_batch_jobs(spark, data_root, scratch):
     source = os.path.join(data_root, "sf0.001")
     for table in ("flight_usd_feed", "hotel_usd_feed", "flight_quote_feed", "hotel_quote_feed"):
