@@ -14,12 +14,17 @@ from farewatch.session import run_folder
 PART = "_part"
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written under the checkpoint folder, so that steps that read them several times don't make them again."""
+    path = run_folder(rows.sparkSession, "history")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def in_order(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """``rows`` range-sorted by ``key`` and ``order``, with ``_part``, the partition that the row was sorted into."""
-    spark, path = rows.sparkSession, run_folder(rows.sparkSession, "history")
     # Stored, as sorting again could draw other borders.
-    rows.repartitionByRange(*key, *order).withColumn(PART, F.spark_partition_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(rows.repartitionByRange(*key, *order).withColumn(PART, F.spark_partition_id()))
 
 
 def with_previous(rows: DataFrame, key: list[str], order: list[str], values: list[str]) -> DataFrame:

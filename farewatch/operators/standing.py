@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewatch.operators.history import in_order, running_total
+from farewatch.operators.history import in_order, running_total, stored
 from farewatch.operators.quotes import ROUTE
 
 DAYS_30 = 30 * 86_400_000
@@ -50,7 +50,9 @@ def fare_standing(quotes: DataFrame, span_ms: int = DAYS_30, block: int = BLOCK)
                   event(time, True, 0), event(time, False, 1), event(begin, False, -1)))))
     # Questions sort before quotes of the same time, so that they count earlier ones only.
     order = ["at", "is_quote", "topic_partition", "record_offset"]
-    counted = running_total(in_order(events, ["route"], order), ["route"], order, F.col("is_quote").cast("long"), "before")
+    # Stored, as blocks, their sums and the questions each read it.
+    counted = stored(running_total(in_order(events, ["route"], order), ["route"], order, F.col("is_quote").cast("long"), "before")
+                     .select(*own, "is_quote", "sign", "before"))
     numbered = counted.filter("is_quote").select("route", "price", F.expr(f"(before - 1) div {block}").alias("block"),
                                                  "before")
     questions = counted.filter("not is_quote").select(

@@ -28,6 +28,13 @@ def test_standing_equals_comparing_all_quotes(spark, block):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_standing_counts_quotes_before_in_one_step_only(spark):
+    rows = spark.createDataFrame([(0, i, "A", "B", "EUR", i % 7, i) for i in range(50)], QUOTE)
+    plan = fare_standing(rows)._jdf.queryExecution().optimizedPlan().toString()
+    # Sums over a route in order of time are stored; what reads them doesn't sum again.
+    assert "is_quote" in plan and "_inside" not in plan
+
+
 def test_standing_of_no_quotes(spark):
     assert fare_standing(spark.createDataFrame([], QUOTE)).collect() == []
 
