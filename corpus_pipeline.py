@@ -15,12 +15,12 @@ from farewatch.llm.packing import pack_documents
 from farewatch.llm.repeated_lines import remove_repeated_lines
 from farewatch.llm.storage import store
 from farewatch.llm.tokens import vocabulary_path
-from farewatch.llm.toxicity import score_documents, train_on_sample
+from farewatch.llm.toxicity import score_documents, train_model
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a classifier, trained on the labelled ones, doesn't find toxic."""
-    model = train_on_sample(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    model = train_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return score_documents(docs, model).filter("not is_toxic").select(*docs.columns)
 
 

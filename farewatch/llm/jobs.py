@@ -16,7 +16,7 @@ from farewatch.llm.repeated_passages import remove_repeated_passages
 from farewatch.llm.resampling import importance_draw
 from farewatch.llm.token_files import read_token_files, write_token_files
 from farewatch.llm.tokens import vocabulary_path
-from farewatch.llm.toxicity import score_documents, train_on_sample
+from farewatch.llm.toxicity import score_documents, train_model
 from farewatch.session import run_folder
 
 
@@ -66,7 +66,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of a fifth of them (``held_out``)."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = _table(spark, data_dir, "documents")
-    model = train_on_sample(docs, _table(spark, data_dir, "labels").filter(~held_out))
+    model = train_model(docs, _table(spark, data_dir, "labels").filter(~held_out))
     scored = score_documents(docs.select("doc_id", "text", "lang"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -1,25 +1,33 @@
-"""Toxicity of texts by a small convolutional network over hashed word embeddings, trained with numpy.
+"""Toxicity of texts by a small convolutional network over hashed word embeddings, trained on all labelled texts.
 
 A word's embedding is the sum of two vectors, found by the hash of the word and of its first four bytes (so that
 inflected forms share one). Filters over one, two and three neighbouring words are applied at every place of a text,
 each filter's highest value is kept, and a logistic layer turns these into a score. No language is an input; texts are
 called toxic at a threshold set for their language on examples that training didn't see.
+
+Training goes in rounds. In each, every task descends from the same model on its own texts, and the changes that the tasks
+made to a parameter are averaged. A task holds a bounded part of its texts at a time, and the model's size is fixed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewatch.llm.storage import prepare_workers
+from farewatch.llm.storage import prepare_workers, store
 from farewatch.llm.words import hash_beginnings, hash_words, slices
 
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
+# Bytes of text that a task trains on at a time.
+PART = 16 << 20
+# Changes are added up as whole multiples of 1 / UNIT, so that sums don't depend on their order.
+UNIT = 1 << 32
 
 
 @dataclass
@@ -64,6 +72,21 @@ class ToxicityModel:
     thresholds: dict[str, float] = field(default_factory=dict)  # by language; 0.5 for any other
     _tables: list | None = None
 
+    def parameters(self) -> np.ndarray:
+        """All parameters as rows of eight: first the words' vectors, then the beginnings', then the few others."""
+        rest = np.concatenate([*(w.reshape(-1) for w in self.filters), self.biases.reshape(-1), self.weights, [self.bias]])
+        rest = np.append(rest, np.zeros(-len(rest) % DIMENSIONS))
+        return np.concatenate([self.words, self.beginnings, rest.reshape(-1, DIMENSIONS)]).astype(np.float64)
+
+    @classmethod
+    def of(cls, parameters: np.ndarray) -> ToxicityModel:
+        """The model with these ``parameters``, which are copied."""
+        words, beginnings = parameters[:2 * BUCKETS].astype(np.float32).reshape(2, BUCKETS, DIMENSIONS)
+        sizes = [w * DIMENSIONS * FILTERS for w in WIDTHS] + [len(WIDTHS) * FILTERS] * 2 + [1]
+        *filters, biases, weights, bias, _ = np.split(parameters[2 * BUCKETS:].reshape(-1), np.cumsum(sizes))
+        return cls(words, beginnings, [f.astype(np.float32).reshape(w, DIMENSIONS, FILTERS) for f, w in zip(filters, WIDTHS)],
+                   biases.astype(np.float32).reshape(len(WIDTHS), FILTERS), weights.copy(), float(bias[0]))
+
     def _strongest(self, features: Features) -> np.ndarray:
         """Highest value of every filter in every text, at least 0."""
         if self._tables is None:  # filters applied to all embeddings once
@@ -88,15 +111,21 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self._strongest(Features.of(texts)).astype(np.float64) @ self.weights + self.bias)))
 
 
-def _start(features: Features, toxic: np.ndarray, rng: np.random.Generator) -> ToxicityModel:
-    """Small random weights, but for the first dimension of the embeddings: how much more often a bucket occurs in
-    toxic texts (log odds, smoothed)."""
+def _occurrences(features: Features, toxic: np.ndarray) -> np.ndarray:
+    """In how many clean and how many toxic texts each bucket occurs, by whole word and then by beginning."""
     text = np.repeat(np.arange(len(toxic)), np.diff(features.offsets))
-    embeddings = []
+    counts = []
     for buckets in features.buckets:
         once = np.unique(text * BUCKETS + buckets)  # a bucket counts once in a text
-        in_toxic = np.bincount(once % BUCKETS, weights=toxic[once // BUCKETS], minlength=BUCKETS)
-        in_clean = np.bincount(once % BUCKETS, weights=1.0 - toxic[once // BUCKETS], minlength=BUCKETS)
+        counts.append([np.bincount(once[toxic[once // BUCKETS] == c] % BUCKETS, minlength=BUCKETS) for c in (0, 1)])
+    return np.concatenate(counts, axis=1).T
+
+
+def _start(occurrences: np.ndarray, rng: np.random.Generator) -> ToxicityModel:
+    """Small random weights, but for the first dimension of the embeddings: how much more often a bucket occurs in
+    toxic texts (log odds, smoothed)."""
+    embeddings = []
+    for in_clean, in_toxic in (occurrences[:BUCKETS].T, occurrences[BUCKETS:].T):
         vectors = rng.normal(0, 0.05, (BUCKETS, DIMENSIONS))
         vectors[:, 0] = np.log((in_toxic + 2) / (in_clean + 2)) / 4
         embeddings.append(vectors.astype(np.float32))
@@ -107,12 +136,14 @@ def _start(features: Features, toxic: np.ndarray, rng: np.random.Generator) -> T
                          rng.normal(0.5, 0.1, len(WIDTHS) * FILTERS), -2.0)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, rate: float = 0.05, seed: int = 0) -> ToxicityModel:
-    """Train on labelled texts by stochastic gradient descent in batches of 64."""
+def fit(texts: pa.Array, toxic: np.ndarray, epochs: range = range(12), rate: float = 0.05, seed: int = 0,
+        model: ToxicityModel | None = None) -> ToxicityModel:
+    """Train ``model``, or a new one, on labelled texts by stochastic gradient descent in batches of 64. Steps get smaller
+    with the number of the epoch."""
     rng = np.random.default_rng(seed)
     features, toxic = Features.of(texts), np.asarray(toxic, dtype=np.float64)
-    model = _start(features, toxic, rng)
-    for epoch in range(epochs):
+    model = model or _start(_occurrences(features, toxic), rng)
+    for epoch in epochs:
         step = rate / (1 + epoch / 3)
         order = rng.permutation(len(toxic))
         for batch in np.array_split(order, len(order) // 64 + 1) if len(order) else []:
@@ -154,39 +185,102 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, rate: float = 0.05
     return model
 
 
-def calibrate(model: ToxicityModel, texts: pa.Array, toxic: np.ndarray, languages: list[str | None],
-              least: int = 20) -> None:
-    """Set the threshold of each language with ``least`` texts of either class: the middle of the range of scores
-    that separates the classes with the fewest errors."""
-    scores, toxic = model.score(texts), np.asarray(toxic, dtype=int)
-    for language in {x for x in languages if x is not None}:
-        own = np.flatnonzero([x == language for x in languages])
-        own = own[np.argsort(scores[own], kind="stable")]
-        bad = toxic[own]
-        if min(bad.sum(), len(bad) - bad.sum()) >= least:
-            missed = np.concatenate([[0], np.cumsum(bad)])
-            errors = missed + np.concatenate([np.cumsum((1 - bad)[::-1])[::-1], [0]])
-            edges = np.concatenate([[0.0], scores[own], [1.0]])
-            best = np.flatnonzero(errors == errors.min())
-            model.thresholds[language] = float((edges[best[0]] + edges[best[-1] + 1]) / 2)
-
-
-def train_on_sample(docs: DataFrame, labels: DataFrame, sample: int = 4000, id_column: str = "doc_id",
-                    text_column: str = "text", language_column: str = "lang", label_column: str = "toxic") -> ToxicityModel:
-    """Train on at most ``sample`` labelled documents, half of them toxic if there are as many, and set thresholds on
-    a fifth of them kept apart. The choice depends on ids alone. Rows without id, label or text take no part."""
-    key = F.xxhash64(id_column)
-    known = labels.filter(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).select(
-        id_column, F.col(label_column).cast("int").alias("_toxic")).dropDuplicates([id_column])
-    chosen = [known.filter(F.col("_toxic") == c).orderBy(key, id_column).limit(sample // 2) for c in (0, 1)]
-    rows = (docs.select(id_column, text_column, language_column).filter(F.col(text_column).isNotNull())
-            .join(F.broadcast(chosen[0].union(chosen[1])), id_column)
-            .select(key.alias("_key"), F.col(text_column).alias("_text"), F.col(language_column).alias("_language"),
-                    "_toxic").toArrow().sort_by([("_key", "ascending"), ("_text", "ascending")]).combine_chunks())
-    apart = pa.array(np.arange(rows.num_rows) % 5 == 0)
-    known, unseen = rows.filter(pc.invert(apart)), rows.filter(apart)
-    model = fit(known["_text"].combine_chunks(), known["_toxic"].to_numpy())
-    calibrate(model, unseen["_text"].combine_chunks(), unseen["_toxic"].to_numpy(), unseen["_language"].to_pylist())
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a task, some megabytes at a time."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= PART:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held = []
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _summed(rows: DataFrame, values: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of parameters, how many tasks have rows for each, and the sums of their ``values``. There is one row for each
+    parameter at most, however many texts there are."""
+    sums = rows.groupBy("row").agg(F.count("*").alias("tasks"), *(F.sum(v).alias(v) for v in values)).toArrow()
+    return sums["row"].to_numpy(), sums["tasks"].to_numpy(), np.stack([sums[v].to_numpy() for v in values], axis=1)
+
+
+def _changed(values: np.ndarray, names: list[str]) -> pa.RecordBatch:
+    rows = np.flatnonzero(values.any(axis=1))
+    return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), *(pa.array(v, pa.int64()) for v in values[rows].T)],
+                                      names=["row", *names])
+
+
+def _count_words(labelled: DataFrame) -> np.ndarray:
+    names = ["clean", "toxic"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2 * BUCKETS, 2), np.int64)
+        for part in _parts(batches):
+            total += _occurrences(Features.of(part["_text"].combine_chunks()), part["_toxic"].to_numpy())
+        yield _changed(total, names)
+
+    rows, _, sums = _summed(labelled.mapInArrow(count, "row long, clean long, toxic long"), names)
+    total = np.zeros((2 * BUCKETS, 2), np.int64)
+    total[rows] = sums
+    return total
+
+
+def _round(labelled: DataFrame, parameters: np.ndarray, epochs: range) -> np.ndarray:
+    """``parameters`` after each task has trained for some epochs on its own texts."""
+    names = [f"v{i}" for i in range(DIMENSIONS)]
+    shared = labelled.sparkSession.sparkContext.broadcast(parameters.astype(np.float32))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = shared.value.astype(np.float64)
+        model = ToxicityModel.of(before)
+        for part in _parts(batches):
+            fit(part["_text"].combine_chunks(), part["_toxic"].to_numpy(), epochs, seed=epochs.start, model=model)
+        yield _changed(np.rint((model.parameters() - before) * UNIT).astype(np.int64), names)
+
+    rows, tasks, sums = _summed(labelled.mapInArrow(train, "row long, " + ", ".join(f"{n} long" for n in names)), names)
+    after = parameters.astype(np.float32).astype(np.float64)
+    # A rare word is in the texts of few tasks, and only those have a say.
+    after[rows] += sums / tasks[:, None] / UNIT
+    return after
+
+
+def calibrate(model: ToxicityModel, labelled: DataFrame, least: int = 20) -> None:
+    """Set the threshold of each language with ``least`` texts of either class: the middle of the range of scores, in steps
+    of 1/10000, that separates the classes with the fewest errors."""
+    step, whole = F.round(F.col("score") * 10000).cast("int").alias("step"), Window.partitionBy("_language")
+    counts = (score_documents(labelled.filter("_language is not null"), model, "_text", "_language").groupBy("_language", step)
+              .agg(F.sum("_toxic").alias("toxic"), F.sum(1 - F.col("_toxic")).alias("clean"))
+              .filter("toxic + clean > 0").withColumns({f"all_{c}": F.sum(c).over(whole) for c in ("toxic", "clean")})
+              .filter(F.least("all_toxic", "all_clean") >= least).orderBy("_language", "step").toArrow())
+    for language in counts["_language"].unique().to_pylist():
+        own = counts.filter(pc.equal(counts["_language"], language))
+        toxic, clean = own["toxic"].to_numpy(), own["clean"].to_numpy()
+        errors = np.append(0, np.cumsum(toxic)) + np.append(np.cumsum(clean[::-1])[::-1], 0)
+        edges = np.concatenate([[0.0], own["step"].to_numpy() / 10000, [1.0]])
+        best = np.flatnonzero(errors == errors.min())
+        model.thresholds[language] = float((edges[best[0]] + edges[best[-1] + 1]) / 2)
+
+
+def train_model(docs: DataFrame, labels: DataFrame, rounds: int = 3, epochs: int = 4, id_column: str = "doc_id",
+                text_column: str = "text", language_column: str = "lang", label_column: str = "toxic") -> ToxicityModel:
+    """Train on all labelled documents but a fifth, on which thresholds are set. Which are kept apart depends on ids alone.
+    Rows without id, label or text take no part; of several labels of an id, the highest counts."""
+    prepare_workers(docs.sparkSession)
+    known = (labels.filter(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
+             .groupBy(id_column).agg(F.max(F.col(label_column).cast("int")).alias("_toxic")))
+    # Stored, as each round reads them; in order of a hash, so that classes and sources mix.
+    labelled = store(docs.select(id_column, text_column, language_column).filter(F.col(text_column).isNotNull())
+                     .join(known, id_column)
+                     .select(F.xxhash64(id_column).alias("_key"), F.col(text_column).alias("_text"),
+                             F.col(language_column).alias("_language"), "_toxic")
+                     .sortWithinPartitions("_key", "_text"), "labelled")
+    apart = F.pmod("_key", F.lit(5)) == 0
+    texts = labelled.filter(~apart).select("_text", "_toxic")
+    parameters = _start(_count_words(texts), np.random.default_rng(0)).parameters()
+    for i in range(rounds):
+        parameters = _round(texts, parameters, range(i * epochs, (i + 1) * epochs))
+    model = ToxicityModel.of(parameters)
+    calibrate(model, labelled.filter(apart))
     return model
 
 

@@ -14,7 +14,7 @@ from farewatch.llm.components import components
 from farewatch.llm.near_duplicates import near_duplicates
 from farewatch.llm.repeated_lines import remove_repeated_lines
 from farewatch.llm.repeated_passages import remove_repeated_passages
-from farewatch.llm.toxicity import fit, score_documents, train_on_sample
+from farewatch.llm.toxicity import fit, score_documents, train_model
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -160,12 +160,27 @@ def test_toxicity_on_unseen_texts(spark):
     labelled, unseen = rows[:400], rows[400:] + [(9000, None, "xx", 0), (9001, "", None, 0), (9002, "Mudbrain! " * 5000, "xx", 1)]
     schema = "doc_id long, text string, lang string, toxic int"
     frame = spark.createDataFrame(labelled, schema)
-    model = train_on_sample(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    model = train_model(frame.drop("toxic"), frame.select("doc_id", "toxic"))
     found = score_documents(spark.createDataFrame(unseen, schema), model).collect()
     assert all(0 <= r.score <= 1 for r in found)
     assert np.mean([r.is_toxic == bool(r.toxic) for r in found]) > 0.97
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Each made-up insult stands in a few of the texts only, so a model that leaves out texts doesn't know all of them.
+    def text(i: int) -> str:
+        return " ".join([f"wo{chr(97 + i * k % 26)}rd" for k in range(1, 8)] + [_insult(i)] * (i % 2))
+
+    rows = spark.createDataFrame([(i, text(i), "xx", i % 2) for i in range(9000)], "doc_id long, text string, lang string, toxic int")
+    model = train_model(rows.drop("toxic").repartition(3), rows.select("doc_id", "toxic"))
+    assert (model.score(pa.array([text(i) for i in range(1, 3000, 2)])) > 0.5).mean() > 0.99
+
+
+def _insult(i: int) -> str:
+    i = i // 2 % 1500
+    return "".join(chr(97 + i // 26 ** k % 26) for k in range(3)) + "snout"
+
+
 def test_toxicity_without_labels():
     assert (fit(pa.array([], pa.string()), np.zeros(0)).score(pa.array(["some text", None])) < 0.5).all()
 
