@@ -116,6 +116,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: i
 
         def flush(last: bool) -> pa.RecordBatch:
             nonlocal names, sizes, packed, tokens, waiting, next_sequence
+            pa.default_memory_pool().release_unused()  # else Arrow keeps what earlier batches took
             data = b"".join(tokens)
             ids = np.frombuffer(data, "<u4")
             ends = np.cumsum(sizes) - packed

@@ -191,8 +191,9 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         held.append(batch)
         if sum(b.nbytes for b in held) >= PART:
-            yield pa.Table.from_batches(held).combine_chunks()
-            held = []
+            part, held = pa.Table.from_batches(held).combine_chunks(), []
+            pa.default_memory_pool().release_unused()  # else Arrow keeps what earlier batches took
+            yield part
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 
