@@ -50,3 +50,19 @@ def has_bits(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
 
 def are_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def may_match(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` equals none in ``others``, so that a join of both shuffles less.
+
+    None that has a match is dropped. Only the bits of ``others`` are sent to the tasks, 8 MB however many rows there are.
+    """
+    if rows.schema[column].dataType != others.schema[column].dataType:
+        return rows  # equal values of two types have different hashes
+    place = F.shiftrightunsigned(F.xxhash64(column), 64 - BITS) + 1  # Spark counts from 1
+    bitmaps = (others.groupBy(F.bitmap_bucket_number(place).alias("_bitmap"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")))
+    position = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bitmaps), (F.bitmap_bucket_number(place) == F.col("_bitmap"))
+                     & (F.getbit(byte, position % 8) == 1), "left_semi")

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farewatch.llm.bits import may_match
 from farewatch.llm.storage import prepare_workers, store
 from farewatch.llm.words import hash_beginnings, hash_words, slices
 
@@ -269,9 +270,10 @@ def train_model(docs: DataFrame, labels: DataFrame, rounds: int = 3, epochs: int
     prepare_workers(docs.sparkSession)
     known = (labels.filter(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
              .groupBy(id_column).agg(F.max(F.col(label_column).cast("int")).alias("_toxic")))
-    # Stored, as each round reads them; in order of a hash, so that classes and sources mix.
-    labelled = store(docs.select(id_column, text_column, language_column).filter(F.col(text_column).isNotNull())
-                     .join(known, id_column)
+    texts = docs.select(id_column, text_column, language_column).filter(F.col(text_column).isNotNull())
+    # Stored, as each round reads them; in order of a hash, so that classes and sources mix. Only labelled texts are
+    # shuffled, and labels aren't broadcast, as there may be one for every text.
+    labelled = store(may_match(texts, known, id_column).join(known.hint("merge"), id_column)
                      .select(F.xxhash64(id_column).alias("_key"), F.col(text_column).alias("_text"),
                              F.col(language_column).alias("_language"), "_toxic")
                      .sortWithinPartitions("_key", "_text"), "labelled")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from farewatch.llm import near_duplicates as nd
+from farewatch.llm.bits import may_match
 from farewatch.llm.components import components
 from farewatch.llm.near_duplicates import near_duplicates
 from farewatch.llm.repeated_lines import remove_repeated_lines
@@ -181,6 +182,13 @@ def _insult(i: int) -> str:
     return "".join(chr(97 + i // 26 ** k % 26) for k in range(3)) + "snout"
 
 
+def test_rows_without_a_match_are_dropped_before_a_join(spark):
+    rows, others = spark.range(30000), spark.range(0, 90000, 3)
+    left = {r.id for r in may_match(rows, others, "id").collect()}
+    assert left.issuperset(range(0, 30000, 3)) and len(left) < 10100
+    assert may_match(rows, others.selectExpr("cast(id as int) as id"), "id").count() == 30000
+
+
 def test_toxicity_without_labels():
     assert (fit(pa.array([], pa.string()), np.zeros(0)).score(pa.array(["some text", None])) < 0.5).all()
 
