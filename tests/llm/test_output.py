@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farewatch.llm import nearest_vectors as nv
+from farewatch.llm import tokens
 from farewatch.llm.fingerprints import edit_fingerprints
 from farewatch.llm.mixing import mix_sources, mixed_documents
 from farewatch.llm.nearest_vectors import quantized, top_inner_products
@@ -48,6 +49,14 @@ def test_ids_equal_those_of_the_library():
         expected_ids(t, 7) for t in some]
 
 
+def test_ids_stay_right_when_pieces_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_SIZE", 50)
+    rng, encode = random.Random(3), tokens.Encoder(vocabulary_path())
+    for _ in range(20):  # made-up words, most of them new each time
+        some = [" ".join("".join(rng.choices("abcdàß.\xa0", k=rng.randrange(4))) for _ in range(9)) for _ in range(30)]
+        assert [[*np.frombuffer(ids, "<u4").tolist(), 7] for ids in encode.encode(some)] == [expected_ids(t, 7) for t in some]
+
+
 @pytest.mark.parametrize("top", [1, 300, 70000, 2**25])
 def test_coded_ids_round_trip(top):
     ids = np.random.default_rng(top).integers(0, top, 1003).astype("<u4")
