@@ -3,13 +3,14 @@
 A text is cut into segments at places where tokens can never span: before a single space between two other characters.
 A segment tree holds the characters and tokens of each segment and of all ranges of them. An edit finds its segments by
 their characters, encodes only those again (and a neighbour, if the cut beside it no longer holds), and updates the sums
-above them.
+above them. Many texts are edited side by side, so that the tokenizer gets the changed segments of all of them at once.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,16 +34,15 @@ def segments(text: str) -> list[str]:
 
 
 class CountedText:
-    """A text with its number of tokens (``tokens``), kept up to date by ``edit``."""
+    """A text with its number of tokens (``tokens``), kept up to date by ``edit`` and then ``recount``."""
 
-    def __init__(self, parts: list[str], counts: list[int], encode: Encoder) -> None:
-        self._encode = encode
+    def __init__(self, parts: list[str], counts: list[int]) -> None:
         self._leaves = 1 << (len(parts) - 1).bit_length()
         self._parts = parts + [""] * (self._leaves - len(parts))
         # Node i has the children 2i and 2i + 1; leaves begin at ``_leaves``.
         self._chars = [0] * self._leaves + [len(p) for p in self._parts]
         self._tokens = [0] * self._leaves + counts + [0] * (self._leaves - len(parts))
-        self.encoded = 0
+        self._changed = self.encoded = 0
         for i in range(self._leaves - 1, 0, -1):
             self._add_up(i)
 
@@ -71,16 +71,23 @@ class CountedText:
                 i += 1
         return i - self._leaves, place
 
-    def _put(self, leaf: int, text: str) -> None:
+    def _put(self, leaf: int, text: str, tokens: int = 0) -> None:
         i = leaf + self._leaves
-        self._parts[leaf], self._chars[i] = text, len(text)
-        self._tokens[i] = len(self._encode.encode([text])[0]) // 4 if text else 0
-        self.encoded += len(text)
+        self._parts[leaf], self._chars[i], self._tokens[i] = text, len(text), tokens
         while i := i // 2:
             self._add_up(i)
 
-    def edit(self, start: int, length: int, replacement: str) -> None:
-        """Replace ``length`` characters from ``start``; what lies beyond the text is left out."""
+    def recount(self, tokens: int) -> None:
+        """Set the number of tokens of the segment that the last edit returned."""
+        text = self._parts[self._changed]
+        self._put(self._changed, text, tokens)
+        self.encoded += len(text)
+
+    def edit(self, start: int, length: int, replacement: str) -> str:
+        """Replace ``length`` characters from ``start``; what lies beyond the text is left out.
+
+        Returns the changed segment, whose tokens ``recount`` takes before the next edit.
+        """
         start = min(max(start, 0), self.length)
         first, before = self._find(start)
         last, after = self._find(min(start + max(length, 0), self.length))
@@ -96,6 +103,26 @@ class CountedText:
             if self._parts[leaf]:
                 self._put(leaf, "")
         self._put(first, text)
+        self._changed = first
+        return text
+
+
+def edited_counts(texts: list[str], edits: list[list[dict]], encode: Encoder) -> list[tuple[int, int, int]]:
+    """Per text: its tokens, its tokens after its edits, and how many characters the edits made the tokenizer read."""
+    def sizes(parts: list[str]) -> Iterator[int]:
+        return (len(ids) // 4 for ids in encode.encode(parts))
+
+    cut = [segments(text) for text in texts]
+    found = sizes([part for parts in cut for part in parts])
+    counted = [CountedText(parts, [next(found) for _ in parts]) for parts in cut]
+    before = [text.tokens for text in counted]
+    # The first edit of every text, then the second of every text that has one, and so on.
+    for steps in zip_longest(*edits):
+        edited = [(text, step) for text, step in zip(counted, steps) if step]
+        changed = [text.edit(step["start"], step["length"], step["replacement"]) for text, step in edited]
+        for (text, _), tokens in zip(edited, sizes(changed)):
+            text.recount(tokens)
+    return [(n, text.tokens, text.encoded) for n, text in zip(before, counted)]
 
 
 def count_tokens(docs: DataFrame, edits: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text",
@@ -121,16 +148,10 @@ def count_tokens(docs: DataFrame, edits: DataFrame, vocabulary: str, id_column:
         encode = encoder(vocabulary)
         for batch in batches:
             for part in slices(batch, text_column):
-                cut = [segments(text or "") for text in part.column(1).to_pylist()]
-                sizes = iter([len(ids) // 4 for ids in encode.encode([s for parts in cut for s in parts])])
-                rows = []
-                for parts, todo in zip(cut, part.column(2).to_pylist()):
-                    counted = CountedText(parts, [next(sizes) for _ in parts], encode)
-                    before = counted.tokens
-                    for step in todo or ():
-                        counted.edit(step["start"], step["length"], step["replacement"])
-                    rows.append((before, len(todo or ()), counted.tokens, counted.encoded))
-                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, pa.int64()) for c in zip(*rows))],
+                todo = [edits or [] for edits in part.column(2).to_pylist()]
+                before, after, encoded = zip(*edited_counts([t or "" for t in part.column(1).to_pylist()], todo, encode))
+                counts = (before, [len(edits) for edits in todo], after, encoded)
+                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, pa.int64()) for c in counts)],
                                                  names=schema.names)
 
     joined = docs.select(id_column, text_column).join(steps, F.col(id_column) == F.col("_id"), "left")

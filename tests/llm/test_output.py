@@ -16,7 +16,7 @@ from farewatch.llm.fingerprints import edit_fingerprints
 from farewatch.llm.mixing import mix_sources, mixed_documents
 from farewatch.llm.nearest_vectors import quantized, top_inner_products
 from farewatch.llm.packing import pack_documents
-from farewatch.llm.token_counts import count_tokens
+from farewatch.llm.token_counts import count_tokens, edited_counts
 from farewatch.llm.token_files import decode_ids, encode_ids, read_token_files, write_token_files
 from farewatch.llm.tokens import encoder, vocabulary_path
 
@@ -103,6 +103,26 @@ def test_counts_after_edits(spark):
             assert r.encoded_chars < 10000 * r.n_edits
 
 
+def test_edits_of_many_texts_are_encoded_together():
+    class Counting:
+        calls = 0
+
+        def encode(self, parts):
+            self.calls += 1
+            return encoder(vocabulary_path()).encode(parts)
+
+    some, counting = texts(8, 200), Counting()
+    # No edit for the first text, then one, two and three in turn.
+    edits = [[{"start": 5 * k, "length": 3, "replacement": f" new{i}"} for k in range(i % 4)] for i in range(200)]
+    found = edited_counts(some, edits, counting)
+    assert counting.calls == 4
+    for text, steps, (before, after, encoded) in zip(some, edits, found):
+        assert before == len(expected_ids(text, 0)) - 1 and bool(encoded) == bool(steps)
+        for e in steps:
+            text = text[:e["start"]] + e["replacement"] + text[e["start"] + e["length"]:]
+        assert after == len(expected_ids(text, 0)) - 1
+
+
 def test_mix_meets_the_targets(spark):
     docs = spark.createDataFrame([(i, "w " * (i % 7 + 1), f"s{i % 5}" if i % 11 else None, 0) for i in range(400)]
                                  + [(900, "only two", "tiny", 0), (901, None, "s1", 0), (902, " ", "s1", 0)], DOCS)
