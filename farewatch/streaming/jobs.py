replay_quarantine: read each trigger's messages once

Symptom: Landing before a replay wrote each trigger's decoded messages to a folder and read them back twice, and the replay decoded the quarantine twice to find ranges of days.
Evidence: Over 0.06 GB, 5,621,313 rows were read for 1.9 million messages; 312 MB were shuffled, with the text of every message.
Fix: Messages are decoded and shuffled once and persisted; bitmaps of read records and all tables are made from those rows. Only messages for the quarantine keep their text. A replay puts days together without sampling them first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1173 -> 1041 s, shuffle 3.11 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 15.14 -> 2.83 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 5175 -> 2951 s, shuffle 18.48 -> 12.54 GB, spill 0.00 -> 0.00 GB, read 87.08 -> 16.50 GB, longest task 62 -> 25 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 1187 -> 972 s, shuffle 3.11 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 15.14 -> 2.83 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -339,7 +339,9 @@ def start_landing(records_by_table: dict[str, DataFrame], out: str, checkpoint:
     queries = []
     for table, records in records_by_table.items():
         spec = FEEDS_BY_TABLE[table]
-        parsed = parse_messages(records, spec, keep=[*RECORD_ID, "record_ts", "payload"]).withColumn("topic", F.lit(spec.table))
+        text = F.when(F.col("outcome") != DECODED, F.col("payload"))  # only the quarantine keeps it
+        parsed = (parse_messages(records, spec, keep=[*RECORD_ID, "record_ts", "payload"])
+                  .withColumns({"topic": F.lit(spec.table), "payload": text}))
 
         def land(new: DataFrame, batch_id: int, spec=spec) -> None:
             new = new.withColumns({"record_date": utc_date_of_ts("record_ts"), "batch_id": F.lit(batch_id).cast("long")})

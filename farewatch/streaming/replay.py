@@ -34,11 +34,16 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def replayed(spark: SparkSession, out: str, spec: FeedSpec) -> DataFrame:
-    """Messages of the typed table that came from the quarantine."""
+def landed(spark: SparkSession, out: str, spec: FeedSpec) -> DataFrame:
+    """All messages of the typed table."""
     fields = ", ".join(f"`{name}` {kind}" for name, kind in spec.fields)
     schema = f"topic_partition int, record_offset bigint, record_ts timestamp, {fields}, {PLACE}"
-    return _stored(spark, f"{out}/typed/{spec.name}", schema).filter("batch_id < 0")
+    return _stored(spark, f"{out}/typed/{spec.name}", schema)
+
+
+def replayed(spark: SparkSession, out: str, spec: FeedSpec) -> DataFrame:
+    """Messages of the typed table that came from the quarantine."""
+    return landed(spark, out, spec).filter("batch_id < 0")
 
 
 def ever_quarantined(spark: SparkSession, out: str, spec: FeedSpec) -> DataFrame:
@@ -48,19 +53,25 @@ def ever_quarantined(spark: SparkSession, out: str, spec: FeedSpec) -> DataFrame
 
 def quarantined(spark: SparkSession, out: str, spec: FeedSpec) -> DataFrame:
     """Messages that are in the quarantine now."""
-    return ever_quarantined(spark, out, spec).join(replayed(spark, out, spec).select(*RECORD_ID), RECORD_ID, "left_anti")
+    return still_waiting(ever_quarantined(spark, out, spec), replayed(spark, out, spec))
+
+
+def still_waiting(messages: DataFrame, replays: DataFrame) -> DataFrame:
+    """Quarantined ``messages`` that aren't among ``replays``."""
+    return messages.join(replays.select(*RECORD_ID), RECORD_ID, "left_anti")
 
 
 def replay(spark: SparkSession, out: str, spec: FeedSpec, correct: Callable[[Column], Column]) -> None:
     """Decode the feed's quarantined messages with ``correct`` applied to texts in numeric fields, and land those that decode.
     Only one replay of a feed may run at a time."""
-    waiting = quarantined(spark, out, spec)
-    number = F.least(F.lit(0), replayed(spark, out, spec).agg(F.min("batch_id")).scalar()) - 1
+    replays = replayed(spark, out, spec)
+    waiting = still_waiting(ever_quarantined(spark, out, spec), replays)
+    number = F.least(F.lit(0), replays.agg(F.min("batch_id")).scalar()) - 1
     landing = (parse_messages(waiting, spec, [*RECORD_ID, "record_ts", "record_date"], correct)
                .filter(F.col("outcome") == DECODED).withColumn("batch_id", number.cast("long")))
     columns = [*RECORD_ID, "record_ts", *spec.field_names, "record_date", "batch_id"]
-    # In order of days, so that a task writes files for few of them.
-    (landing.select(*columns).repartitionByRange("record_date", *RECORD_ID).write.mode("append")
+    # Each day's messages together, so that a day gets few files. Ranges of days would decode everything twice, to find their limits.
+    (landing.select(*columns).hint("rebalance", "record_date").write.mode("append")
      .partitionBy("record_date", "batch_id").parquet(f"{out}/typed/{spec.name}"))
 
 

@@ -52,6 +52,22 @@ def test_seen_records_take_a_bit_each_and_repeats_are_dropped(spark, scratch):
     assert seen.table.read().agg(F.sum(F.length("bits"))).first()[0] <= 16 * 4096
 
 
+def test_rows_of_a_trigger_are_computed_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    seen = SeenRecords(spark, f"{scratch}/seen")
+    for trigger, (begin, new) in enumerate([(0, 1000), (500, 500)]):
+        ids = spark.sparkContext.parallelize([("t", 0, begin + i % 1000, None) for i in range(1500)], 3).map(counted)
+        rows = spark.createDataFrame(ids, "topic string, topic_partition int, record_offset long, payload string")
+        found = seen.new_among(rows, trigger)
+        assert (found.count(), found.distinct().count(), computed.value) == (new, new, 1500 * (trigger + 1))
+        found.unpersist()
+
+
 def test_a_new_flight_changes_its_route_and_day_only(spark, scratch):
     land(spark, scratch, "flight_quote_feed", [flight(100, c, d) for c in "YVWU" for d in range(3)] + ["junk"], 0)
     land(spark, scratch, "hotel_quote_feed", [hotel(10.5, c) for c in "YVWU"], 0)
