land_quote_feeds: put days together without reading messages for it first

Symptom: Each trigger read its messages once more, for each table it wrote, only to find ranges of days; the counts listed the typed tables' files twice.
Evidence: The job read 7,447,446 rows over 0.06 GB, for 1.9 million messages, and had repeated stages with the same rows.
Fix: Messages are dealt by day and written at once; adaptive execution splits a large day over tasks. Both counts use one list of files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1150 -> 913 s, shuffle 3.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 15.13 -> 2.83 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3960 -> 2932 s, shuffle 18.46 -> 12.53 GB, spill 0.00 -> 0.00 GB, read 87.07 -> 16.49 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 1022 -> 916 s, shuffle 3.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 15.13 -> 2.83 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -21,7 +21,7 @@ from farewatch.sources.decode import FEEDS, FeedSpec
 from farewatch.sources.tables import QUOTE_TABLES, UPSERT_TABLE
 from farewatch.streaming import jobs
 from farewatch.streaming.publish import upsert_view
-from farewatch.streaming.replay import decimal_commas, quarantined, replay, replay_outcomes
+from farewatch.streaming.replay import decimal_commas, ever_quarantined, landed, replay, replay_outcomes, still_waiting
 from farewatch.streaming.sources import table_stream
 from farewatch.streaming.sql import KeyedResult, register_stream, start_keyed_statement, start_statement
 
@@ -219,11 +219,11 @@ def landed_counts(spark, out):
     """Messages in the typed tables and in the quarantine of the folder ``out``, per topic and day."""
     places = []
     for spec in FEEDS.values():
-        if _has_files(spark, f"{out}/typed/{spec.name}"):
-            places.append(spark.read.parquet(f"{out}/typed/{spec.name}").select(
-                F.lit(spec.table).alias("topic"), "record_date", F.lit(1).alias("landed"), F.lit(0).alias("quarantined")))
-        places.append(quarantined(spark, out, spec).select("topic", "record_date", F.lit(0).alias("landed"),
-                                                           F.lit(1).alias("quarantined")))
+        typed = landed(spark, out, spec)
+        places.append(typed.select(F.lit(spec.table).alias("topic"), "record_date", F.lit(1).alias("landed"),
+                                   F.lit(0).alias("quarantined")))
+        waiting = still_waiting(ever_quarantined(spark, out, spec), typed.filter("batch_id < 0"))
+        places.append(waiting.select("topic", "record_date", F.lit(0).alias("landed"), F.lit(1).alias("quarantined")))
     return reduce(DataFrame.unionByName, places).groupBy("topic", "record_date").agg(
         F.sum("landed").alias("landed"), F.sum("quarantined").alias("quarantined"))
 

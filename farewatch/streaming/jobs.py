@@ -350,8 +350,8 @@ def start_landing(records_by_table: dict[str, DataFrame], out: str, checkpoint:
             bad = new.filter(F.col("outcome") != DECODED).select(
                 "topic", *RECORD_ID, "record_ts", F.col("outcome").alias("reason"), "payload", "record_date", "batch_id")
             for df, path in ((good, f"{out}/typed/{spec.name}"), (bad, f"{out}/quarantine/{spec.name}")):
-                # In order of days, so that a task writes files for few of them, and a day with many messages has several tasks.
-                (df.repartitionByRange("record_date", *RECORD_ID).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                # Each day's messages together, so that a day gets few files; adaptive execution splits what is too much for a task.
+                (df.hint("rebalance", "record_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("record_date", "batch_id").parquet(path))
 
         handler = NewRecords(records.sparkSession, f"{out}/state/{spec.name}", land, dedup)

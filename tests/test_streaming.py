@@ -94,3 +94,17 @@ def test_landing_writes_few_files_a_day(spark, scratch):
     streams.land_quote_feeds(spark, scratch, f"{scratch}/out", f"{scratch}/progress")
     landed = spark.read.parquet(f"{scratch}/out/typed/flight_usd")
     assert landed.count() == 200 and len(landed.inputFiles()) <= 6
+
+
+def test_landing_writes_each_day_in_one_task(spark, scratch):
+    days = F.timestamp_seconds(F.lit(1_767_225_600) + F.col("record_offset") % 6 * 86_400)
+    rows = spark.range(600).select(F.lit(0).alias("topic_partition"), F.col("id").alias("record_offset"), F.lit("{}").alias("payload"))
+    for table in ("flight_usd_feed", "hotel_usd_feed", "flight_quote_feed", "hotel_quote_feed"):
+        write_table(rows.withColumn("record_ts", days), scratch, table)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        streams.land_quote_feeds(spark, scratch, f"{scratch}/out", f"{scratch}/progress")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    landed = spark.read.parquet(f"{scratch}/out/typed/flight_usd")
+    assert landed.count() == 600 and len(landed.inputFiles()) == 6
