@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewatch.operators.history import in_order, running_total, stored
+from farewatch.operators.history import PART, in_order, running_total, stored
 from farewatch.operators.quotes import ROUTE
 
 DAYS_30 = 30 * 86_400_000
@@ -28,8 +28,9 @@ def _sums_before_blocks(quotes: DataFrame, asked: DataFrame) -> DataFrame:
     sums = (counts.withColumns({"equal": F.sum("n").over(blocks), "next": F.lead("block").over(blocks)})
             .join(last, "route").withColumn("end", F.least("next", "last")).filter("block < end")
             .select("route", F.explode(F.sequence(F.col("block") + 1, "end")).alias("block"), "price", "equal"))
+    # At most two rows a cell. Blocks are put together at once, so that adding up the prices of a block needs no other shuffle.
     cells = (sums.unionByName(asked.select("route", "block", "price", F.lit(0).cast("long").alias("equal")))
-             .groupBy("route", "block", "price").agg(F.sum("equal").alias("equal_before")))
+             .repartition("route", "block").groupBy("route", "block", "price").agg(F.sum("equal").alias("equal_before")))
     lower = Window.partitionBy("route", "block").orderBy("price").rowsBetween(Window.unboundedPreceding, -1)
     return cells.withColumn("cheaper_before", F.coalesce(F.sum("equal_before").over(lower), F.lit(0)))
 
@@ -42,21 +43,25 @@ def fare_standing(quotes: DataFrame, span_ms: int = DAYS_30, block: int = BLOCK)
     time = F.col("update_timestamp")
     begin = F.coalesce(F.try_subtract(time, F.lit(span_ms)), F.lit(-2**63))
 
-    def event(at, is_quote: bool, sign: int):
-        return F.struct(at.alias("at"), F.lit(is_quote).alias("is_quote"), F.lit(sign).alias("sign"))
+    def event(at, is_quote: bool):
+        return F.struct(at.alias("at"), F.lit(is_quote).alias("is_quote"))
 
+    # A quote asks at its own time, and once more at the beginning of its span.
     events = (quotes.filter("price is not null and update_timestamp is not null")
-              .withColumn("route", F.struct(*ROUTE)).select(*own, F.inline(F.array(
-                  event(time, True, 0), event(time, False, 1), event(begin, False, -1)))))
-    # Questions sort before quotes of the same time, so that they count earlier ones only.
+              .withColumn("route", F.struct(*ROUTE)).select(*own, F.inline(F.array(event(time, True), event(begin, False)))))
     order = ["at", "is_quote", "topic_partition", "record_offset"]
+    numbers = running_total(in_order(events, ["route"], ["at"]), ["route"], order, F.col("is_quote").cast("long"), "number")
+    # Quotes of the same millisecond are in the same part, and none of them is before another. Other questions sort before them.
+    same = Window.partitionBy(PART, "route", "at", "is_quote")
+    before = F.when(F.col("is_quote"), F.max("number").over(same) - F.count("*").over(same)).otherwise(F.col("number"))
     # Stored, as blocks, their sums and the questions each read it.
-    counted = stored(running_total(in_order(events, ["route"], order), ["route"], order, F.col("is_quote").cast("long"), "before")
-                     .select(*own, "is_quote", "sign", "before"))
-    numbered = counted.filter("is_quote").select("route", "price", F.expr(f"(before - 1) div {block}").alias("block"),
-                                                 "before")
-    questions = counted.filter("not is_quote").select(
-        *own, "sign", "before", F.expr(f"before div {block}").alias("block"), F.expr(f"int(before % {block})").alias("inside"))
+    counted = stored(numbers.withColumn("before", before).select(*own, "is_quote", "number", "before"))
+    numbered = counted.filter("is_quote").select("route", "price", F.expr(f"(number - 1) div {block}").alias("block"),
+                                                 F.col("number").alias("before"))
+    # Where no quote came before a span, there is nothing to take away.
+    questions = counted.filter("is_quote or before > 0").select(
+        *own, F.when(F.col("is_quote"), 1).otherwise(-1).alias("sign"), "before", F.expr(f"before div {block}").alias("block"),
+        F.expr(f"int(before % {block})").alias("inside"))
 
     prices = numbered.groupBy("route", "block").agg(F.array_sort(F.collect_list(F.struct("before", "price"))).alias("_b"))
     sums = _sums_before_blocks(numbered, questions.filter("block > 0").select("route", "block", "price").distinct())

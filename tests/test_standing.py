@@ -35,6 +35,20 @@ def test_standing_counts_quotes_before_in_one_step_only(spark):
     assert "is_quote" in plan and "_inside" not in plan
 
 
+def test_standing_sorts_two_rows_a_quote(spark):
+    rows = spark.createDataFrame([(0, i, "A", "B", "EUR", i % 7, i) for i in range(50)], QUOTE)
+    # What is stored are the quotes in order of time, and the beginnings of their spans.
+    assert spark.read.parquet(*fare_standing(rows).inputFiles()).count() == 100
+
+
+def test_standing_of_quotes_with_the_same_record(spark):
+    """Different quotes under one record's name, two of them of the same millisecond, and one without a route."""
+    rows = [(0, 1, "A", "B", "EUR", 10, 5), (0, 2, "A", "B", "EUR", 20, 7), (0, 2, "A", "B", "EUR", 30, 7),
+            (0, 2, "A", "B", "EUR", 20, 9), (0, 2, None, None, None, 20, 9)]
+    found = fare_standing(spark.createDataFrame(rows, QUOTE), span_ms=3).collect()
+    assert sorted(tuple(r)[5:] for r in found) == [(10, 5, 0, 0, 0), (20, 7, 1, 1, 0), (20, 9, 0, 0, 0), (20, 9, 2, 0, 1), (30, 7, 1, 1, 0)]
+
+
 def test_standing_of_no_quotes(spark):
     assert fare_standing(spark.createDataFrame([], QUOTE)).collect() == []
 
